@@ -3,9 +3,12 @@ undeclared fields and title spellings."""
 
 from __future__ import annotations
 
+import sys
+
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -145,3 +148,8 @@ def title_variants(silver: DataFrame) -> DataFrame:
     out = normal.groupBy("server_name", "normal_title").agg(
         F.count(F.lit(1)).alias("spellings"), F.sum("_edits").cast("long").alias("edits"))
     return out.where(F.col("spellings") >= 2)
+
+
+# Ship this module's Python helpers to executors by value, so tasks need not import
+# the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -3,7 +3,10 @@ mergeable heavy-hitter summary."""
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
@@ -69,3 +72,8 @@ def heavy_hitters(df: DataFrame, item: str, k: int = 10, capacity: int = 2000) -
     order = [F.col("estimate").desc(), F.col("item").asc()]
     return serving.ranked(kept, order, k).select(
         "rank", F.col("item").alias(item), F.col("estimate").cast(DoubleType()).alias("estimate"))
+
+
+# Ship this module's Python helpers to executors by value, so tasks need not import
+# the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

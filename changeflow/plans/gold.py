@@ -199,7 +199,7 @@ def minute_revisions(spark: SparkSession, source: str) -> DataFrame:
 
 # Compaction and backfill ------------------------------------------------------------
 
-COMPACTION_POINTER = "_compacted"
+COMPACTION_POINTER = ".compaction.json"
 
 
 def read_article_partials(spark: SparkSession, path: str) -> DataFrame:
@@ -208,7 +208,7 @@ def read_article_partials(spark: SparkSession, path: str) -> DataFrame:
     and only later batches from the live table, so they never see both forms."""
     schema = schemas.GOLD_ARTICLES
     cols = [f.name for f in schema]
-    pointer = lake.read_text_file(spark, f"{path}/{COMPACTION_POINTER}")
+    pointer = lake.read_text_file(spark, f"{path}{COMPACTION_POINTER}")
     live = lake.scan(spark, path, schema)
     if not pointer:
         return live.select(*cols)
@@ -226,7 +226,7 @@ def compact_article_partials(spark: SparkSession, path: str, cutoff: int) -> Dat
     target = f"{path}_compacted/through={cutoff}"
     lake.write_table(rolled.select("article_title", "total_edits", "batch_id").coalesce(
         max(1, spark.sparkContext.defaultParallelism)), target, ["batch_id"])
-    lake.write_text_file(spark, f"{path}/{COMPACTION_POINTER}",
+    lake.write_text_file(spark, f"{path}{COMPACTION_POINTER}",
                          json.dumps({"cutoff": cutoff, "path": target}))
     return read_article_partials(spark, path)
 
@@ -240,6 +240,7 @@ def gold_compaction(spark: SparkSession, source: str, cutoff: int | None = None)
     silver = _silver_batched(spark, source, ["article_title"])
     partials = rollups.ARTICLES.partial(silver, by=["batch_id"])
     lake.write_table(partials, path, ["batch_id"])
+    lake.remove_file(spark, f"{path}{COMPACTION_POINTER}")
     if cutoff is None:
         bounds = tables.batch_offsets(spark, source).agg(
             F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).first()

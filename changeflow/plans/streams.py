@@ -1,0 +1,63 @@
+"""Jobs that replay the landed topic through Structured Streaming queries."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from changeflow import schemas
+from changeflow.operators import rollups
+from changeflow.session import dataset_root, prepare
+from changeflow.sources import tables
+from changeflow.streaming import medallion, ranking, replay, windows
+
+SLICES = 8
+
+
+def _run_dir(spark: SparkSession, source: str, name: str) -> str:
+    return f"{dataset_root(spark, source)}/runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def live_article_ranking(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
+    """Replay the topic in record-time slices through the running top-k.  The stream
+    is stopped half way and restarted from its checkpoint, so the final ranking also
+    shows that running counts survive a restart."""
+    prepare(spark)
+    run = _run_dir(spark, source, "live_ranking")
+    records = tables.broker_records(spark, source)
+    staged, out, ckpt = f"{run}/topic", f"{run}/ranking", f"{run}/checkpoint"
+    half = SLICES // 2
+    for first, last in ((0, half - 1), (half, SLICES - 1)):
+        replay.stage_slices(spark, records, staged, SLICES, first, last)
+        query = ranking.running_top(replay.file_stream(spark, staged), out, ckpt, k)
+        query.awaitTermination()
+    return ranking.latest_ranking(spark, out)
+
+
+def windowed_edit_counts_watermark(spark: SparkSession, source: str) -> DataFrame:
+    """Non-bot changes per one-minute event-time window under a ten-minute
+    watermark, replaying the topic in record-time slices; rows that arrive after the
+    watermark passed their window are dropped."""
+    prepare(spark)
+    run = _run_dir(spark, source, "watermark")
+    staged = f"{run}/topic"
+    replay.stage_slices(spark, tables.broker_records(spark, source), staged, SLICES)
+    query = windows.run_windowed(replay.file_stream(spark, staged), f"{run}/windows", f"{run}/checkpoint")
+    query.awaitTermination()
+    return windows.final_counts(spark, f"{run}/windows")
+
+
+def streamed_article_totals(spark: SparkSession, source: str) -> DataFrame:
+    """Replay the topic through the streaming medallion writer (six tables per
+    micro-batch) and merge its Gold article partials: equal to the batch totals."""
+    prepare(spark)
+    run = _run_dir(spark, source, "medallion")
+    staged = f"{run}/topic"
+    replay.stage_slices(spark, tables.broker_records(spark, source), staged, SLICES)
+    query = medallion.medallion_stream(replay.file_stream(spark, staged), f"{run}/tables",
+                                       f"{run}/checkpoint", available_now=True)
+    query.awaitTermination()
+    partials = medallion.read_gold(spark, f"{run}/tables", "top_articles", schemas.GOLD_ARTICLES)
+    return rollups.ARTICLES.merge(partials)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -34,15 +35,22 @@ def build_session(app_name: str = "changeflow", master: str | None = None,
 
 
 def prepare(spark: SparkSession) -> None:
-    """Apply the runtime settings the parsers need on a session built elsewhere."""
+    """Apply the runtime settings the parsers need on a session built elsewhere, and
+    make sure checkpoints have a folder."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    checkpoint_dir(spark)
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+
+    A session running in local mode without one gets a fresh folder of its own (the
+    only machine is the driver); on a cluster the setting is required."""
     directory = spark.sparkContext.getCheckpointDir()
     if not directory:
         directory = spark.conf.get("spark.checkpoint.dir", None)
+        if not directory and spark.sparkContext.master.startswith("local"):
+            directory = tempfile.mkdtemp(prefix="changeflow-checkpoints-")
         if directory:
             spark.sparkContext.setCheckpointDir(directory)
             directory = spark.sparkContext.getCheckpointDir()

@@ -63,5 +63,26 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
     """Contents of a small marker file, or None when it does not exist."""
     if not exists(spark, path):
         return None
-    rows = spark.read.option("wholetext", "true").text(path).collect()
-    return rows[0][0] if rows else ""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.open(hpath)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()
+
+
+def remove_file(spark: SparkSession, path: str) -> None:
+    """Delete a marker file this library wrote (no error when it is absent)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath):
+        fs.delete(hpath, False)
