@@ -37,20 +37,24 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.where(F.col("u") != F.col("v")).distinct()
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every node has at most one edge to a smaller node and that node has
+    none: each component is then a star around its smallest node."""
+    degree = edges.groupBy("u").agg(F.count(F.lit(1)).alias("_d"))
+    if degree.where(F.col("_d") > 1).limit(1).count() > 0:
+        return False
+    centres_moving = edges.join(degree.select(F.col("u").alias("v")), "v", "left_semi")
+    return centres_moving.limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """``edges`` (u, v) undirected; returns (node, component) for every node of the
     edges and of ``nodes`` (a single ``node`` column, for isolated nodes)."""
     current = edges.select("u", "v").where(F.col("u") != F.col("v")).distinct().checkpoint()
-    while True:
-        large = _large_star(current)
-        small = _small_star(large).checkpoint()
-        changed = (small.exceptAll(current).limit(1).count()
-                   + current.exceptAll(small).limit(1).count())
-        current = small
-        if changed == 0:
-            break
-    # After convergence every edge points from a node to its component's smallest node.
-    labels = current.groupBy("u").agg(F.min("v").alias("component")).withColumnRenamed("u", "node")
+    while not _is_star_forest(current):
+        current = _small_star(_large_star(current)).checkpoint()
+    # Every edge now points from a node to its component's smallest node.
+    labels = current.select(F.col("u").alias("node"), F.col("v").alias("component"))
     everyone = edges.select(F.col("u").alias("node")).unionByName(edges.select(F.col("v").alias("node")))
     if nodes is not None:
         everyone = everyone.unionByName(nodes.select("node"))

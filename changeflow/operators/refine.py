@@ -86,21 +86,21 @@ def parsed_events(records: DataFrame, fields: list[str] | None = None,
     specs = dict(EVENT_FIELDS)
     specs.update(extra or {})
     keep = keep or []
-    base = decoded(records).select(*COORDINATES, *keep, "raw_json",
-                                   J.wrapped_parse(F.col("raw_json")).alias("_doc"))
-    staged = base.select(*COORDINATES, *keep, "_doc",
-                         J.json_kind(F.col("raw_json"), F.col("_doc")).alias("_kind"))
+    rows = spread(records, ["topic", "partition", "offset"])
+    base = decoded(rows).select(*COORDINATES, *keep, "raw_json",
+                                J.wrapped_parse(F.col("raw_json")).alias("_doc"))
+    classified = base.select(*COORDINATES, *keep, "_doc",
+                             J.json_kind(F.col("raw_json"), F.col("_doc")).alias("_kind"))
     is_object = F.col("_kind") == J.OBJECT
     needed = set(wanted) | {"bot"}
     if "size_change" in wanted:
         needed |= {"text_size_after", "text_size_before"}
-    values = {}
-    for name in needed:
-        if name == "size_change" or name in COORDINATES:
-            continue
-        path, kind = specs[name]
-        values[name] = F.when(is_object, J.typed(F.col("_doc"), _path(path), kind))
-    row = [F.col("_kind").alias("value_kind")] + [values[n].alias(n) for n in sorted(values)]
+    names = sorted(n for n in needed if n != "size_change" and n not in COORDINATES)
+    values = [F.when(is_object, J.typed(F.col("_doc"), _path(specs[n][0]), specs[n][1])).alias(n) for n in names]
+    staged = classified.select(*COORDINATES, *keep, "_kind", *values)
+    # The generator is a barrier: filters on parsed fields stay above it instead of
+    # being pushed down into a second evaluation of the parse.
+    row = [F.col("_kind").alias("value_kind")] + [F.col(n) for n in names]
     out = staged.select(*COORDINATES, *keep, F.inline(F.array(F.struct(*row))))
     if "size_change" in wanted:
         out = out.withColumn("size_change", size_change(F.col("text_size_after"),
@@ -108,6 +108,22 @@ def parsed_events(records: DataFrame, fields: list[str] | None = None,
     return out
 
 
+def spread(records: DataFrame, keys: list[str], min_tasks_per_core: int = 2) -> DataFrame:
+    """Spread a small input over every core before CPU-heavy parsing.
+
+    A small landed file can hold a single row group, which one task would parse
+    alone.  When the scan has fewer than ``min_tasks_per_core`` tasks per core the
+    rows are hash-partitioned on ``keys`` (the record coordinates, so later
+    de-duplication finds them already clustered).  Large inputs are left as they
+    are: they already have far more splits than cores."""
+    if records.isStreaming:
+        return records
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= min_tasks_per_core * cores:
+        return records
+    return records.repartition(min_tasks_per_core * cores, *keys)
+
+
 def is_event(kind: Column) -> Column:
     """A value that is not NULL, empty, blank or JSON null."""
     return ~kind.isin(J.EMPTY, J.NULL_VALUE)

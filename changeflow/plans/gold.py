@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -42,13 +43,15 @@ def _title_order(count: str):
 # Per-batch Gold partials ------------------------------------------------------------
 
 def _gold_partials(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """Rebuild one Gold partial table from the whole topic: written partitioned by
+    batch (a full rewrite, so a rerun writes no row twice) and returned from the
+    persisted result instead of listing every batch partition again."""
     table = rollups.GOLD_TABLES[name]
     silver = _silver_batched(spark, source, rollups.GOLD_INPUTS[name])
-    partials = table.partial(silver, by=["batch_id"])
-    path = f"{dataset_root(spark, source)}/gold/{name}"
-    lake.write_partitions(partials, path, ["batch_id"])
     cols = [f.name for f in GOLD_SCHEMAS[name]]
-    return lake.scan(spark, path, GOLD_SCHEMAS[name]).select(*cols)
+    partials = table.partial(silver, by=["batch_id"]).select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    lake.write_table(partials, f"{dataset_root(spark, source)}/gold/{name}", ["batch_id"])
+    return partials
 
 
 def gold_article_partials(spark: SparkSession, source: str) -> DataFrame:

@@ -13,7 +13,7 @@ from changeflow.session import dataset_root, prepare
 from changeflow.sources import tables
 from changeflow.streaming import medallion, ranking, replay, windows
 
-SLICES = 8
+SLICES = 4
 
 
 def _run_dir(spark: SparkSession, source: str, name: str) -> str:
