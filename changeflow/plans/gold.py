@@ -4,6 +4,7 @@ KPIs, previews, compaction and backfill."""
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -238,12 +239,10 @@ def gold_compaction(spark: SparkSession, source: str, cutoff: int | None = None)
     """Article partials after rolling up every batch up to ``cutoff`` (default: the
     middle logged batch) into one partial per title."""
     prepare(spark)
-    root = dataset_root(spark, source)
-    path = f"{root}/gold_compaction/top_articles"
+    path = f"{dataset_root(spark, source)}/compaction-{uuid.uuid4().hex[:12]}/top_articles"
     silver = _silver_batched(spark, source, ["article_title"])
     partials = rollups.ARTICLES.partial(silver, by=["batch_id"])
     lake.write_table(partials, path, ["batch_id"])
-    lake.remove_file(spark, f"{path}{COMPACTION_POINTER}")
     if cutoff is None:
         bounds = tables.batch_offsets(spark, source).agg(
             F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).first()

@@ -10,7 +10,7 @@ def read_capture_files(spark: SparkSession, path: str) -> DataFrame:
     """SSE capture files split into blocks at blank lines (LF or CRLF line ends):
     ``capture_file`` (the file's path) and ``block`` (without its blank line).
     Blocks of one file keep their order in ``block_index``."""
-    raw = spark.read.option("wholetext", "true").text(path).select(
+    raw = spark.read.text(path, wholetext=True).select(
         F.input_file_name().alias("capture_file"), F.col("value"))
     normal = F.regexp_replace(F.col("value"), "\r\n", "\n")
     blocks = raw.select("capture_file", F.posexplode(F.split(normal, "\n\n")).alias("block_index", "block"))

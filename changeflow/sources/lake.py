@@ -63,6 +63,18 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     fs.rename(staging, target)
 
 
+def claim_root(spark: SparkSession, root: str, owner: str) -> None:
+    """Tie a table root to one owner (a stream's checkpoint): the first writer records
+    it, and a different owner is refused.  Batch ids restart with a new checkpoint,
+    so a second stream writing the same root would overwrite the first one's batches."""
+    marker = f"{root.rstrip('/')}/_owner"
+    current = read_text_file(spark, marker)
+    if current is None:
+        write_text_file(spark, marker, owner)
+    elif current.strip() != owner:
+        raise ValueError(f"{root} belongs to the stream checkpointed at {current.strip()}, not {owner}")
+
+
 def read_text_file(spark: SparkSession, path: str) -> str | None:
     """Contents of a small marker file, or None when it does not exist."""
     if not exists(spark, path):
@@ -82,11 +94,3 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
     finally:
         stream.close()
 
-
-def remove_file(spark: SparkSession, path: str) -> None:
-    """Delete a marker file this library wrote (no error when it is absent)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath):
-        fs.delete(hpath, False)

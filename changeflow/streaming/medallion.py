@@ -47,6 +47,7 @@ def medallion_stream(records: DataFrame, root: str, checkpoint: str,
     """Start the writer over a stream of broker records.  ``available_now`` drains
     what is there and stops (for backfills and tests); otherwise a batch starts every
     ``trigger_seconds``.  The checkpoint keeps offsets, so a restart resumes."""
+    lake.claim_root(records.sparkSession, root, checkpoint)
     writer = (records.writeStream.foreachBatch(lambda df, bid: write_batch(df, bid, root))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(

@@ -54,3 +54,15 @@ def test_ip_addresses(spark):
         except ValueError:
             return False
     assert got == [truth(n) for n in names]
+
+
+def test_capture_files_read_as_text(spark, scratch):
+    from changeflow.operators import admission
+    from changeflow.sources import feed
+    # Made-up capture file with CRLF line ends, a comment block and a heartbeat.
+    body = 'event: message\r\nid: 1\r\ndata: {"title":"A"}\r\n\r\n:ok\r\n\r\nevent: message\r\ndata: \r\n\r\n'
+    with open(f"{scratch}/c.sse", "w", newline="") as handle:
+        handle.write(body)
+    blocks = feed.read_capture_files(spark, f"{scratch}/c.sse").orderBy("block_index")
+    got = [(r.payload, r.heartbeat) for r in admission.payloads(blocks).collect()]
+    assert got == [('{"title":"A"}', False), (None, True), ("", True)]

@@ -68,3 +68,12 @@ def test_watermark_drops_late_rows(spark, scratch):
     windows.run_windowed(replay.file_stream(spark, staged), f"{scratch}/w", f"{scratch}/c").awaitTermination()
     counts = {r.window_start.strftime("%H:%M"): r.edits for r in windows.final_counts(spark, f"{scratch}/w").collect()}
     assert counts == {"10:00": 1, "11:00": 1, "11:30": 1}
+
+
+def test_root_refuses_a_second_checkpoint(spark, scratch):
+    import pytest
+    from changeflow.sources import lake
+    lake.claim_root(spark, f"{scratch}/t", f"{scratch}/c1")
+    lake.claim_root(spark, f"{scratch}/t", f"{scratch}/c1")
+    with pytest.raises(ValueError):
+        lake.claim_root(spark, f"{scratch}/t", f"{scratch}/c2")
