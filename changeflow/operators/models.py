@@ -38,6 +38,8 @@ def editor_features(events: DataFrame) -> DataFrame:
     ]
     aggs += [F.avg((F.col("change_type") == t).cast("double")).alias(f"f_type_{t}") for t in CHANGE_TYPES]
     aggs += [F.avg((F.col("namespace_id") == ns).cast("double")).alias(f"f_ns_{ns}") for ns in NAMESPACES]
+    aggs += [F.count_if(F.col("bot") == F.lit(True)).alias("_bot_true"),
+             F.count_if(F.col("bot") == F.lit(False)).alias("_bot_false")]
     feats = events.groupBy("editor_name").agg(*aggs)
     return feats.fillna(0.0)
 
@@ -60,8 +62,11 @@ def bot_classifier(events: DataFrame, seed: int = 7) -> DataFrame:
     """Train a gradient-boosted tree classifier on editors outside the hold-out and
     score every labelled editor."""
     named = events.where(F.col("editor_name").isNotNull())
-    data = editor_labels(named).join(editor_features(named), "editor_name")
-    data = data.withColumn("held_out", held_out(F.col("editor_name"))).checkpoint()
+    # Labels come from the same aggregation as the features: one pass over events.
+    feats = editor_features(named).where(F.col("_bot_true") + F.col("_bot_false") > 0)
+    data = (feats.withColumn("label", (F.col("_bot_true") >= F.col("_bot_false")).cast("double"))
+            .drop("_bot_true", "_bot_false")
+            .withColumn("held_out", held_out(F.col("editor_name"))).checkpoint())
     feature_cols = [c for c in data.columns if c.startswith("f_")]
     assembler = VectorAssembler(inputCols=feature_cols, outputCol="features")
     gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=60, maxDepth=4,

@@ -120,11 +120,14 @@ def schema_drift_fields(records: DataFrame) -> DataFrame:
                          F.inline(F.array(F.struct(kind.alias("kind"), keys.alias("keys")))))
     objects = staged.where(F.col("kind") == J.OBJECT).select(
         *refine.COORDINATES[:3], "keys").distinct()
-    total = objects.agg(F.count(F.lit(1))).scalar()
-    fields = objects.select(F.explode("keys").alias("field_name"))
-    undeclared = fields.where(~F.col("field_name").isin(DECLARED_NAMES))
-    out = undeclared.groupBy("field_name").agg(F.count(F.lit(1)).alias("records"))
-    return out.withColumn("share", (F.col("records") / total).cast("double"))
+    # One pass: every object adds one NULL entry, whose count is the object total.
+    fields = objects.select(F.explode(F.concat(
+        F.filter("keys", lambda k: ~k.isin(DECLARED_NAMES)), F.array(F.lit(None).cast("string"))))
+        .alias("field_name"))
+    counts = fields.groupBy("field_name").agg(F.count(F.lit(1)).alias("records")).checkpoint()
+    total = counts.where(F.col("field_name").isNull()).agg(F.max("records")).scalar()
+    return (counts.where(F.col("field_name").isNotNull())
+            .withColumn("share", (F.col("records") / total).cast("double")))
 
 
 @F.pandas_udf(StringType())

@@ -30,11 +30,14 @@ def _prefix(value, level: int):
     return F.shiftrightunsigned(F.col(value).bitwiseXOR(F.lit(_SIGN)), shift)
 
 
-def nearest_rank(values: DataFrame, group: list[str], value: str, probs: dict[str, float]) -> DataFrame:
-    """Per group: ``events`` (count) and, for each name in ``probs``, the smallest
-    value v with at least p of the group's values <= v."""
+def nearest_rank(values: DataFrame, group: list[str], value: str, probs: dict[str, float],
+                 maximum: str | None = None) -> DataFrame:
+    """Per group: ``events`` (count), optionally the largest value as ``maximum``,
+    and for each name in ``probs`` the smallest value v with at least p of the
+    group's values <= v."""
     rows = values.where(F.col(value).isNotNull()).select(*group, value).checkpoint()
-    counts = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("events"))
+    extra = [F.max(value).alias(maximum)] if maximum else []
+    counts = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("events"), *extra).checkpoint()
     targets = None
     for name, p in probs.items():
         t = counts.select(*group, F.lit(name).alias("_q"),

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changeflow import schemas
 from changeflow.functions import jsonvalue as J
 
 COORDINATES = ["kafka_topic", "kafka_partition", "kafka_offset", "kafka_timestamp"]
@@ -74,7 +75,7 @@ def bronze_events(records: DataFrame) -> DataFrame:
 
 def parsed_events(records: DataFrame, fields: list[str] | None = None,
                   extra: dict[str, tuple[str, str]] | None = None,
-                  keep: list[str] | None = None) -> DataFrame:
+                  keep: list[str] | None = None, well_typed: bool = False) -> DataFrame:
     """One row per input row with the record coordinates, ``value_kind`` (empty,
     malformed, null, object, not_object) and the requested event fields.
 
@@ -97,6 +98,12 @@ def parsed_events(records: DataFrame, fields: list[str] | None = None,
         needed |= {"text_size_after", "text_size_before"}
     names = sorted(n for n in needed if n != "size_change" and n not in COORDINATES)
     values = [F.when(is_object, J.typed(F.col("_doc"), _path(specs[n][0]), specs[n][1])).alias(n) for n in names]
+    if well_typed:
+        bad = F.lit(False)
+        for name, jtype in schemas.DECLARED_FIELDS:
+            bad = bad | J.field_mistyped(F.col("_doc"), name, jtype)
+        values.append((~bad).alias("_well_typed"))
+        names = names + ["_well_typed"]
     staged = classified.select(*COORDINATES, *keep, "_kind", *values)
     # The generator is a barrier: filters on parsed fields stay above it instead of
     # being pushed down into a second evaluation of the parse.
@@ -142,12 +149,19 @@ def event_rows(records: DataFrame, fields: list[str], extra=None, keep=None) ->
     return events.filter(is_event(F.col("value_kind"))).select(*chosen).distinct()
 
 
-def silver_rows(records: DataFrame, fields: list[str] | None = None, extra=None) -> DataFrame:
+def silver_rows(records: DataFrame, fields: list[str] | None = None, extra=None,
+                drop_corrupt: bool = False) -> DataFrame:
     """Distinct non-bot change events with the requested Silver columns (and the
-    record coordinates)."""
+    record coordinates).
+
+    By default malformed and non-object values stay as all-NULL rows and mistyped
+    fields are NULL, as the consumer has always counted them.  ``drop_corrupt`` keeps
+    only values that are well-typed change-event objects."""
     cols = list(dict.fromkeys(fields if fields is not None else SILVER_ORDER))
-    events = parsed_events(records, cols, extra)
+    events = parsed_events(records, cols, extra, well_typed=drop_corrupt)
     keep = (is_event(F.col("value_kind")) & is_human(F.col("bot")))
+    if drop_corrupt:
+        keep = keep & (F.col("value_kind") == J.OBJECT) & F.col("_well_typed")
     chosen = list(dict.fromkeys([*COORDINATES, *cols]))
     return events.filter(keep).select(*chosen).distinct()
 

@@ -37,7 +37,8 @@ def chain_breaks(events: DataFrame, block_width: int = 4096) -> DataFrame:
     differs from the previous row's revision_after."""
     rows = (events.where(F.col("server_name").isNotNull() & F.col("article_title").isNotNull()
                          & F.col("revision_after").isNotNull())
-            .select("server_name", "article_title", "revision_before", "revision_after").distinct())
+            .select("server_name", "article_title", "revision_before", "revision_after").distinct()
+            .checkpoint())
     rows = rows.withColumn("_order", F.struct("revision_after", "revision_before"))
     with_prev = ordered.previous_value(
         rows, ["server_name", "article_title"], "_order",

@@ -28,7 +28,9 @@ def positions(df: DataFrame, order_col: str, name: str = "rank",
               block_seconds: int = 86400) -> DataFrame:
     """1-based position of each row in ascending ``order_col`` (a timestamp with
     distinct values): row numbers within day blocks plus the rows of earlier days."""
-    blocked = df.withColumn("_blk", clock.floor_time(F.col(order_col), block_seconds))
+    # The rows are read twice (block sizes, then numbering); a checkpoint keeps the
+    # work that made them from running twice.
+    blocked = df.checkpoint().withColumn("_blk", clock.floor_time(F.col(order_col), block_seconds))
     per_block = blocked.groupBy("_blk").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_block.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
@@ -41,6 +43,7 @@ def positions(df: DataFrame, order_col: str, name: str = "rank",
 def filled_minutes(spark: SparkSession, counts: DataFrame, value: str) -> DataFrame:
     """Every minute from the first to the last present one, missing minutes as 0.
     The minute grid is generated by a distributed range, never in one task."""
+    counts = counts.checkpoint()
     bounds = counts.agg(F.min(F.unix_seconds("minute")).alias("lo"),
                         F.max(F.unix_seconds("minute")).alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
@@ -56,6 +59,7 @@ def trailing_spikes(series: DataFrame, value: str = "edits", window: int = 60,
                     sigmas: float = 3.0) -> DataFrame:
     """Minutes whose value exceeds the mean of the ``window`` preceding minutes by
     ``sigmas`` population standard deviations (needs a full window of history)."""
+    series = series.checkpoint()
     spread = series.select(
         F.explode(F.sequence(F.lit(1), F.lit(window))).alias("_lag"), "minute", F.col(value).alias("_v"))
     target = spread.select(

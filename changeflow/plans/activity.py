@@ -81,7 +81,7 @@ def co_edit_components(spark: SparkSession, source: str) -> DataFrame:
     silver = _silver(spark, source, ["server_name", "article_title", "editor_name"])
     edits = (silver.where(F.col("server_name").isNotNull() & F.col("article_title").isNotNull()
                           & F.col("editor_name").isNotNull())
-             .select("server_name", "article_title", "editor_name").distinct())
+             .select("server_name", "article_title", "editor_name").distinct().checkpoint())
     hubs = edits.groupBy("server_name", "article_title").agg(F.min("editor_name").alias("_hub"))
     edges = (edits.join(hubs, ["server_name", "article_title"])
              .select(F.col("editor_name").alias("u"), F.col("_hub").alias("v")))
@@ -114,9 +114,9 @@ def _latencies(spark: SparkSession, source: str) -> DataFrame:
 def latency_by_host(spark: SparkSession, source: str) -> DataFrame:
     """Exact nearest-rank median and 95th percentile, and the maximum, per host."""
     rows = _latencies(spark, source)
-    ranks = quantiles.nearest_rank(rows, ["server_name"], "latency_us", {"p50_us": 0.5, "p95_us": 0.95})
-    peak = rows.groupBy("server_name").agg(F.max("latency_us").alias("max_us"))
-    return ranks.join(peak, "server_name").select("server_name", "events", "p50_us", "p95_us", "max_us")
+    ranks = quantiles.nearest_rank(rows, ["server_name"], "latency_us", {"p50_us": 0.5, "p95_us": 0.95},
+                                   maximum="max_us")
+    return ranks.select("server_name", "events", "p50_us", "p95_us", "max_us")
 
 
 def approx_latency_quantiles(spark: SparkSession, source: str) -> DataFrame:

@@ -279,14 +279,13 @@ def gold_backfill(spark: SparkSession, source: str, from_batch: int | None = Non
     else:
         records = records.where(F.lit(False))
     root = dataset_root(spark, source)
-    silver = batches.assign_batches(refine.silver_rows(records), in_range)
-    silver_path = f"{root}/backfill/silver"
-    lake.write_partitions(silver.select(*refine.SILVER_ORDER, "batch_id"), silver_path, ["batch_id"])
-    stored = lake.scan(spark, silver_path, SILVER_BATCHED).where(
-        F.col("batch_id").between(from_batch, to_batch))
+    silver = (batches.assign_batches(refine.silver_rows(records), in_range)
+              .select(*refine.SILVER_ORDER, "batch_id").persist(StorageLevel.MEMORY_AND_DISK))
+    lake.write_partitions(silver, f"{root}/backfill/silver", ["batch_id"])
     for name, table in rollups.GOLD_TABLES.items():
-        lake.write_partitions(table.partial(stored, by=["batch_id"]),
+        lake.write_partitions(table.partial(silver, by=["batch_id"]),
                               f"{root}/backfill/gold/{name}", ["batch_id"])
+    silver.unpersist()
     articles = lake.scan(spark, f"{root}/backfill/gold/top_articles", schemas.GOLD_ARTICLES)
     return articles.where(F.col("batch_id").between(from_batch, to_batch)).select(
         "batch_id", "article_title", "total_edits")

@@ -68,11 +68,14 @@ def dedupe_events(spark: SparkSession, source: str) -> DataFrame:
     """Silver rows keeping the first delivery (smallest partition, offset) of each
     non-NULL (server_name, event_id); rows missing either key are all kept."""
     silver = refine.silver_events(_records(spark, source))
-    keyed = silver.where(F.col("server_name").isNotNull() & F.col("event_id").isNotNull())
-    loose = silver.where(F.col("server_name").isNull() | F.col("event_id").isNull())
-    first = Window.partitionBy("server_name", "event_id").orderBy("kafka_partition", "kafka_offset")
-    kept = keyed.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n")
-    return kept.unionByName(loose).select(*refine.SILVER_ORDER)
+    # Rows missing either key form groups of their own (keyed by their coordinates),
+    # so they are all kept and never gather in one window partition.
+    keyed = F.col("server_name").isNotNull() & F.col("event_id").isNotNull()
+    group = [F.when(keyed, F.col("server_name")), F.when(keyed, F.col("event_id")),
+             F.when(~keyed, F.col("kafka_partition")), F.when(~keyed, F.col("kafka_offset"))]
+    first = Window.partitionBy(*group).orderBy("kafka_partition", "kafka_offset")
+    kept = silver.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1)
+    return kept.select(*refine.SILVER_ORDER)
 
 
 def ingestion_latency(spark: SparkSession, source: str) -> DataFrame:

@@ -18,16 +18,16 @@ def at(text: str) -> dt.datetime:
 
 # offset, batch, record time, value (None is a tombstone)
 EDGE_RECORDS = [
-    (0, 0, "2024-01-01 10:00:05", '{"id":1,"type":"edit","namespace":0,"title":"Paris","comment":"typo","timestamp":1704103203,"user":"u1","bot":false,"minor":true,"patrolled":true,"length":{"old":100,"new":150},"revision":{"old":10,"new":11},"server_name":"fr.wikipedia.org","ingestion_timestamp":"2024-01-01T10:00:04.500000+00:00"}'),
-    (1, 0, "2024-01-01 10:00:06", '{"id":2,"type":"edit","namespace":0,"title":"Paris","bot":true,"server_name":"fr.wikipedia.org"}'),
-    (2, 0, "2024-01-01 10:00:07", '{"id":3,"type":"edit","namespace":0,"title":"Paris","minor":false,"length":{"old":200,"new":180},"server_name":"en.wikipedia.org"}'),
-    (3, 0, "2024-01-01 10:00:08", '{"id":4,"type":"new","namespace":0,"title":"Lyon","bot":false,"minor":false,"patrolled":false,"length":{"new":40},"server_name":"fr.wiktionary.org"}'),
-    (4, 1, "2024-01-01 10:00:59.999", '{"id":5,"type":"categorize","namespace":14,"title":"Category:Été","bot":false,"server_name":"commons.wikimedia.org"}'),
-    (5, 1, "2024-01-01 10:01:00", '{"id":6,"type":"edit","namespace":0,"title":"Paris","bot":false,"minor":false,"patrolled":true,"length":{"old":150,"new":150},"server_name":"fr.wikipedia.org"}'),
+    (0, 0, "2024-01-01 10:00:05", '{"id":1,"type":"edit","namespace":0,"title":"Paris","comment":"typo","timestamp":1704103203,"user":"u1","bot":false,"minor":true,"patrolled":true,"length":{"old":100,"new":150},"revision":{"old":10,"new":11},"server_name":"fr.pedia.test","ingestion_timestamp":"2024-01-01T10:00:04.500000+00:00"}'),
+    (1, 0, "2024-01-01 10:00:06", '{"id":2,"type":"edit","namespace":0,"title":"Paris","bot":true,"server_name":"fr.pedia.test"}'),
+    (2, 0, "2024-01-01 10:00:07", '{"id":3,"type":"edit","namespace":0,"title":"Paris","minor":false,"length":{"old":200,"new":180},"server_name":"en.pedia.test"}'),
+    (3, 0, "2024-01-01 10:00:08", '{"id":4,"type":"new","namespace":0,"title":"Lyon","bot":false,"minor":false,"patrolled":false,"length":{"new":40},"server_name":"fr.lexicon.test"}'),
+    (4, 1, "2024-01-01 10:00:59.999", '{"id":5,"type":"categorize","namespace":14,"title":"Category:Été","bot":false,"server_name":"commons.media.test"}'),
+    (5, 1, "2024-01-01 10:01:00", '{"id":6,"type":"edit","namespace":0,"title":"Paris","bot":false,"minor":false,"patrolled":true,"length":{"old":150,"new":150},"server_name":"fr.pedia.test"}'),
     (6, 1, "2024-01-01 10:01:01", '{"type":"log","namespace":-1,"bot":false,"extra":{"a":[1,2]}}'),
     (7, 1, "2024-01-01 10:03:00", "{bad"),
     (8, 1, "2024-01-01 10:03:01", None),
-    (9, 2, "2024-01-01 10:03:10", '{"id":9,"type":"edit","namespace":"x","title":"Lyon","bot":"true","length":{"old":40,"new":45},"server_name":"fr.wikipedia.org"}'),
+    (9, 2, "2024-01-01 10:03:10", '{"id":9,"type":"edit","namespace":"x","title":"Lyon","bot":"true","length":{"old":40,"new":45},"server_name":"fr.pedia.test"}'),
 ]
 
 TOPIC = "changes-raw"

@@ -36,7 +36,7 @@ def test_rankings_and_kpis(spark):
     hosts = rollups.HOSTS.partial(silver)
     order = [F.col("edit_count").desc(), F.col("wiki_language").asc()]
     assert [(r.wiki_language, r.edit_count) for r in serving.ranked(hosts, order, 20).orderBy("rank").collect()] == [
-        ("fr.wikipedia.org", 3), ("commons.wikimedia.org", 1), ("en.wikipedia.org", 1), ("fr.wiktionary.org", 1)]
+        ("fr.pedia.test", 3), ("commons.media.test", 1), ("en.pedia.test", 1), ("fr.lexicon.test", 1)]
     batched = batches.assign_batches(silver, edge_offsets(spark))
     kpis = serving.dashboard_kpis(batched).first()
     assert (kpis.total_edits, kpis.unique_articles, kpis.active_languages, kpis.time_points,
@@ -89,3 +89,8 @@ def test_iso_stamp_formats(spark):
     stamped = spark.range(1).select(clock.iso_utc_text(F.timestamp_micros(F.lit(base))).alias("a"),
                                     clock.iso_utc_text(F.timestamp_micros(F.lit(base + 5))).alias("b")).first()
     assert stamped.a == "2024-01-01T10:00:04+00:00" and stamped.b == "2024-01-01T10:00:04.000005+00:00"
+
+
+def test_drop_corrupt_keeps_only_well_typed_objects(spark):
+    kept = {r.kafka_offset for r in refine.silver_rows(edge_records(spark), ["article_title"], drop_corrupt=True).collect()}
+    assert kept == {0, 2, 3, 4, 5, 6}
