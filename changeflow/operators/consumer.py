@@ -71,7 +71,7 @@ def partition_lag(records: DataFrame, offsets: DataFrame) -> DataFrame:
     first_p = planned.where(F.col("batch_id") == first_batch).agg(F.min(F.unix_micros("planned_at"))).scalar()
     later = plan_times.where(F.col("_prev").isNotNull()).select(
         F.col("batch_id").alias("_lo_batch"), (F.col("_prev") + 1).alias("_from"), (F.col("_p") + 1).alias("_to"))
-    stamped = read.withColumn("_ts", F.unix_micros("kafka_timestamp"))
+    stamped = read.withColumn("_ts", F.unix_micros("kafka_timestamp")).checkpoint()
     early = stamped.where(F.col("_ts") <= first_p).select(*read.columns, first_batch.alias("_lo_batch"))
     rest = intervals.interval_join(stamped.where(F.col("_ts") > first_p).select(*read.columns, "_ts"),
                                    F.col("_ts"), later, "_from", "_to", TIME_BUCKET_MICROS)

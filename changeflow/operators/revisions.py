@@ -17,7 +17,7 @@ def chains(events: DataFrame) -> DataFrame:
     """One row per chain (connected component of revision ids linked by events) of
     each (server_name, title) page: its smallest and greatest id and its size."""
     rows = events.where(F.col("server_name").isNotNull() & F.col("article_title").isNotNull()).select(
-        "server_name", "article_title", "revision_before", "revision_after").distinct()
+        "server_name", "article_title", "revision_before", "revision_after").distinct().checkpoint()
     linked = rows.where(F.col("revision_before").isNotNull() & F.col("revision_after").isNotNull())
     edges = linked.select(_node("revision_before").alias("u"), _node("revision_after").alias("v"))
     nodes = (rows.where(F.col("revision_before").isNotNull()).select(_node("revision_before").alias("node"))

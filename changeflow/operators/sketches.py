@@ -65,7 +65,7 @@ def heavy_hitters(df: DataFrame, item: str, k: int = 10, capacity: int = 2000) -
     estimate undercounts its item by at most n / (capacity + 1)."""
     rows = df.where(F.col(item).isNotNull()).select(F.col(item).alias("item"))
     local = rows.mapInPandas(_task_summary(capacity), SUMMARY_SCHEMA)
-    merged = local.groupBy("item").agg(F.sum("counter").alias("counter"))
+    merged = local.groupBy("item").agg(F.sum("counter").alias("counter")).checkpoint()
     leaders = merged.orderBy(F.col("counter").desc()).limit(capacity + 1)
     cut = leaders.agg(F.when(F.count(F.lit(1)) > capacity, F.min("counter")).otherwise(F.lit(0))).scalar()
     kept = merged.select("item", (F.col("counter") - cut).alias("estimate")).where(F.col("estimate") > 0)
