@@ -13,16 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace the partitions present in ``df``; other partitions stay as they are.
-    Rows are first clustered by the partition columns, so each table partition is
-    written by one task as one file instead of one file per task."""
-    (df.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    Rows are first rebalanced on the partition columns, so a table partition is
+    written by few tasks instead of every task, while adaptive execution splits a
+    partition too big for one task (a hot Kafka partition, say) across several."""
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the whole table: a rerun of the same job writes no row twice."""
     if partition_by:
-        df = df.repartition(*partition_by)
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

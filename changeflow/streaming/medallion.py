@@ -48,6 +48,9 @@ def medallion_stream(records: DataFrame, root: str, checkpoint: str,
     what is there and stops (for backfills and tests); otherwise a batch starts every
     ``trigger_seconds``.  The checkpoint keeps offsets, so a restart resumes."""
     lake.claim_root(records.sparkSession, root, checkpoint)
+    # Per-batch intake counters, reported in each progress event's observed metrics.
+    records = records.observe("intake", F.count(F.lit(1)).alias("records"),
+                              F.count_if(F.col("value").isNull()).alias("tombstones"))
     writer = (records.writeStream.foreachBatch(lambda df, bid: write_batch(df, bid, root))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
