@@ -23,7 +23,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = _symmetric(edges)
     mins = both.groupBy("u").agg(F.min("v").alias("_m"))
     joined = both.join(mins, "u").withColumn("_m", F.least(F.col("_m"), F.col("u")))
-    return joined.where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("_m").alias("v")).distinct()
+    # Repeated edges are harmless here: the small-star step aggregates and de-duplicates.
+    return joined.where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("_m").alias("v"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -41,10 +42,9 @@ def _is_star_forest(edges: DataFrame) -> bool:
     """True when every node has at most one edge to a smaller node and that node has
     none: each component is then a star around its smallest node."""
     degree = edges.groupBy("u").agg(F.count(F.lit(1)).alias("_d"))
-    if degree.where(F.col("_d") > 1).limit(1).count() > 0:
-        return False
-    centres_moving = edges.join(degree.select(F.col("u").alias("v")), "v", "left_semi")
-    return centres_moving.limit(1).count() == 0
+    branching = degree.where(F.col("_d") > 1).select("u")
+    chained = edges.join(degree.select(F.col("u").alias("v")), "v", "left_semi").select("u")
+    return branching.unionByName(chained).limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
