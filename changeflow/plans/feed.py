@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from changeflow.operators import admission
 from changeflow.session import dataset_root, prepare
-from changeflow.sources import feed, lake, tables
+from changeflow.sources import feed as feed_source, lake, tables
 
 TOPIC = "rc-changes"
 
@@ -42,3 +42,18 @@ def feed_admission(spark: SparkSession, source: str, now: Column | None = None)
     path = f"{root}/admission/published"
     accepted.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("frame_id", "record_key", "payload")
+
+
+def admit_capture_files(spark: SparkSession, capture_path: str, output: str,
+                        now: Column | None = None) -> DataFrame:
+    """Admit SSE capture files read as text (a folder or glob of landed files):
+    publish the accepted events to ``output`` in the topic's record layout and return
+    the per-file counts.  Blocks keep their order within a file; their frame id is
+    the block's position."""
+    prepare(spark)
+    blocks = feed_source.read_capture_files(spark, capture_path)
+    frames = blocks.select(F.col("block_index").cast("long").alias("frame_id"), "capture_file",
+                           F.lit(None).cast("timestamp").alias("received_at"), "block")
+    decisions = admission.decided(frames).checkpoint()
+    feed_source.publish_to_folder(admission.stamped(decisions, now), output, TOPIC)
+    return admission.counts(decisions)

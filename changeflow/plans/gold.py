@@ -9,7 +9,6 @@ import uuid
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from changeflow import schemas
 from changeflow.functions import clock, text
@@ -17,8 +16,6 @@ from changeflow.operators import batches, refine, rollups, serving
 from changeflow.session import dataset_root, prepare
 from changeflow.sources import lake, tables
 
-SILVER_BATCHED = StructType(schemas.SILVER.fields + [StructField("batch_id", LongType())])
-
 GOLD_SCHEMAS = {
     "top_articles": schemas.GOLD_ARTICLES,
     "metrics_by_wiki": schemas.GOLD_NAMESPACES,

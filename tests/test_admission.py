@@ -66,3 +66,15 @@ def test_capture_files_read_as_text(spark, scratch):
     blocks = feed.read_capture_files(spark, f"{scratch}/c.sse").orderBy("block_index")
     got = [(r.payload, r.heartbeat) for r in admission.payloads(blocks).collect()]
     assert got == [('{"title":"A"}', False), (None, True), ("", True)]
+
+
+def test_admit_capture_files_publishes_records(spark, scratch):
+    from changeflow.plans import feed as feed_jobs
+    # Made-up capture file: one event with a title, one heartbeat, one broken payload.
+    body = 'event: message\ndata: {"title":"A","type":"edit"}\n\nevent: message\ndata:  \n\ndata: {bad\n\n'
+    with open(f"{scratch}/c.sse", "w") as handle:
+        handle.write(body)
+    counts = feed_jobs.admit_capture_files(spark, f"{scratch}/c.sse", f"{scratch}/out").first()
+    assert (counts.blocks, counts.skipped, counts.errors, counts.sent, counts.last_title) == (3, 1, 1, 1, "A")
+    published = spark.read.parquet(f"{scratch}/out").collect()
+    assert [bytes(r.key) for r in published] == [b"A"] and published[0].topic == "rc-changes"

@@ -1,6 +1,5 @@
 """Estimating jobs stay within their stated error against exact answers."""
 
-import math
 import os
 
 import pytest

@@ -48,7 +48,6 @@ def test_random_graphs(spark):
 
 def test_co_edit_and_revision_chains_on_landed_tables(spark, data_dir):
     import os
-    from pyspark.sql import functions as F
     from changeflow.operators import refine
     from changeflow.plans import activity
     from changeflow.sources import tables

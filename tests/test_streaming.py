@@ -1,6 +1,5 @@
 """Streams over replayed records: replay-safe medallion writes, restarts, rankings."""
 
-from pyspark.sql import functions as F
 
 from changeflow import schemas
 from changeflow.operators import refine, rollups
