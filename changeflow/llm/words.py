@@ -101,3 +101,14 @@ def per_text(marks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def triples(words: np.ndarray) -> np.ndarray:
     """Hash of every three successive words."""
     return mix(words[:-2] * FIRST + words[1:-1] * SECOND + words[2:] * THIRD) if len(words) > 2 else words[:0]
+
+
+def grams(words: np.ndarray, width: int) -> np.ndarray:
+    """Hash of every ``width`` successive words; of all of them if they are fewer."""
+    width = min(width, len(words))
+    if not width:
+        return words
+    total = np.full(len(words) - width + 1, width, np.uint64)
+    for i in range(width):
+        total += words[i:len(words) - width + 1 + i] * (FIRST + np.uint64(2 * i) * SECOND)
+    return mix(total)
