@@ -110,5 +110,5 @@ def grams(words: np.ndarray, width: int) -> np.ndarray:
         return words
     total = np.full(len(words) - width + 1, width, np.uint64)
     for i in range(width):
-        total += words[i:len(words) - width + 1 + i] * (FIRST + np.uint64(2 * i) * SECOND)
+        total += words[i:len(words) - width + 1 + i] * np.uint64(pow(BASE, i + 1, 1 << 64))
     return mix(total)
