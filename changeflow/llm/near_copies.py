@@ -31,6 +31,9 @@ COMMON = 16
 #: Bits of a bitmap over 64-bit hashes, whose size is the same for any corpus.
 BITMAP = 26
 MOST_COMMON = 1 << (BITMAP - 3)
+#: Parts of the hash range for which a set keeps a one-byte checksum.
+PARTS = 256
+PART_STARTS = np.arange(1, PARTS, dtype=np.uint64) << np.uint64(56)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -94,29 +97,71 @@ def common_shingles(docs: DataFrame, width: int) -> DataFrame:
     return counts.where(F.floor(F.log2("n")) >= least).select("h")
 
 
+def checksums(shingles: np.ndarray) -> bytes:
+    """One byte per part of the hash range.  Two sets differ in at least as many shingles as
+    they have different bytes."""
+    sums = np.append(np.uint64(0), np.cumsum(words.mix(shingles)))
+    edges = np.concatenate([[0], np.searchsorted(shingles, PART_STARTS), [len(shingles)]])
+    return np.diff(sums[edges]).astype(np.uint8).tobytes()
+
+
 def sketches(docs: DataFrame, width: int, percent: int, common: np.ndarray) -> DataFrame:
-    """Per document: n shingles, a key of the whole set, and its first shingles."""
+    """Per document: n shingles, a key of the whole set, checksums of its parts, its first
+    shingles and a key of these."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in frames.slices(batches, "text"):
-            sizes, keys, firsts = [], [], []
+            sizes, keys, parts, firsts = [], [], [], []
             for shingles in shingle_sets(part.column("text"), width):
                 n = len(shingles)
                 late = in_bitmap(shared.value, shingles)
                 most = n - (percent * n + 99) // 100 + 1
-                firsts.append(np.concatenate([shingles[~late][:most], shingles[late]])[:most].view(np.int64))
+                first = np.concatenate([shingles[~late][:most], shingles[late]])[:most]
+                firsts.append(first.view(np.int64))
                 sizes.append(n)
-                keys.append((int(shingles.sum()), int(words.mix(shingles ^ words.THIRD).sum())))
+                parts.append(checksums(shingles))
+                keys.append([int(x.sum()) for x in (shingles, words.mix(shingles ^ words.THIRD),
+                                                    words.mix(first), words.mix(first ^ words.THIRD))])
             ends = np.cumsum([0, *map(len, firsts)]).astype(np.int32)
-            one, two = np.array(keys, np.uint64).reshape(-1, 2).T
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(one.copy().view(np.int64)),
-                 pa.array(two.copy().view(np.int64)), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(firsts)))],
-                ["doc_id", "n", "key1", "key2", "first"])
+                [part.column("doc_id"), pa.array(sizes, pa.int64()),
+                 *(pa.array(x.copy().view(np.int64)) for x in np.array(keys, np.uint64).reshape(-1, 4).T),
+                 pa.array(parts, pa.binary()), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(firsts)))],
+                ["doc_id", "n", "key1", "key2", "first1", "first2", "parts", "first"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, n bigint, key1 bigint, key2 bigint, "
+                                                    "first1 bigint, first2 bigint, parts binary, first array<bigint>")
+
+
+def shared_lists(rows: DataFrame, leaders: DataFrame) -> DataFrame:
+    """(gid, n, place, shingle) for the first shingles that several groups share.
+
+    Most first shingles belong to one group only.  A bitmap of those that do not keeps the
+    rest out of every later join."""
+    context = rows.sparkSession.sparkContext
+    leading = context.broadcast(bitmap(leaders.select(F.xxhash64("gid").alias("h"))))
+    rows = rows.select("doc_id", "n", "first", F.xxhash64("doc_id").alias("h"))
+
+    def lists(shared):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                batch = batch.filter(pa.array(in_bitmap(leading.value, batch.column("h").to_numpy().view(np.uint64))))
+                first = batch.column("first")
+                shingles = first.flatten().to_numpy()
+                sizes = np.diff(first.offsets.to_numpy())
+                owner = np.repeat(np.arange(len(sizes)), sizes)
+                place = np.arange(len(shingles)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                if shared:
+                    kept = in_bitmap(shared.value, shingles.view(np.uint64))
+                    shingles, owner, place = shingles[kept], owner[kept], place[kept]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array(owner)), batch.column("n").take(pa.array(owner)),
+                     pa.array(place), pa.array(shingles)], ["gid", "n", "place", "shingle"])
+        return rows.mapInArrow(run, "gid bigint, n bigint, place bigint, shingle bigint")
 
-    return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id bigint, n bigint, key1 bigint, key2 bigint, first array<bigint>")
+    repeated = lists(None).groupBy("shingle").count().where("count > 1").select(F.col("shingle").alias("h"))
+    return lists(context.broadcast(bitmap(repeated))).join(leaders.select("gid"), "gid", "left_semi")
 
 
 def sets_of(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
@@ -136,9 +181,25 @@ def sets_of(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", "text", F.xxhash64("doc_id").alias("h")).mapInArrow(run, "id bigint, shingles array<bigint>")
 
 
-def verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def plausible(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs (u, v) whose checksums do not already show too many differences."""
+    sketch = rows.select("doc_id", "n", "parts")
+    both = (pairs.join(sketch.toDF("u", "n1", "parts1"), "u").join(sketch.toDF("v", "n2", "parts2"), "v"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, two = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, PARTS) for c in ("parts1", "parts2"))
+            total = batch.column("n1").to_numpy() + batch.column("n2").to_numpy()
+            # A shared part of percent of both together leaves this much to differ.
+            kept = (one != two).sum(1) * (100 + percent) <= (100 - percent) * total
+            yield batch.select(["u", "v"]).filter(pa.array(kept))
+
+    return both.mapInArrow(run, "u bigint, v bigint")
+
+
+def verified(pairs: DataFrame, rows: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (u, v) whose whole sets are similar enough."""
-    pairs = frames.stored(pairs.distinct(), "pairs")
+    pairs = frames.stored(plausible(pairs.distinct(), rows, percent), "pairs")
     ids = pairs.select(F.explode(F.array("u", "v")).alias("id")).distinct()
     sets = frames.stored(sets_of(docs, ids, width), "shingles")
     both = (pairs.join(sets.select(F.col("id").alias("u"), F.col("shingles").alias("a")), "u")
@@ -167,11 +228,13 @@ def components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     rows = frames.stored(sketches(docs, width, percent, common), "sketches")
     key = ["n", "key1", "key2"]
     # One document stands for all with the same set.
-    classes = frames.stored(rows.where("n > 0").groupBy(*key).agg(F.min("doc_id").alias("id"), F.min("first").alias("first")), "classes")
-    members = classes.select("id", "n", F.xxhash64("n", "first").alias("g1"), F.hash("first").alias("g2"), "first")
-    groups = members.groupBy("n", "g1", "g2").agg(F.min("id").alias("gid"), F.min("first").alias("first"))
-    lists = frames.stored(groups.select("gid", "n", F.posexplode("first").alias("place", "shingle")), "lists")
-    members = frames.stored(members.join(groups.select("n", "g1", "g2", "gid"), ["n", "g1", "g2"]).select("id", "gid"), "members")
+    classes = rows.where("n > 0").groupBy(*key).agg(
+        F.min("doc_id").alias("id"), F.min("first1").alias("first1"), F.min("first2").alias("first2"))
+    classes = frames.stored(classes, "classes")
+    alike = ["n", "first1", "first2"]
+    leaders = frames.stored(classes.groupBy(*alike).agg(F.min("id").alias("gid")), "leaders")
+    members = frames.stored(classes.join(leaders, alike).select("id", "gid"), "members")
+    lists = frames.stored(shared_lists(rows, leaders), "lists")
 
     # First pass: each member with its group, each group with the first of each shared list.
     best = lists.groupBy("shingle").agg(F.min(F.struct("place", "gid", "n")).alias("best"), F.count(F.lit(1)).alias("held")).where("held > 1")
@@ -179,7 +242,7 @@ def components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     stars = (lists.alias("a").join(best.alias("b"), "shingle").where(_may_link(percent) & (F.col("a.gid") != F.col("b.gid")))
              .select(F.greatest("a.gid", "b.gid").alias("u"), F.least("a.gid", "b.gid").alias("v")))
     inner = members.where("id != gid").select(F.col("id").alias("u"), F.col("gid").alias("v"))
-    links = frames.stored(verified(stars.unionByName(inner), docs, width, percent), "links")
+    links = frames.stored(verified(stars.unionByName(inner), rows, docs, width, percent), "links")
     found = frames.stored(connected_components(links, classes.select(F.col("id").alias("node"))), "found")
 
     # Second pass: all other pairs of groups, but only members in different components.
@@ -196,7 +259,7 @@ def components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     other = labelled.select(F.col("gid").alias("right"), F.col("id").alias("v"), F.col("component").alias("cv"))
     crossing = (pairs.join(one, "left").join(other, "right").where("cu != cv")
                 .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")))
-    more = verified(crossing, docs, width, percent)
+    more = verified(crossing, rows, docs, width, percent)
     edges = more.unionByName(found.where("node != component").select(F.col("node").alias("u"), F.col("component").alias("v")))
     final = connected_components(edges, classes.select(F.col("id").alias("node")))
 
