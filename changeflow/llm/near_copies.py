@@ -197,9 +197,9 @@ def plausible(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(run, "u bigint, v bigint")
 
 
-def verified(pairs: DataFrame, rows: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (u, v) whose whole sets are similar enough."""
-    pairs = frames.stored(plausible(pairs.distinct(), rows, percent), "pairs")
+    pairs = frames.stored(pairs, "pairs")
     ids = pairs.select(F.explode(F.array("u", "v")).alias("id")).distinct()
     sets = frames.stored(sets_of(docs, ids, width), "shingles")
     both = (pairs.join(sets.select(F.col("id").alias("u"), F.col("shingles").alias("a")), "u")
@@ -242,7 +242,8 @@ def components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     stars = (lists.alias("a").join(best.alias("b"), "shingle").where(_may_link(percent) & (F.col("a.gid") != F.col("b.gid")))
              .select(F.greatest("a.gid", "b.gid").alias("u"), F.least("a.gid", "b.gid").alias("v")))
     inner = members.where("id != gid").select(F.col("id").alias("u"), F.col("gid").alias("v"))
-    links = frames.stored(verified(stars.unionByName(inner), rows, docs, width, percent), "links")
+    near = plausible(stars.unionByName(inner).distinct(), rows, percent)
+    links = frames.stored(verified(near, docs, width, percent), "links")
     found = frames.stored(connected_components(links, classes.select(F.col("id").alias("node"))), "found")
 
     # Second pass: all other pairs of groups, but only members in different components.
@@ -259,11 +260,19 @@ def components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     other = labelled.select(F.col("gid").alias("right"), F.col("id").alias("v"), F.col("component").alias("cv"))
     crossing = (pairs.join(one, "left").join(other, "right").where("cu != cv")
                 .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")))
-    more = verified(crossing, rows, docs, width, percent)
-    edges = more.unionByName(found.where("node != component").select(F.col("node").alias("u"), F.col("component").alias("v")))
-    final = connected_components(edges, classes.select(F.col("id").alias("node")))
-
-    labels = classes.select(*key, F.col("id").alias("node")).join(final, "node").select(*key, "component")
+    crossing = frames.stored(plausible(crossing.distinct(), rows, percent), "crossing")
+
+    # Families meet by one partner per document first; what they leave apart is tried in full.
+    for thorough in (False, True):
+        label = found.select(F.col("node").alias("v"), F.col("component").alias("cv"))
+        apart = crossing.join(label.toDF("u", "cu"), "u").join(label, "v").where("cu != cv")
+        if not thorough:
+            apart = apart.groupBy("u", "cv").agg(F.min("v").alias("v"))
+        more = verified(apart.select("u", "v"), docs, width, percent)
+        edges = more.unionByName(found.where("node != component").select(F.col("node").alias("u"), F.col("component").alias("v")))
+        found = frames.stored(connected_components(edges, classes.select(F.col("id").alias("node"))), "found")
+
+    labels = classes.select(*key, F.col("id").alias("node")).join(found, "node").select(*key, "component")
     return (rows.select("doc_id", *key).join(labels, key, "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")))
 
