@@ -10,17 +10,31 @@ import functools
 import os
 import re
 import sys
+import unicodedata
 from array import array
 
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 #: Pieces remembered by a Python worker; beyond it the memory starts anew.
-REMEMBERED = 150_000
+REMEMBERED = 400_000
 #: No rule of the word tokenizer joins characters over a space or a newline.
 BETWEEN_WORDS = r"[ \n]+"
 #: The byte-level tokenizer always cuts before a space that a visible character follows.
 BEFORE_SPACED_WORD = r"(?= \S)"
+#: A word of letters alone, perhaps after a space or before ASCII marks other than apostrophes.
+WORD = re.compile(r"( ?[^\W\d_]+)([!-&(-/:-@\[-^`{-~]*)")
+#: Byte-level vocabularies write each byte as a visible character: those without one of
+#: their own in Latin-1 follow from 256 on.
+VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+WRITTEN = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in VISIBLE)}
+
+
+def _packed(ids: list[int]) -> bytes:
+    ids = array("I", ids)
+    if sys.byteorder == "big":
+        ids.byteswap()
+    return ids.tobytes()
 
 
 class Encoder:
@@ -32,13 +46,35 @@ class Encoder:
         self.cut = re.compile(cut)
         self.known: dict[str, bytes] = {}
 
+    def word(self, letters: str) -> str | None:
+        """A word as the model's vocabulary writes it; None if normalising it takes more."""
+        if self.tokenizer.normalizer and not letters.isascii():
+            letters = "".join(map(str.lower, letters))
+            if not unicodedata.is_normalized("NFC", letters):
+                return None
+        elif self.tokenizer.normalizer:
+            letters = letters.lower()
+        return letters.encode().decode("latin-1").translate(WRITTEN) if letters.lstrip(" ").isalpha() else None
+
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        ids = [array("I", x.ids) for x in found]
-        if sys.byteorder == "big":
-            for x in ids:
-                x.byteswap()
-        return [x.tobytes() for x in ids]
+        """Plain words go straight to the model, which is several times faster than the whole
+        tokenizer; anything else takes the long way."""
+        model, out, rest = self.tokenizer.model, [b""] * len(pieces), []
+        marks = sorted({found[2] for found in map(WORD.fullmatch, pieces) if found})
+        ends = dict(zip(marks, self.encode_whole(marks)))
+        for i, piece in enumerate(pieces):
+            found = WORD.fullmatch(piece)
+            word = self.word(found[1]) if found else None
+            if word is None:
+                rest.append(i)
+            else:
+                out[i] = _packed([token.id for token in model.tokenize(word)]) + ends[found[2]]
+        for i, ids in zip(rest, self.encode_whole([pieces[i] for i in rest])):
+            out[i] = ids
+        return out
+
+    def encode_whole(self, texts: list[str]) -> list[bytes]:
+        return [_packed(x.ids) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of every text; NULL counts as empty."""

@@ -121,6 +121,9 @@ class PieceEncoder(encoding.Encoder):
         self.cut = re.compile("(?!)" if inner else f"(?<=[^{MARK}])(?={MARK})")
         self.original = sentencepiece.SentencePieceProcessor(model_file=path)
 
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        return self.encode_whole(pieces)
+
     def encode(self, texts: pa.Array) -> list[bytes]:
         marked = [self.normaliser.normalize_str(t) if t else "" for t in texts.to_pylist()]
         return super().encode(pa.array(marked, pa.string()))
