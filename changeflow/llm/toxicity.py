@@ -67,6 +67,12 @@ class Tokens:
         return tokens[order], which[order]
 
 
+def _parts(texts: pa.Array) -> list[pa.Array]:
+    """Slices of bounded size, so that fitting needs little memory."""
+    batch = pa.RecordBatch.from_arrays([texts], ["text"])
+    return [part.column("text") for part in frames.slices([batch], "text")]
+
+
 class Model(NamedTuple):
     lexicon: np.ndarray
     field: crf.Field
@@ -74,23 +80,28 @@ class Model(NamedTuple):
     level: float
 
 
-def _spread(tokens: Tokens, lexicon: Lexicon) -> np.ndarray:
+def _spread(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     """In how many texts each feature of the lexicon occurs."""
-    at, which = tokens.known(lexicon)
-    text = np.searchsorted(tokens.before, at, side="right") - 1
-    pairs = np.unique(text * np.int64(len(lexicon.keys)) + which)
-    return np.bincount(pairs % len(lexicon.keys), minlength=len(lexicon.keys))
+    size = len(lexicon.keys)
+    total = np.zeros(size, np.int64)
+    for tokens in map(Tokens, _parts(texts)):
+        at, which = tokens.known(lexicon)
+        text = np.searchsorted(tokens.before, at, side="right") - 1
+        total += np.bincount(np.unique(text * np.int64(size) + which) % size, minlength=size)
+    return total
 
 
 def _distinct(texts: pa.Array) -> np.ndarray:
     """One text of each group of copies: copies mostly share their smallest three-word hash."""
-    tokens, seen, kept = Tokens(texts), set(), []
-    hashes = tokens.whole()
-    for i, (a, b) in enumerate(zip(tokens.before, tokens.before[1:])):
-        least = int(words.triples(hashes[a:b]).min()) if b - a > 2 else -i - 1
-        if least not in seen:
-            seen.add(least)
-            kept.append(i)
+    seen, kept, i = set(), [], 0
+    for tokens in map(Tokens, _parts(texts)):
+        hashes = tokens.whole()
+        for a, b in zip(tokens.before, tokens.before[1:]):
+            least = int(words.triples(hashes[a:b]).min()) if b - a > 2 else -i - 1
+            if least not in seen:
+                seen.add(least)
+                kept.append(i)
+            i += 1
     return np.array(kept, np.int64)
 
 
@@ -114,12 +125,13 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> Model:
     """Fit a model to labelled texts.  Without toxic texts every score is low."""
     chosen = _distinct(texts)
     texts, toxic = texts.take(pa.array(chosen)), toxic[chosen].astype(bool)
-    bad, good = (Tokens(texts.filter(pa.array(toxic == side))) for side in (True, False))
+    bad, good = (texts.filter(pa.array(toxic == side)) for side in (True, False))
     share = max(toxic.mean() if len(toxic) else 0.0, 1e-3)
-    counts = []
-    for tokens, hashes in bad.features():
-        text = np.searchsorted(bad.before, tokens, side="right") - 1
-        counts.append(np.unique(np.stack([hashes, text.astype(np.uint64)]), axis=1)[0])
+    counts = [np.zeros(0, np.uint64)]
+    for part in map(Tokens, _parts(bad)):
+        for tokens, hashes in part.features():
+            bounds = np.searchsorted(tokens, part.before)
+            counts += [np.unique(hashes[a:b]) for a, b in zip(bounds, bounds[1:])]
     keys, held = np.unique(np.concatenate(counts), return_counts=True)
     keys = keys[held >= 3]
     empty = crf.Field(np.zeros((0, 2)), np.array([0.0, -10.0]), np.zeros((2, 2)))
@@ -138,7 +150,7 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> Model:
     lexicon = Lexicon(lexicon.keys[marks])
 
     sequences, labels = [], []
-    for side, tokens in ((1, bad), (0, good)):
+    for side, tokens in ((side, Tokens(part)) for side, texts_of in ((1, bad), (0, good)) for part in _parts(texts_of)):
         at, which = tokens.known(lexicon)
         features: dict[int, list[int]] = {}
         for token, feature in zip(at.tolist(), which.tolist()):
@@ -151,7 +163,8 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> Model:
                 labels.append([side if t in features else 0 for t in place])
     field = crf.fit(sequences, labels, len(lexicon.keys), 2)
     model = Model(lexicon.keys, field, 1.0, 0.0)
-    x = evidence(Scorer(model).expected(texts)[0])
+    scorer = Scorer(model)
+    x = evidence(np.concatenate([scorer.expected(part)[0] for part in _parts(texts)]))
     return model._replace(**dict(zip(("slope", "level"), _logistic(x, toxic))))
 
 
