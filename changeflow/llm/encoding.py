@@ -30,7 +30,7 @@ VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 WRITTEN = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in VISIBLE)}
 
 
-def _packed(ids: list[int]) -> bytes:
+def packed(ids: list[int]) -> bytes:
     ids = array("I", ids)
     if sys.byteorder == "big":
         ids.byteswap()
@@ -68,13 +68,13 @@ class Encoder:
             if word is None:
                 rest.append(i)
             else:
-                out[i] = _packed([token.id for token in model.tokenize(word)]) + ends[found[2]]
+                out[i] = packed([token.id for token in model.tokenize(word)]) + ends[found[2]]
         for i, ids in zip(rest, self.encode_whole([pieces[i] for i in rest])):
             out[i] = ids
         return out
 
     def encode_whole(self, texts: list[str]) -> list[bytes]:
-        return [_packed(x.ids) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [packed(x.ids) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of every text; NULL counts as empty."""

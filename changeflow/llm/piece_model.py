@@ -19,6 +19,7 @@ from typing import NamedTuple
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructType
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
 from changeflow.llm import encoding, frames
@@ -121,12 +122,34 @@ class PieceEncoder(encoding.Encoder):
         self.cut = re.compile("(?!)" if inner else f"(?<=[^{MARK}])(?={MARK})")
         self.original = sentencepiece.SentencePieceProcessor(model_file=path)
 
+        self.unequal: set[str] = set()  # pieces the library encodes otherwise
+        self.lossy: set[str] = set()    # pieces that decoding does not give back
+
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        return self.encode_whole(pieces)
+        """Encode distinct pieces, and verify each against the library and by decoding it."""
+        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        ids = [x.ids for x in found]
+        plain = [piece.removeprefix(MARK).replace(MARK, " ") for piece in pieces]
+        self.unequal.update(p for p, a, b in zip(pieces, ids, self.original.encode(plain, num_threads=1))
+                            if a != b and p != MARK)  # a lone marker, as at a text's end, is one piece
+        self.lossy.update(p for p, a, b in zip(pieces, plain, self.tokenizer.decode_batch(ids, skip_special_tokens=False)) if a != b)
+        return [encoding.packed(x) for x in ids]
+
+    def marked(self, texts: pa.Array) -> list[str]:
+        return [self.normaliser.normalize_str(t) if t else "" for t in texts.to_pylist()]
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        marked = [self.normaliser.normalize_str(t) if t else "" for t in texts.to_pylist()]
-        return super().encode(pa.array(marked, pa.string()))
+        return super().encode(pa.array(self.marked(texts), pa.string()))
+
+    def verified(self, texts: pa.Array) -> tuple[list[bytes], list[bool], list[bool]]:
+        """Ids of each text, whether the library gives the same, and whether decoding them
+        gives the text back.  Words never join, so a text holds if all its pieces do."""
+        marked = self.marked(texts)
+        ids = super().encode(pa.array(marked, pa.string()))
+        free = [not self.unequal or self.unequal.isdisjoint(self.cut.split(t)) for t in marked]
+        whole = [m == (MARK + t.replace(" ", MARK) if t else "") and (not self.lossy or self.lossy.isdisjoint(self.cut.split(m)))
+                 for m, t in zip(marked, (t or "" for t in texts.to_pylist()))]
+        return ids, free, whole
 
 
 @functools.lru_cache(maxsize=1)
@@ -139,17 +162,14 @@ def encode(docs: DataFrame, path: str, keep: list[str] | None = None) -> DataFra
     library gives the same.  NULL and empty texts have no ids."""
 
     def run(texts: pa.Array) -> list:
-        model = encoder(path)
-        found = [array("I", ids) for ids in model.encode(texts)]
-        expected = model.original.encode([t or "" for t in texts.to_pylist()], num_threads=1)
-        return [pa.array(found, pa.list_(pa.int32())), pa.array([list(a) == b for a, b in zip(found, expected)])]
+        ids, parity, _ = encoder(path).verified(texts)
+        return [pa.array([array("I", x) for x in ids], pa.list_(pa.int32())), pa.array(parity)]
 
     return frames.annotate(docs, "text", "ids array<int>, parity boolean", run, keep)
 
 
 def decode(rows: DataFrame, path: str) -> DataFrame:
     """Append ``decoded``, the text of each row's ``ids``."""
-    from pyspark.sql.types import StringType, StructType
     schema = StructType([*rows.schema]).add("decoded", StringType())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,14 +187,9 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     path = encoding.tokenizer_file("piece_bpe_32k.model")
 
     def run(texts: pa.Array) -> list:
-        model = encoder(path)
-        found = model.encode(texts)
-        ids = [array("I", x).tolist() for x in found]
-        plain = [t or "" for t in texts.to_pylist()]
-        expected = model.original.encode(plain, num_threads=1)
-        decoded = model.tokenizer.decode_batch(ids, skip_special_tokens=False)
-        return [pa.array(map(len, ids), pa.int64()), pa.array(map(zlib.crc32, found), pa.int64()),
-                pa.array([a == b for a, b in zip(ids, expected)]), pa.array([a == b for a, b in zip(decoded, plain)])]
+        ids, parity, whole = encoder(path).verified(texts)
+        return [pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(map(zlib.crc32, ids), pa.int64()),
+                pa.array(parity), pa.array(whole)]
 
     return frames.annotate(frames.table(spark, folder, "documents"), "text",
                            "n_tokens bigint, ids_crc32 bigint, parity boolean, round_trip boolean", run, ["doc_id"])
