@@ -10,6 +10,7 @@ their own markup are no content either.
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import re
 import zlib
@@ -189,22 +190,27 @@ def main_text(html: str | None, template: list | None) -> str:
 
     marked = {id(node) for node in articles(root)}
 
-    def walk(node: Node, known: list | None, inside: bool) -> None:
+    def walk(node: Node, own: list | None, known: list | None, inside: bool) -> None:
         inside = inside or not marked or id(node) in marked
-        places, last, at = {}, None, -1
-        if known:
-            pairs = dict(matching(outline(node), known)[1])
-        for child in node.children:
-            at, last = at + (child.label != last), child.label
-            part = known[3][pairs[at]] if known and at in pairs else None
-            if child.aside or part and part[1] >= SUPPORT and _fixed(part) and not _fixed(known):
+        pairs = dict(matching(own, known)[1]) if known else {}
+        for place, (_, run) in enumerate(itertools.groupby(node.children, key=lambda child: child.label)):
+            run = list(run)
+            part = known[3][pairs[place]] if place in pairs else None
+            if part and part[1] >= SUPPORT and _fixed(part) and not _fixed(known):
                 continue
-            if child.text is None:
-                walk(child, part, inside)
-            elif inside:
-                out.append(child.text)
+            for child in run:
+                if child.aside:
+                    continue
+                if child.text is not None:
+                    if inside:
+                        out.append(child.text)
+                elif part and part[1] >= SUPPORT:
+                    walk(child, own[3][place] if len(run) == 1 else outline(child), part, inside)
+                else:
+                    walk(child, None, None, inside)
 
-    walk(root, template, False)
+    template = template if template and template[1] >= SUPPORT else None
+    walk(root, outline(root) if template else None, template, False)
     return "\n\n".join(out)
 
 
