@@ -77,16 +77,14 @@ def bot_classifier(events: DataFrame, seed: int = 7) -> DataFrame:
                          "held_out")
 
 
-def traffic_forecast(spark: SparkSession, silver: DataFrame, horizon: int = 60,
-                     history_minutes: int = 1440) -> DataFrame:
+def traffic_forecast(spark: SparkSession, silver: DataFrame, horizon: int = 60) -> DataFrame:
     """Forecast changes per minute for the next ``horizon`` minutes: a linear model
-    of trend and hourly cycle fitted on the trailing ``history_minutes`` of the
+    of trend and hourly cycle fitted on the whole
     gap-filled minute series, with a 95% band from the residual spread."""
     counts = traffic.minute_counts(silver, "edits")
     series = traffic.filled_minutes(spark, counts, "edits")
     last = series.agg(F.max(F.unix_seconds("minute"))).scalar()
-    recent = series.withColumn("_t", ((F.unix_seconds("minute") - last) / 60).cast("double")) \
-        .where(F.col("_t") > -history_minutes)
+    recent = series.withColumn("_t", ((F.unix_seconds("minute") - last) / 60).cast("double"))
 
     def features(df):
         phase = F.col("_t") * F.lit(2 * 3.141592653589793 / 60.0)

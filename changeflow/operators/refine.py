@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from changeflow import schemas
 from changeflow.functions import jsonvalue as J
+from changeflow.session import PARSE_TASKS_CONF
 
 COORDINATES = ["kafka_topic", "kafka_partition", "kafka_offset", "kafka_timestamp"]
 
@@ -115,20 +116,14 @@ def parsed_events(records: DataFrame, fields: list[str] | None = None,
     return out
 
 
-def spread(records: DataFrame, keys: list[str], min_tasks_per_core: int = 2) -> DataFrame:
-    """Spread a small input over every core before CPU-heavy parsing.
+def spread(records: DataFrame, keys: list[str]) -> DataFrame:
+    """Spread records over as many parsing tasks as the session asks for, if it does.
 
-    A small landed file can hold a single row group, which one task would parse
-    alone.  When the scan has fewer than ``min_tasks_per_core`` tasks per core the
+    A landed file can hold a single row group, which one task would parse alone.  The
     rows are hash-partitioned on ``keys`` (the record coordinates, so later
-    de-duplication finds them already clustered).  Large inputs are left as they
-    are: they already have far more splits than cores."""
-    if records.isStreaming:
-        return records
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() >= min_tasks_per_core * cores:
-        return records
-    return records.repartition(min_tasks_per_core * cores, *keys)
+    de-duplication finds them already clustered)."""
+    tasks = records.sparkSession.conf.get(PARSE_TASKS_CONF, None)
+    return records if records.isStreaming or not tasks else records.repartition(int(tasks), *keys)
 
 
 def is_event(kind: Column) -> Column:

@@ -36,7 +36,7 @@ class GoldTable:
     def merge(self, partials: DataFrame, by: list[str] | None = None) -> DataFrame:
         """Partials summed per key; SQL sums keep NULL when every input is NULL."""
         group = [*(by or []), *self.keys]
-        out = partials.groupBy(*group).agg(*[F.sum(n).cast("long").alias(n) for n in self.measures])
+        out = partials.groupBy(*group).agg(*[F.try_sum(n).cast("long").alias(n) for n in self.measures])
         for name, fn in self.derived.items():
             out = out.withColumn(name, fn())
         return out.select(*group, *self.measures, *self.derived)
@@ -73,8 +73,8 @@ NAMESPACES = GoldTable(
         "event_count": _count,
         "minor_edits": _flag_sum("is_minor_edit"),
         "patrolled_edits": _flag_sum("is_patrolled"),
-        "total_size_delta": lambda: F.sum("size_change"),
-        "total_chars_after": lambda: F.sum("text_size_after"),
+        "total_size_delta": lambda: F.try_sum("size_change"),
+        "total_chars_after": lambda: F.try_sum("text_size_after"),
         "minor_edit_count": _flag_count("is_minor_edit"),
         "patrolled_edit_count": _flag_count("is_patrolled"),
     },

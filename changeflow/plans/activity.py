@@ -46,7 +46,7 @@ def net_growth_by_article(spark: SparkSession, source: str, k: int = 20) -> Data
     rows = silver.where(F.col("server_name").isNotNull() & F.col("article_title").isNotNull()
                         & F.col("size_change").isNotNull())
     pages = rows.groupBy("server_name", "article_title").agg(
-        F.sum("size_change").cast("long").alias("net_size_change"), F.count(F.lit(1)).alias("edits"))
+        F.try_sum("size_change").cast("long").alias("net_size_change"), F.count(F.lit(1)).alias("edits"))
     order = [F.col("net_size_change").desc(), F.col("server_name").asc(), F.col("article_title").asc()]
     return serving.ranked(pages, order, k).select(
         "rank", "server_name", "article_title", "net_size_change", "edits")

@@ -220,7 +220,16 @@ def read_article_partials(spark: SparkSession, path: str) -> DataFrame:
 
 def compact_article_partials(spark: SparkSession, path: str, cutoff: int) -> DataFrame:
     """Roll up partials of batches up to ``cutoff`` into one per title, publish the
-    compacted copy, then switch readers to it with one atomic pointer rename."""
+    compacted copy, then switch readers to it with one pointer file.
+
+    Rolled-up batches cannot be told apart again, so a lower cutoff than the last is
+    refused; the same one changes nothing."""
+    pointer = lake.read_text_file(spark, f"{path}{COMPACTION_POINTER}")
+    reached = json.loads(pointer)["cutoff"] if pointer else None
+    if reached is not None and cutoff < reached:
+        raise ValueError(f"batches up to {reached} are already compacted; {cutoff} is lower")
+    if cutoff == reached:
+        return read_article_partials(spark, path)
     current = read_article_partials(spark, path)
     old = current.where(F.col("batch_id") <= cutoff)
     rolled = rollups.ARTICLES.merge(old).withColumn("batch_id", F.lit(cutoff).cast("long"))

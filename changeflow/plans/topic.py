@@ -72,7 +72,7 @@ def dedupe_events(spark: SparkSession, source: str) -> DataFrame:
     # so they are all kept and never gather in one window partition.
     keyed = F.col("server_name").isNotNull() & F.col("event_id").isNotNull()
     group = [F.when(keyed, F.col("server_name")), F.when(keyed, F.col("event_id")),
-             F.when(~keyed, F.col("kafka_partition")), F.when(~keyed, F.col("kafka_offset"))]
+             F.when(~keyed, F.col("kafka_topic")), F.when(~keyed, F.col("kafka_partition")), F.when(~keyed, F.col("kafka_offset"))]
     first = Window.partitionBy(*group).orderBy("kafka_partition", "kafka_offset")
     kept = silver.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1)
     return kept.select(*refine.SILVER_ORDER)

@@ -39,13 +39,15 @@ def new_pages_by_host_hour(spark: SparkSession, source: str) -> DataFrame:
     rows = silver.where((F.col("change_type") == "new") & F.col("server_name").isNotNull()
                         & F.col("event_timestamp").isNotNull())
     hour = clock.hour_of(clock.epoch_seconds_time(F.col("event_timestamp")))
-    return rows.groupBy("server_name", hour.alias("hour")).agg(F.count(F.lit(1)).alias("new_pages"))
+    rows = rows.select("server_name", hour.alias("hour")).where("hour IS NOT NULL")  # times out of range
+    return rows.groupBy("server_name", "hour").agg(F.count(F.lit(1)).alias("new_pages"))
 
 
 def event_time_minute_counts(spark: SparkSession, source: str) -> DataFrame:
     silver = _silver(spark, source, ["event_timestamp"]).where(F.col("event_timestamp").isNotNull())
     minute = clock.minute_of(clock.epoch_seconds_time(F.col("event_timestamp")))
-    return silver.groupBy(minute.alias("minute")).agg(F.count(F.lit(1)).alias("edits"))
+    rows = silver.select(minute.alias("minute")).where("minute IS NOT NULL")  # times out of range
+    return rows.groupBy("minute").agg(F.count(F.lit(1)).alias("edits"))
 
 
 def traffic_series(spark: SparkSession, source: str) -> DataFrame:

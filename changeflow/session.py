@@ -20,7 +20,9 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
-LAKE_ROOT_CONF = "changeflow.lake.root"
+LAKE_ROOT_CONF = "spark.changeflow.lake.root"
+#: Number of tasks that parse a topic, for inputs with few large row groups; unset: one per split.
+PARSE_TASKS_CONF = "spark.changeflow.parse.tasks"
 
 
 def build_session(app_name: str = "changeflow", master: str | None = None,
@@ -61,7 +63,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def lake_root(spark: SparkSession) -> str:
-    """Root folder for the tables jobs write: ``changeflow.lake.root``, else below the
+    """Root folder for the tables jobs write: ``spark.changeflow.lake.root``, else below the
     checkpoint folder."""
     root = spark.conf.get(LAKE_ROOT_CONF, None)
     if root:
@@ -71,5 +73,6 @@ def lake_root(spark: SparkSession) -> str:
 
 def dataset_root(spark: SparkSession, source_dir: str) -> str:
     """A folder of tables derived from one input folder, stable across reruns."""
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:12]
+    source = source_dir.rstrip("/") if "://" in source_dir else os.path.abspath(source_dir)
+    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
     return f"{lake_root(spark)}/{tag}"

@@ -12,7 +12,7 @@ def spark():
     session = build_session("changeflow-tests", "local[4]", {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": f"{scratch}/checkpoints",
-        "changeflow.lake.root": f"{scratch}/lake",
+        "spark.changeflow.lake.root": f"{scratch}/lake",
     })
     session.sparkContext.setLogLevel("ERROR")
     yield session
