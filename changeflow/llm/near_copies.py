@@ -237,9 +237,11 @@ def components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     lists = frames.stored(shared_lists(rows, leaders), "lists")
 
     # First pass: each member with its group, each group with the first of each shared list.
-    best = lists.groupBy("shingle").agg(F.min(F.struct("place", "gid", "n")).alias("best"), F.count(F.lit(1)).alias("held")).where("held > 1")
-    best = best.select("shingle", "best.*")
-    stars = (lists.alias("a").join(best.alias("b"), "shingle").where(_may_link(percent) & (F.col("a.gid") != F.col("b.gid")))
+    # The first is taken among sets of about the same size, as others could not link to it.
+    lists = lists.withColumn("band", F.floor(F.log("n") / F.log(F.lit(100 / percent))))
+    best = lists.groupBy("shingle", "band").agg(F.min(F.struct("place", "gid", "n")).alias("best"), F.count(F.lit(1)).alias("held")).where("held > 1")
+    best = best.select("shingle", "band", "best.*")
+    stars = (lists.alias("a").join(best.alias("b"), ["shingle", "band"]).where(_may_link(percent) & (F.col("a.gid") != F.col("b.gid")))
              .select(F.greatest("a.gid", "b.gid").alias("u"), F.least("a.gid", "b.gid").alias("v")))
     inner = members.where("id != gid").select(F.col("id").alias("u"), F.col("gid").alias("v"))
     near = plausible(stars.unionByName(inner).distinct(), rows, percent)
@@ -267,7 +269,7 @@ def components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
         label = found.select(F.col("node").alias("v"), F.col("component").alias("cv"))
         apart = crossing.join(label.toDF("u", "cu"), "u").join(label, "v").where("cu != cv")
         if not thorough:
-            apart = apart.groupBy("u", "cv").agg(F.min("v").alias("v"))
+            apart = apart.groupBy("u").agg(F.min("v").alias("v"))
         more = verified(apart.select("u", "v"), docs, width, percent)
         edges = more.unionByName(found.where("node != component").select(F.col("node").alias("u"), F.col("component").alias("v")))
         found = frames.stored(connected_components(edges, classes.select(F.col("id").alias("node"))), "found")
