@@ -50,7 +50,9 @@ def _is_star_forest(edges: DataFrame) -> bool:
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """``edges`` (u, v) undirected; returns (node, component) for every node of the
     edges and of ``nodes`` (a single ``node`` column, for isolated nodes)."""
-    current = edges.select("u", "v").where(F.col("u") != F.col("v")).distinct().checkpoint()
+    # The work behind the edges runs once: nodes are listed from the checkpoint too.
+    edges = edges.select("u", "v").distinct().checkpoint()
+    current = edges.where(F.col("u") != F.col("v"))
     while not _is_star_forest(current):
         current = _small_star(_large_star(current)).checkpoint()
     # Every edge now points from a node to its component's smallest node.
