@@ -198,8 +198,7 @@ def plausible(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
 
 
 def verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (u, v) whose whole sets are similar enough."""
-    pairs = frames.stored(pairs, "pairs")
+    """The pairs (u, v) whose whole sets are similar enough.  ``pairs`` is read several times."""
     ids = pairs.select(F.explode(F.array("u", "v")).alias("id")).distinct()
     sets = frames.stored(sets_of(docs, ids, width), "shingles")
     both = (pairs.join(sets.select(F.col("id").alias("u"), F.col("shingles").alias("a")), "u")
@@ -244,7 +243,7 @@ def components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     stars = (lists.alias("a").join(best.alias("b"), ["shingle", "band"]).where(_may_link(percent) & (F.col("a.gid") != F.col("b.gid")))
              .select(F.greatest("a.gid", "b.gid").alias("u"), F.least("a.gid", "b.gid").alias("v")))
     inner = members.where("id != gid").select(F.col("id").alias("u"), F.col("gid").alias("v"))
-    near = plausible(stars.unionByName(inner).distinct(), rows, percent)
+    near = frames.stored(plausible(stars.unionByName(inner).distinct(), rows, percent), "pairs")
     links = frames.stored(verified(near, docs, width, percent), "links")
     found = frames.stored(connected_components(links, classes.select(F.col("id").alias("node"))), "found")
 
@@ -262,15 +261,20 @@ def components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     other = labelled.select(F.col("gid").alias("right"), F.col("id").alias("v"), F.col("component").alias("cv"))
     crossing = (pairs.join(one, "left").join(other, "right").where("cu != cv")
                 .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")))
-    crossing = frames.stored(plausible(crossing.distinct(), rows, percent), "crossing")
+    # A pair that was verified before and still lies in two components is no link.
+    crossing = crossing.distinct().join(near, ["u", "v"], "left_anti")
+    crossing = frames.stored(plausible(crossing, rows, percent), "crossing")
 
     # Families meet by one partner per document first; what they leave apart is tried in full.
     for thorough in (False, True):
         label = found.select(F.col("node").alias("v"), F.col("component").alias("cv"))
         apart = crossing.join(label.toDF("u", "cu"), "u").join(label, "v").where("cu != cv")
-        if not thorough:
+        if thorough:
+            apart = apart.join(tried, ["u", "v"], "left_anti")
+        else:
             apart = apart.groupBy("u").agg(F.min("v").alias("v"))
-        more = verified(apart.select("u", "v"), docs, width, percent)
+        tried = frames.stored(apart.select("u", "v"), "pairs")
+        more = verified(tried, docs, width, percent)
         edges = more.unionByName(found.where("node != component").select(F.col("node").alias("u"), F.col("component").alias("v")))
         found = frames.stored(connected_components(edges, classes.select(F.col("id").alias("node"))), "found")
 
