@@ -1,11 +1,9 @@
 """Map topic records to the micro-batches of the consumer's offsets log.
 
 A record belongs to the batch whose logged range [start_offset, end_offset) holds its
-offset in its topic and partition.  The lookup is a range join made exact and linear
-by offset buckets: each non-empty range is listed under every bucket of ``width``
-offsets it overlaps, records join their own bucket on equality and the range test
-picks the one match.  No partition of the topic ever lands in a single task, and the
-range side is broadcast only when adaptive execution measures it small enough.
+offset in its topic and partition.  The lookup is the bucketed interval join: no partition
+of the topic ever lands in a single task, and a batch that catches up on billions of
+offsets costs no more than a short one.
 """
 
 from __future__ import annotations
@@ -13,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RANGE_KEYS = ["topic", "kafka_partition"]
+from changeflow.operators import intervals
 
 
 def offset_ranges(offsets: DataFrame) -> DataFrame:
@@ -22,34 +20,15 @@ def offset_ranges(offsets: DataFrame) -> DataFrame:
                           "end_offset", "planned_at").distinct()
 
 
-def bucket_width(ranges: DataFrame) -> int:
-    """Offsets per bucket: the lower decile of non-empty range lengths, so that most
-    ranges span few buckets and a bucket meets few ranges."""
-    row = (ranges.where(F.col("end_offset") > F.col("start_offset"))
-           .agg(F.percentile_approx(F.col("end_offset") - F.col("start_offset"), 0.1)
-                .alias("w")).first())
-    width = row["w"] if row is not None else None
-    return max(1, int(width or 1))
-
-
-def assign_batches(rows: DataFrame, offsets: DataFrame, width: int | None = None,
-                   topic: str = "kafka_topic", partition: str = "kafka_partition",
-                   offset: str = "kafka_offset") -> DataFrame:
+def assign_batches(rows: DataFrame, offsets: DataFrame, topic: str = "kafka_topic",
+                   partition: str = "kafka_partition", offset: str = "kafka_offset") -> DataFrame:
     """``rows`` with the ``batch_id`` that read each of them; rows outside every
     logged range are dropped."""
-    ranges = offset_ranges(offsets).where(F.col("end_offset") > F.col("start_offset"))
-    width = width or bucket_width(ranges)
-    marks = ranges.select(
-        F.col("topic").alias("_r_topic"), F.col("kafka_partition").alias("_r_partition"),
-        "batch_id", F.col("start_offset").alias("_r_start"), F.col("end_offset").alias("_r_end"),
-        F.explode(F.sequence(F.floor(F.col("start_offset") / width),
-                             F.floor((F.col("end_offset") - 1) / width))).alias("_r_bucket"))
-    keyed = rows.withColumn("_bucket", F.floor(F.col(offset) / width))
-    cond = ((keyed[topic] == marks["_r_topic"]) & (keyed[partition] == marks["_r_partition"])
-            & (keyed["_bucket"] == marks["_r_bucket"])
-            & (keyed[offset] >= marks["_r_start"]) & (keyed[offset] < marks["_r_end"]))
-    joined = keyed.join(marks, cond, "inner")
-    return joined.drop("_bucket", "_r_topic", "_r_partition", "_r_start", "_r_end", "_r_bucket")
+    ranges = offsets.select("batch_id", F.col("topic").alias("_r_topic"), F.col("kafka_partition").alias("_r_partition"),
+                            F.col("start_offset").alias("_r_start"), F.col("end_offset").alias("_r_end")).distinct()
+    found = intervals.interval_join(rows, F.col(offset), ranges, "_r_start", "_r_end",
+                                    [(topic, "_r_topic"), (partition, "_r_partition")])
+    return found.select(*rows.columns, "batch_id")
 
 
 def batch_ids(offsets: DataFrame) -> DataFrame:

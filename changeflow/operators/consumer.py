@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from changeflow.operators import batches, intervals
 
-TIME_BUCKET_MICROS = 60 * 1_000_000
-
 
 def batch_report(records_flagged: DataFrame, offsets: DataFrame, commits: DataFrame) -> DataFrame:
     """Per logged batch: records read, Silver rows, bot rows, emptiness and commit.
@@ -74,7 +72,7 @@ def partition_lag(records: DataFrame, offsets: DataFrame) -> DataFrame:
     stamped = read.withColumn("_ts", F.unix_micros("kafka_timestamp")).checkpoint()
     early = stamped.where(F.col("_ts") <= first_p).select(*read.columns, first_batch.alias("_lo_batch"))
     rest = intervals.interval_join(stamped.where(F.col("_ts") > first_p).select(*read.columns, "_ts"),
-                                   F.col("_ts"), later, "_from", "_to", TIME_BUCKET_MICROS)
+                                   F.col("_ts"), later, "_from", "_to")
     lo = early.unionByName(rest.select(*read.columns, "_lo_batch"))
     lo = lo.join(rows.select(F.col("topic").alias("kafka_topic"), "kafka_partition",
                              F.col("batch_id").alias("_lo_batch"), F.col("_idx").alias("_lo")),

@@ -4,7 +4,6 @@ KPIs, previews, compaction and backfill."""
 from __future__ import annotations
 
 import json
-import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +23,11 @@ GOLD_SCHEMAS = {
 }
 
 
+def gold_path(spark: SparkSession, source: str, name: str) -> str:
+    """Where all jobs keep one Gold table of an input folder."""
+    return f"{dataset_root(spark, source)}/gold/{name}"
+
+
 def _silver(spark: SparkSession, source: str, fields: list[str]) -> DataFrame:
     prepare(spark)
     return refine.silver_rows(tables.broker_records(spark, source), fields)
@@ -48,7 +52,9 @@ def _gold_partials(spark: SparkSession, source: str, name: str) -> DataFrame:
     silver = _silver_batched(spark, source, rollups.GOLD_INPUTS[name])
     cols = [f.name for f in GOLD_SCHEMAS[name]]
     partials = table.partial(silver, by=["batch_id"]).select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
-    lake.write_table(partials, f"{dataset_root(spark, source)}/gold/{name}", ["batch_id"])
+    path = gold_path(spark, source, name)
+    lake.write_batches(partials, path)
+    restore_batches(spark, path, None)
     return partials
 
 
@@ -201,6 +207,17 @@ def minute_revisions(spark: SparkSession, source: str) -> DataFrame:
 # Compaction and backfill ------------------------------------------------------------
 
 COMPACTION_POINTER = ".compaction.json"
+NOT_COMPACTED = {"cutoff": None}
+
+
+def restore_batches(spark: SparkSession, path: str, changed_from: int | None) -> None:
+    """Let readers see single batches again after some that a compaction rolled up were
+    rewritten: those from ``changed_from`` on, or all (None).  The live table keeps every
+    batch, so nothing is lost, and the table can be compacted anew."""
+    pointer = lake.read_text_file(spark, f"{path}{COMPACTION_POINTER}")
+    cutoff = json.loads(pointer)["cutoff"] if pointer else None
+    if cutoff is not None and (changed_from is None or changed_from <= cutoff):
+        lake.write_text_file(spark, f"{path}{COMPACTION_POINTER}", json.dumps(NOT_COMPACTED))
 
 
 def read_article_partials(spark: SparkSession, path: str) -> DataFrame:
@@ -211,9 +228,9 @@ def read_article_partials(spark: SparkSession, path: str) -> DataFrame:
     cols = [f.name for f in schema]
     pointer = lake.read_text_file(spark, f"{path}{COMPACTION_POINTER}")
     live = lake.scan(spark, path, schema)
-    if not pointer:
+    info = json.loads(pointer) if pointer else NOT_COMPACTED
+    if info["cutoff"] is None:
         return live.select(*cols)
-    info = json.loads(pointer)
     compacted = lake.scan(spark, info["path"], schema).select(*cols)
     return compacted.unionByName(live.where(F.col("batch_id") > info["cutoff"]).select(*cols))
 
@@ -225,7 +242,7 @@ def compact_article_partials(spark: SparkSession, path: str, cutoff: int) -> Dat
     Rolled-up batches cannot be told apart again, so a lower cutoff than the last is
     refused; the same one changes nothing."""
     pointer = lake.read_text_file(spark, f"{path}{COMPACTION_POINTER}")
-    reached = json.loads(pointer)["cutoff"] if pointer else None
+    reached = (json.loads(pointer) if pointer else NOT_COMPACTED)["cutoff"]
     if reached is not None and cutoff < reached:
         raise ValueError(f"batches up to {reached} are already compacted; {cutoff} is lower")
     if cutoff == reached:
@@ -245,15 +262,12 @@ def gold_compaction(spark: SparkSession, source: str, cutoff: int | None = None)
     """Article partials after rolling up every batch up to ``cutoff`` (default: the
     middle logged batch) into one partial per title."""
     prepare(spark)
-    path = f"{dataset_root(spark, source)}/compaction-{uuid.uuid4().hex[:12]}/top_articles"
-    silver = _silver_batched(spark, source, ["article_title"])
-    partials = rollups.ARTICLES.partial(silver, by=["batch_id"])
-    lake.write_table(partials, path, ["batch_id"])
+    gold_article_partials(spark, source).unpersist()
     if cutoff is None:
         bounds = tables.batch_offsets(spark, source).agg(
             F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).first()
         cutoff = int(((bounds["lo"] or 0) + (bounds["hi"] or 0)) // 2)
-    return compact_article_partials(spark, path, cutoff).select(
+    return compact_article_partials(spark, gold_path(spark, source, "top_articles"), cutoff).select(
         "batch_id", "article_title", "total_edits")
 
 
@@ -287,11 +301,13 @@ def gold_backfill(spark: SparkSession, source: str, from_batch: int | None = Non
     root = dataset_root(spark, source)
     silver = (batches.assign_batches(refine.silver_rows(records), in_range)
               .select(*refine.SILVER_ORDER, "batch_id").persist(StorageLevel.MEMORY_AND_DISK))
-    lake.write_partitions(silver, f"{root}/backfill/silver", ["batch_id"])
+    lake.replace_batches(silver, f"{root}/silver", from_batch, to_batch)
     for name, table in rollups.GOLD_TABLES.items():
-        lake.write_partitions(table.partial(silver, by=["batch_id"]),
-                              f"{root}/backfill/gold/{name}", ["batch_id"])
+        lake.replace_batches(table.partial(silver, by=["batch_id"]), gold_path(spark, source, name),
+                             from_batch, to_batch)
     silver.unpersist()
-    articles = lake.scan(spark, f"{root}/backfill/gold/top_articles", schemas.GOLD_ARTICLES)
+    path = gold_path(spark, source, "top_articles")
+    restore_batches(spark, path, from_batch)
+    articles = lake.scan(spark, path, schemas.GOLD_ARTICLES)
     return articles.where(F.col("batch_id").between(from_batch, to_batch)).select(
         "batch_id", "article_title", "total_edits")

@@ -63,12 +63,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def lake_root(spark: SparkSession) -> str:
-    """Root folder for the tables jobs write: ``spark.changeflow.lake.root``, else below the
-    checkpoint folder."""
+    """Root folder for the tables jobs write: ``spark.changeflow.lake.root``, else beside the
+    checkpoints.  Spark keeps those in a new subfolder for each application; tables stay."""
     root = spark.conf.get(LAKE_ROOT_CONF, None)
     if root:
         return root.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/changeflow-lake"
+    return checkpoint_dir(spark).rstrip("/").rsplit("/", 1)[0] + "/changeflow-lake"
 
 
 def dataset_root(spark: SparkSession, source_dir: str) -> str:

@@ -9,6 +9,40 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Most rows of one table partition that a single task writes.
+ROWS_PER_TASK = 5_000_000
+
+
+def by_batch(df: DataFrame) -> DataFrame:
+    """Distribute rows of many batches over all tasks, each batch to one task, or to as many
+    as its rows need.  ``df`` is read twice, so it should be persisted or cheap."""
+    tasks = F.ceil(F.count(F.lit(1)) / ROWS_PER_TASK)
+    sizes = df.groupBy(F.col("batch_id").alias("_batch")).agg(tasks.alias("_tasks"))
+    spread = df.join(sizes, F.col("batch_id") == F.col("_batch"))
+    count = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.pmod(F.xxhash64(*df.columns), F.col("_tasks"))
+    return spread.withColumn("_share", share).repartition(count, "batch_id", "_share").select(*df.columns)
+
+
+def write_batches(df: DataFrame, path: str) -> None:
+    """Replace a whole table of many batches, partitioned by ``batch_id``."""
+    (by_batch(df).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("batch_id").parquet(path))
+
+
+def replace_batches(df: DataFrame, path: str, first: int, last: int) -> None:
+    """Make ``df`` all that a table holds of batches ``first`` to ``last``; batches without
+    rows now become empty, and others stay as they are."""
+    spark = df.sparkSession
+    stored = scan(spark, path, "batch_id bigint").where(F.col("batch_id").between(first, last)).distinct()
+    emptied = [r.batch_id for r in stored.join(df.select("batch_id").distinct(), "batch_id", "left_anti").collect()]
+    (by_batch(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(path))
+    nothing = spark.createDataFrame([], df.drop("batch_id").schema)
+    for batch in emptied:
+        write_table(nothing, f"{path}/batch_id={batch}")
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
