@@ -26,6 +26,11 @@ def hour_of(ts: Column) -> Column:
     return floor_time(ts, 3600)
 
 
+def utc_day(ts: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date((F.unix_seconds(floor_time(ts, 86_400)) / 86_400).cast("int"))
+
+
 def epoch_seconds_time(seconds: Column) -> Column:
     """Epoch seconds as a timestamp; NULL when out of range."""
     return F.timestamp_micros(F.try_multiply(seconds, F.lit(MICROS_PER_SECOND)))

@@ -41,6 +41,26 @@ def log_actions(spark: SparkSession, source: str) -> DataFrame:
         F.count_if(F.col("bot") == F.lit(True)).alias("bot_events"))
 
 
+def revert_rate_by_host(spark: SparkSession, source: str) -> DataFrame:
+    """Per host, non-bot edits and those that revert: by their comment, or by undoing exactly
+    the size change of the revision before them."""
+    events = refine.event_rows(_records(spark, source), [
+        "server_name", "change_type", "edit_summary", "size_change", "revision_before", "revision_after"])
+    edit = refine.is_human(F.col("bot")) & F.coalesce(F.col("change_type") == "edit", F.lit(False))
+    said = edit & F.coalesce(F.lower("edit_summary").contains("revert"), F.lit(False))
+    # An edit and the revision that it would undo meet in one group, without a join.
+    undoes = F.struct(F.col("revision_before").alias("revision"), F.col("size_change").alias("change"),
+                      edit.cast("long").alias("edits"), said.cast("long").alias("said"), F.lit(False).alias("undone"))
+    undone = F.struct(F.col("revision_after").alias("revision"), F.try_subtract(F.lit(0).cast("long"), "size_change").alias("change"),
+                      F.lit(0).cast("long").alias("edits"), F.lit(0).cast("long").alias("said"), F.lit(True).alias("undone"))
+    meetings = (events.select("server_name", F.inline(F.array(undoes, undone))).groupBy("server_name", "revision", "change")
+                .agg(F.sum("edits").alias("edits"), F.sum("said").alias("said"), F.bool_or("undone").alias("undone")))
+    exact = F.col("undone") & F.col("server_name").isNotNull() & F.col("revision").isNotNull() & (F.col("change") != 0)
+    out = meetings.groupBy("server_name").agg(
+        F.sum("edits").alias("edits"), F.sum(F.when(exact, F.col("edits")).otherwise(F.col("said"))).alias("reverts"))
+    return out.where("edits > 0").withColumn("revert_rate", (F.col("reverts") / F.col("edits")).cast("double"))
+
+
 def net_growth_by_article(spark: SparkSession, source: str, k: int = 20) -> DataFrame:
     silver = _silver(spark, source, ["server_name", "article_title", "size_change"])
     rows = silver.where(F.col("server_name").isNotNull() & F.col("article_title").isNotNull()

@@ -38,6 +38,7 @@ JOBS = {
     "metrics_preview": gold.metrics_preview,
     "host_preview": gold.host_preview,
     "minute_revisions": gold.minute_revisions,
+    "host_daily_rollup": gold.host_daily_rollup,
     "gold_compaction": gold.gold_compaction,
     "gold_backfill": gold.gold_backfill,
     # Traffic over time
@@ -53,6 +54,7 @@ JOBS = {
     "burst_articles": traffic.burst_articles,
     # Editors, pages, revisions, latency and estimates
     "bot_share_by_host": activity.bot_share_by_host,
+    "revert_rate_by_host": activity.revert_rate_by_host,
     "log_actions": activity.log_actions,
     "net_growth_by_article": activity.net_growth_by_article,
     "editor_leaderboard": activity.editor_leaderboard,

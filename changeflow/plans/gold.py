@@ -204,6 +204,18 @@ def minute_revisions(spark: SparkSession, source: str) -> DataFrame:
         F.max("batch_id").alias("last_batch"), F.sum("_n").cast("long").alias("edits"))
 
 
+def host_daily_rollup(spark: SparkSession, source: str) -> DataFrame:
+    """Stored host partials as daily totals, so that a chart over years reads one row per host
+    and day.  Partials that a repeated batch appended again count once; a rerun replaces
+    the days it covers."""
+    prepare(spark)
+    partials = tables.gold_host_history(spark, source).dropDuplicates(["batch_id", "wiki_language"])
+    daily = (partials.groupBy("wiki_language", clock.utc_day(F.col("planned_at")).alias("day"))
+             .agg(F.sum("edit_count").alias("total_edits"))).checkpoint()
+    lake.write_partitions(daily, f"{dataset_root(spark, source)}/gold/hosts_by_day", ["day"])
+    return daily
+
+
 # Compaction and backfill ------------------------------------------------------------
 
 COMPACTION_POINTER = ".compaction.json"

@@ -71,6 +71,9 @@ GOLD_ARTICLES = StructType([
 GOLD_HOSTS = StructType([
     StructField("batch_id", LongType()), StructField("wiki_language", StringType()),
     StructField("edit_count", LongType())])
+HOST_HISTORY = StructType([
+    StructField("batch_id", LongType()), StructField("planned_at", TimestampType()),
+    StructField("wiki_language", StringType()), StructField("edit_count", LongType())])
 GOLD_MINUTES = StructType([
     StructField("batch_id", LongType()), StructField("minute", TimestampType()),
     StructField("edits_per_minute", LongType())])

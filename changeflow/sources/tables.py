@@ -33,3 +33,8 @@ def batch_offsets(spark: SparkSession, directory: str) -> DataFrame:
 def batch_commits(spark: SparkSession, directory: str) -> DataFrame:
     """The streaming consumer's commit log: one row per committed batch."""
     return read_table(spark, table_path(directory, "batch_commits"), schemas.BATCH_COMMITS)
+
+
+def gold_host_history(spark: SparkSession, directory: str) -> DataFrame:
+    """Host partials that an earlier run stored, batches that ran again included."""
+    return read_table(spark, table_path(directory, "gold_host_history"), schemas.HOST_HISTORY)

@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["broker_records", "feed_frames", "batch_offsets", "batch_commits"]
+TABLES = ["broker_records", "feed_frames", "batch_offsets", "batch_commits", "gold_host_history"]
 
 
 def data_root() -> str:
