@@ -200,7 +200,8 @@ def plausible(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
 def verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (u, v) whose whole sets are similar enough.  ``pairs`` is read several times."""
     ids = pairs.select(F.explode(F.array("u", "v")).alias("id")).distinct()
-    sets = frames.stored(sets_of(docs, ids, width), "shingles")
+    # Sets are as large as the texts: making them again for the second join costs less than keeping them.
+    sets = sets_of(docs, ids, width)
     both = (pairs.join(sets.select(F.col("id").alias("u"), F.col("shingles").alias("a")), "u")
             .join(sets.select(F.col("id").alias("v"), F.col("shingles").alias("b")), "v"))
     shared = F.size(F.array_intersect("a", "b"))
