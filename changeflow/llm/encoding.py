@@ -28,6 +28,7 @@ WORD = re.compile(r"( ?[^\W\d_]+)([!-&(-/:-@\[-^`{-~]*)")
 #: their own in Latin-1 follow from 256 on.
 VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 WRITTEN = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in VISIBLE)}
+SPACE = chr(WRITTEN[ord(" ")])
 
 
 def packed(ids: list[int]) -> bytes:
@@ -43,27 +44,28 @@ class Encoder:
     def __init__(self, path: str, cut: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.normalises = self.tokenizer.normalizer is not None
         self.cut = re.compile(cut)
         self.known: dict[str, bytes] = {}
 
     def word(self, letters: str) -> str | None:
         """A word as the model's vocabulary writes it; None if normalising it takes more."""
-        if self.tokenizer.normalizer and not letters.isascii():
+        if letters.isascii():
+            return (letters.lower() if self.normalises else letters).replace(" ", SPACE)
+        if self.normalises:
             letters = "".join(map(str.lower, letters))
             if not unicodedata.is_normalized("NFC", letters):
                 return None
-        elif self.tokenizer.normalizer:
-            letters = letters.lower()
         return letters.encode().decode("latin-1").translate(WRITTEN) if letters.lstrip(" ").isalpha() else None
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """Plain words go straight to the model, which is several times faster than the whole
         tokenizer; anything else takes the long way."""
         model, out, rest = self.tokenizer.model, [b""] * len(pieces), []
-        marks = sorted({found[2] for found in map(WORD.fullmatch, pieces) if found})
+        matches = list(map(WORD.fullmatch, pieces))
+        marks = sorted({found[2] for found in matches if found})
         ends = dict(zip(marks, self.encode_whole(marks)))
-        for i, piece in enumerate(pieces):
-            found = WORD.fullmatch(piece)
+        for i, found in enumerate(matches):
             word = self.word(found[1]) if found else None
             if word is None:
                 rest.append(i)
