@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from changeflow import session
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 
 def ready(spark: SparkSession) -> SparkSession:

@@ -70,8 +70,13 @@ def common_shingles(docs: DataFrame, width: int) -> DataFrame:
         held, size, seen = [], 0, set()
 
         def report() -> pa.RecordBatch:
-            found, counts = np.unique(np.concatenate([*held, np.zeros(0, np.uint64)]), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(found[counts > 1].view(np.int64)), pa.array(counts[counts > 1])], ["h", "n"])
+            found = np.concatenate([*held, np.zeros(0, np.uint64)])
+            held.clear()
+            found.sort()
+            starts = np.flatnonzero(np.append(len(found) > 0, found[1:] != found[:-1]))
+            counts = np.diff(np.append(starts, len(found)))
+            repeated = counts > 1
+            return pa.RecordBatch.from_arrays([pa.array(found[starts[repeated]].view(np.int64)), pa.array(counts[repeated])], ["h", "n"])
 
         for part in frames.slices(batches, "text"):
             for shingles in shingle_sets(part.column("text"), width):
