@@ -61,6 +61,34 @@ def revert_rate_by_host(spark: SparkSession, source: str) -> DataFrame:
     return out.where("edits > 0").withColumn("revert_rate", (F.col("reverts") / F.col("edits")).cast("double"))
 
 
+def edit_wars(spark: SparkSession, source: str) -> DataFrame:
+    """Pairs of editors who revert each other on a page, for moderators to step in.
+
+    A revert, as ``revert_rate_by_host`` counts them, hits the editor whose revision it
+    follows.  Each side's reverts count once per revision."""
+    page = ["server_name", "article_title"]
+    events = refine.event_rows(_records(spark, source), [
+        *page, "change_type", "edit_summary", "size_change", "editor_name", "revision_before", "revision_after"])
+    events = events.where("server_name IS NOT NULL").checkpoint()
+    edits = events.where(refine.is_human(F.col("bot")) & (F.col("change_type") == "edit")).dropna(
+        subset=[*page, "editor_name", "revision_before", "revision_after"])
+    said = F.coalesce(F.lower("edit_summary").contains("revert"), F.lit(False))
+    undo = F.try_subtract(F.lit(0).cast("long"), "size_change")
+    sizes = events.select("server_name", F.col("revision_after").alias("revision_before"), F.col("size_change").alias("_undone"))
+    exact = edits.where(~said & (F.col("size_change") != 0)).withColumn("_undone", undo).join(
+        sizes, ["server_name", "revision_before", "_undone"], "left_semi")
+    columns = [*page, "editor_name", "revision_before", "revision_after"]
+    reverts = edits.where(said).select(*columns).unionByName(exact.select(*columns))
+    made = events.select(*page, F.col("revision_after").alias("revision_before"), F.col("editor_name").alias("_other"))
+    hits = (reverts.join(made, [*page, "revision_before"]).where(F.col("editor_name") != F.col("_other"))
+            .select(*page, "editor_name", "_other", "revision_after").distinct())
+    first = F.col("editor_name") < F.col("_other")
+    pairs = hits.groupBy(*page, F.least("editor_name", "_other").alias("editor_a"),
+                         F.greatest("editor_name", "_other").alias("editor_b"))
+    return (pairs.agg(F.count_if(first).alias("reverts_by_a"), F.count_if(~first).alias("reverts_by_b"))
+            .where("reverts_by_a > 0 AND reverts_by_b > 0"))
+
+
 def net_growth_by_article(spark: SparkSession, source: str, k: int = 20) -> DataFrame:
     silver = _silver(spark, source, ["server_name", "article_title", "size_change"])
     rows = silver.where(F.col("server_name").isNotNull() & F.col("article_title").isNotNull()

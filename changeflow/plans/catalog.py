@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from changeflow.plans import activity, consumer, feed, gold, models, streams, topic, traffic
+from changeflow.plans import activity, consumer, dashboard, feed, gold, models, streams, topic, traffic
 
 JOBS = {
     # Topic, Bronze, Silver and quarantine
@@ -18,6 +18,7 @@ JOBS = {
     "ingestion_latency": topic.ingestion_latency,
     "late_events": topic.late_events,
     # Gold partials, merges, rankings and dashboard answers
+    "dashboard_page": dashboard.dashboard_page,
     "gold_article_partials": gold.gold_article_partials,
     "gold_namespace_partials": gold.gold_namespace_partials,
     "gold_host_partials": gold.gold_host_partials,
@@ -55,6 +56,7 @@ JOBS = {
     # Editors, pages, revisions, latency and estimates
     "bot_share_by_host": activity.bot_share_by_host,
     "revert_rate_by_host": activity.revert_rate_by_host,
+    "edit_wars": activity.edit_wars,
     "log_actions": activity.log_actions,
     "net_growth_by_article": activity.net_growth_by_article,
     "editor_leaderboard": activity.editor_leaderboard,
