@@ -12,9 +12,10 @@ from __future__ import annotations
 import functools
 import itertools
 import json
+import operator
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -36,25 +37,24 @@ PURPOSE = frozenset("""ad ads adsense advert advertisement adverts banner breadc
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Starting one of these ends an open one of the same group.
 GROUPS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th"}
-#: A text must be the same on this many pages of a host to count as part of its template.
-SUPPORT = 20
 
 
 class Node:
-    __slots__ = ("tag", "label", "aside", "children", "text")
+    __slots__ = ("tag", "content")
 
-    def __init__(self, tag: str, label: str = "", aside: bool = False, text: str | None = None):
-        self.tag, self.label, self.aside, self.children, self.text = tag, label or tag, aside, [], text
+    def __init__(self, tag: str, label: str):
+        self.tag, self.content = tag, [label, []]
 
 
 class Tree(HTMLParser):
-    """Block elements of a page with the runs of text in them.  Inline markup leaves no
-    trace, and elements left open are closed as browsers do."""
+    """Block elements of a page with the runs of text in them, as [label, children] and plain
+    strings.  Inline markup and what is no content by its own markup leave no trace, and
+    elements left open are closed as browsers do."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.root = Node("#root")
-        self.open, self.words, self.silent = [self.root], [], []
+        self.open, self.words, self.silent = [Node("#root", "#root")], [], []
+        self.root = self.open[0].content
         self.feed(html)
         self.close()
         self.end_run()
@@ -63,7 +63,7 @@ class Tree(HTMLParser):
         text = " ".join("".join(self.words).split())
         self.words.clear()
         if text:
-            self.open[-1].children.append(Node("#text", text=text))
+            self.open[-1].content[1].append(text)
 
     def leave(self, tags, within=("table", "ul", "ol", "dl", "#root")) -> None:
         for i in range(len(self.open) - 1, 0, -1):
@@ -97,8 +97,9 @@ class Tree(HTMLParser):
         hidden = "hidden" in named or named.get("aria-hidden") == "true" or "display:none" in named.get("style", "").replace(" ", "")
         aside = (tag in ASIDE or hidden or tag == "header" and not inside_article
                  or tag not in ("html", "body", "article", "main") and not PURPOSE.isdisjoint(re.split(r"[^a-z]+", purpose)))
-        node = Node(tag, f"{tag}.{named.get('class', '')}" if named.get("class") else tag, aside)
-        self.open[-1].children.append(node)
+        node = Node(tag, f"{tag}.{named['class']}" if named.get("class") else tag)
+        if not aside:
+            self.open[-1].content[1].append(node.content)
         self.open.append(node)
 
     def handle_startendtag(self, tag, attrs):
@@ -120,20 +121,25 @@ class Tree(HTMLParser):
             self.words.append(data)
 
 
-# A template node is [label, pages, text, children].  Text is a checksum while all pages
-# agree, None once they differ.  Neighbours with the same label count as one node.
-def outline(node: Node) -> list:
+def _label(node: list | str) -> str:
+    return "#text" if isinstance(node, str) else node[0]
+
+
+# A template node is [label, pages, text, children].  Text is a checksum of all text in the
+# node while all pages agree, None once they differ.  Neighbours with the same label count as
+# one node.
+def outline(node: list | str) -> list:
     """A page as a template of one page."""
+    if isinstance(node, str):
+        return ["#text", 1, zlib.crc32(node.encode("utf-8", "surrogatepass")), []]
     children: list[list] = []
-    for child in node.children:
-        new = [child.label, 1, zlib.crc32(child.text.encode()), []] if child.text is not None else outline(child)
+    for new in map(outline, node[1]):
         if children and children[-1][0] == new[0]:
             last = children[-1]
-            last[2] = zlib.crc32(b"%d %d" % (last[2], new[2]))
-            last[3] = [[*x[:1], 1, *x[2:]] for x in merge(last, new)[3]]
+            last[2:] = zlib.crc32(b"%d %d" % (last[2], new[2])), merge(last, new, max)[3]
         else:
             children.append(new)
-    return [node.label, 1, 0, children]
+    return [node[0], 1, zlib.crc32(repr([(x[0], x[2]) for x in children]).encode("utf-8", "surrogatepass")), children]
 
 
 def matching(left: list, right: list) -> tuple[int, list[tuple[int, int]]]:
@@ -159,57 +165,54 @@ def matching(left: list, right: list) -> tuple[int, list[tuple[int, int]]]:
     return 1 + size[-1][-1], pairs[::-1]
 
 
-def merge(left: list, right: list) -> list:
+def merge(left: list, right: list, pages: Callable[[int, int], int] = operator.add) -> list:
     """One template for the pages of both."""
     children, i, j = [], 0, 0
     for x, y in [*matching(left, right)[1], (len(left[3]), len(right[3]))]:
         children += left[3][i:x] + right[3][j:y]
         if x < len(left[3]) and y < len(right[3]):
-            children.append(merge(left[3][x], right[3][y]))
+            children.append(merge(left[3][x], right[3][y], pages))
         i, j = x + 1, y + 1
-    return [left[0], left[1] + right[1], left[2] if left[2] == right[2] else None, children]
-
+    return [left[0], pages(left[1], right[1]), left[2] if left[2] == right[2] else None, children]
 
-def _fixed(template: list) -> bool:
-    """Nothing in this part of the template ever changes."""
-    return template[2] is not None and all(map(_fixed, template[3]))
 
+def main_text(root: list, template: list | None) -> str:
+    """Blocks of the page's content, joined by blank lines.
 
-def main_text(html: str | None, template: list | None) -> str:
-    """Blocks of the page's content, joined by blank lines."""
-    root = Tree(html or "").root
+    Left out is what says the same on all pages that have it, if these are at least two and
+    most of those that have the element around it, and if that element changes."""
     out: list[str] = []
 
-    def articles(node: Node) -> Iterator[Node]:
-        for child in node.children:
-            if not child.aside:
-                if child.tag in ("article", "main"):
+    def articles(node: list) -> Iterator[list]:
+        for child in node[1]:
+            if not isinstance(child, str):
+                if child[0].partition(".")[0] in ("article", "main"):
                     yield child
                 else:
                     yield from articles(child)
 
     marked = {id(node) for node in articles(root)}
 
-    def walk(node: Node, own: list | None, known: list | None, inside: bool) -> None:
+    def walk(node: list, own: list | None, known: list | None, inside: bool) -> None:
         inside = inside or not marked or id(node) in marked
         pairs = dict(matching(own, known)[1]) if known else {}
-        for place, (_, run) in enumerate(itertools.groupby(node.children, key=lambda child: child.label)):
+        for place, (_, run) in enumerate(itertools.groupby(node[1], key=_label)):
             run = list(run)
             part = known[3][pairs[place]] if place in pairs else None
-            if part and part[1] >= SUPPORT and _fixed(part) and not _fixed(known):
+            if part and part[1] < 2:
+                part = None
+            if part and known[2] is None and part[2] == own[3][place][2] and 2 * part[1] > known[1]:
                 continue
             for child in run:
-                if child.aside:
-                    continue
-                if child.text is not None:
+                if isinstance(child, str):
                     if inside:
-                        out.append(child.text)
-                elif part and part[1] >= SUPPORT:
+                        out.append(child)
+                elif part:
                     walk(child, own[3][place] if len(run) == 1 else outline(child), part, inside)
                 else:
                     walk(child, None, None, inside)
 
-    template = template if template and template[1] >= SUPPORT else None
+    template = template if template and template[1] > 1 else None
     walk(root, outline(root) if template else None, template, False)
     return "\n\n".join(out)
 
@@ -218,17 +221,32 @@ def _host(url: str):
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
 
 
-def templates(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """One merged tree per host (host, template as JSON), from all of its pages."""
+def trees(pages: DataFrame, url: str = "url", html: str = "html", page_id: str = "page_id") -> DataFrame:
+    """page_id, url, host, and the element tree and outline of every page as JSON."""
+    rows = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), _host(url).alias("host"), F.col(html).alias("html"))
 
-    def induce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[str, list] = {}
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in frames.slices(batches, "html"):
-            for host, text in zip(part.column("host").to_pylist(), part.column("html").to_pylist()):
-                if text:
-                    new = outline(Tree(text).root)
-                    found[host] = merge(found[host], new) if host in found else new
-        yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(map(json.dumps, found.values()), pa.string())],
+            roots = [Tree(text).root if text else None for text in part.column("html").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [*part.columns[:3], pa.array([root and json.dumps(root) for root in roots], pa.string()),
+                 pa.array([root and json.dumps(outline(root)) for root in roots], pa.string())],
+                ["page_id", "url", "host", "tree", "outline"])
+
+    kind = rows.schema["page_id"].dataType.simpleString()
+    return rows.mapInArrow(parse, f"page_id {kind}, url string, host string, tree string, outline string")
+
+
+def templates(found: DataFrame) -> DataFrame:
+    """One merged tree per host (host, template as JSON), from the outlines of all its pages."""
+
+    def induce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merged: dict[str, list] = {}
+        for batch in batches:
+            for host, text in zip(batch.column("host").to_pylist(), batch.column("outline").to_pylist()):
+                new = json.loads(text)
+                merged[host] = merge(merged[host], new) if host in merged else new
+        yield pa.RecordBatch.from_arrays([pa.array(list(merged), pa.string()), pa.array(map(json.dumps, merged.values()), pa.string())],
                                          ["host", "template"])
 
     def join(rows):
@@ -236,7 +254,7 @@ def templates(pages: DataFrame, url: str = "url", html: str = "html") -> DataFra
         out["template"] = json.dumps(functools.reduce(merge, map(json.loads, sorted(rows["template"]))))
         return out
 
-    parts = pages.select(_host(url).alias("host"), F.col(html).alias("html")).mapInArrow(induce, "host string, template string")
+    parts = found.where("outline IS NOT NULL").select("host", "outline").mapInArrow(induce, "host string, template string")
     # A host with pages in every task is merged in two steps.
     parts = parts.withColumn("lane", F.pmod(F.hash("template"), F.lit(32)))
     parts = parts.groupBy("host", "lane").applyInPandas(join, "host string, template string, lane int")
@@ -251,18 +269,19 @@ def _template(text: str | None) -> list | None:
 def extract(pages: DataFrame, url: str = "url", html: str = "html", page_id: str = "page_id") -> DataFrame:
     """page_id, url, text and n_chars of every page.  A NULL or empty page has an empty text,
     and pages without a host share one template."""
-    known = frames.stored(templates(pages, url, html), "templates")
-    rows = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.col(html).alias("html"), _host(url).alias("host"))
+    found = frames.stored(trees(pages, url, html, page_id), "trees")
+    known = frames.stored(templates(found), "templates")
+    rows = found.drop("outline").join(known, "host", "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in frames.slices(batches, "html"):
-            texts = [main_text(page, _template(template)) for page, template in
-                     zip(part.column("html").to_pylist(), part.column("template").to_pylist())]
+        for part in frames.slices(batches, "tree"):
+            texts = [main_text(json.loads(tree), _template(template)) if tree else "" for tree, template in
+                     zip(part.column("tree").to_pylist(), part.column("template").to_pylist())]
             yield pa.RecordBatch.from_arrays([part.column("page_id"), part.column("url"), pa.array(texts, pa.string()),
                                               pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
     kind = rows.schema["page_id"].dataType.simpleString()
-    return rows.join(known, "host", "left").mapInArrow(run, f"page_id {kind}, url string, text string, n_chars bigint")
+    return rows.mapInArrow(run, f"page_id {kind}, url string, text string, n_chars bigint")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -81,6 +81,13 @@ def test_text_that_all_pages_of_a_host_share_is_left_out(spark):
     assert (found[30], found[31], found[32], found[33]) == ("Only page", "", "", "a\n\nb\n\nc")
 
 
+@pytest.mark.parametrize("pages", [2, 3, 19])
+def test_small_hosts_have_a_template_too(spark, pages):
+    rows = [(i, "http://a.test/x", PAGE.format(i=i)) for i in range(pages)]
+    found = main_text.extract(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Title {i}\n\nFirst & bolder {i} line\n\nSecond {i}" for i in range(pages)}
+
+
 def test_field_marginals_equal_summing_all_labellings():
     rng = np.random.default_rng(2)
     field = crf.Field(rng.normal(size=(3, 2)), rng.normal(size=2), rng.normal(size=(2, 2)))
