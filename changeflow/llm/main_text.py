@@ -238,7 +238,10 @@ def trees(pages: DataFrame, url: str = "url", html: str = "html", page_id: str =
 
 
 def templates(found: DataFrame) -> DataFrame:
-    """One merged tree per host (host, template as JSON), from the outlines of all its pages."""
+    """One merged tree per host (host, template as JSON), from the outlines of all its pages.
+
+    Pages with the same content count once, or what an often copied article says would look
+    like a part of the template."""
 
     def induce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merged: dict[str, list] = {}
@@ -254,7 +257,8 @@ def templates(found: DataFrame) -> DataFrame:
         out["template"] = json.dumps(functools.reduce(merge, map(json.loads, sorted(rows["template"]))))
         return out
 
-    parts = found.where("outline IS NOT NULL").select("host", "outline").mapInArrow(induce, "host string, template string")
+    distinct = found.where("outline IS NOT NULL").select("host", "outline").distinct()
+    parts = distinct.mapInArrow(induce, "host string, template string")
     # A host with pages in every task is merged in two steps.
     parts = parts.withColumn("lane", F.pmod(F.hash("template"), F.lit(32)))
     parts = parts.groupBy("host", "lane").applyInPandas(join, "host string, template string, lane int")

@@ -88,6 +88,14 @@ def test_small_hosts_have_a_template_too(spark, pages):
     assert {r.page_id: r.text for r in found} == {i: f"Title {i}\n\nFirst & bolder {i} line\n\nSecond {i}" for i in range(pages)}
 
 
+def test_copies_of_an_article_keep_their_table(spark):
+    story = '<div class="story"><h1>Title {}</h1>{}<p>Text {}</div><div class="ad">Buy {}</div>'
+    table = "<table><tr><td>Made-up figures</table>"
+    rows = [(i, "http://a.test/x", story.format("c", table, "c", i) if i < 30 else story.format(i, "", i, i)) for i in range(50)]
+    found = main_text.extract(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert {r.text for r in found if r.page_id < 30} == {"Title c\n\nMade-up figures\n\nText c"}
+
+
 def test_field_marginals_equal_summing_all_labellings():
     rng = np.random.default_rng(2)
     field = crf.Field(rng.normal(size=(3, 2)), rng.normal(size=2), rng.normal(size=(2, 2)))
