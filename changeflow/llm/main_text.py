@@ -34,11 +34,29 @@ ASIDE = frozenset("nav footer aside form dialog menu search".split())
 PURPOSE = frozenset("""ad ads adsense advert advertisement adverts banner breadcrumb breadcrumbs comment comments
     consent cookie cookies disqus footer login masthead menu modal nav navbar navigation newsletter notice popup promo
     related replies respond share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget""".split())
+#: Words that say nothing else when they stand beside those.
+PARTS = frozenset("""area bar block body box button buttons container content form inner item items link links list
+    main outer page post posts section site slot top bottom unit wrap wrapper""".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Starting one of these ends an open one of the same group.
 GROUPS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th"}
 
 
+def _serves(tag: str, named: dict[str, str], inside_article: bool) -> bool:
+    """Whether class, id or role tell that an element is no content.
+
+    In an article only a class or role that says nothing else does.  Ids of headings and
+    sections are often made from the heading, such as "related-work", so only a section's
+    whole id counts, and only outside articles."""
+    marks = f"{named.get('class', '')} {named.get('role', '')}".lower().split()
+    if inside_article or tag in HEADINGS:
+        words = [set(re.findall("[a-z]+", mark)) for mark in marks]
+        return any(w <= PURPOSE | PARTS and w & PURPOSE for w in words)
+    name = named.get("id", "").lower()
+    return not PURPOSE.isdisjoint([*re.split("[^a-z]+", " ".join(marks)), *([name] if tag == "section" else re.split("[^a-z]+", name))])
+
+
 class Node:
     __slots__ = ("tag", "content")
 
@@ -92,11 +110,10 @@ class Tree(HTMLParser):
         if tag in VOID:
             return
         named = {k: v or "" for k, v in attrs}
-        purpose = " ".join(named.get(k, "") for k in ("class", "id", "role")).lower()
         inside_article = any(n.tag in ("article", "main") for n in self.open)
         hidden = "hidden" in named or named.get("aria-hidden") == "true" or "display:none" in named.get("style", "").replace(" ", "")
         aside = (tag in ASIDE or hidden or tag == "header" and not inside_article
-                 or tag not in ("html", "body", "article", "main") and not PURPOSE.isdisjoint(re.split(r"[^a-z]+", purpose)))
+                 or tag not in ("html", "body", "article", "main") and _serves(tag, named, any(n.tag == "article" for n in self.open)))
         node = Node(tag, f"{tag}.{named['class']}" if named.get("class") else tag)
         if not aside:
             self.open[-1].content[1].append(node.content)

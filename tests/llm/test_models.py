@@ -96,6 +96,14 @@ def test_copies_of_an_article_keep_their_table(spark):
     assert {r.text for r in found if r.page_id < 30} == {"Title c\n\nMade-up figures\n\nText c"}
 
 
+def test_ids_made_from_headings_do_not_drop_text():
+    page = """<article><h2 id="cookies">Cookies</h2><p>Bake<section id="related-work"><h2 id="social-impact">Work</h2>
+        <p>Text</section><div class="share-buttons">Share</div><div role="navigation">Next</div></article>"""
+    assert main_text.main_text(main_text.Tree(page).root, None) == "Cookies\n\nBake\n\nWork\n\nText"
+    page = page.replace("article>", "div>")
+    assert main_text.main_text(main_text.Tree(page).root, None) == "Cookies\n\nBake\n\nWork\n\nText"
+
+
 def test_field_marginals_equal_summing_all_labellings():
     rng = np.random.default_rng(2)
     field = crf.Field(rng.normal(size=(3, 2)), rng.normal(size=2), rng.normal(size=(2, 2)))
