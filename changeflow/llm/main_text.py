@@ -29,6 +29,8 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
 #: Their content is never shown as text, or is no part of an article.
 SILENT = frozenset("script style head title noscript template iframe object svg math canvas audio video select "
                    "textarea button datalist".split())
+#: All that can stand in a head; anything else ends it.
+HEAD = frozenset("html head base basefont bgsound link meta noframes noscript script style template title".split())
 ASIDE = frozenset("nav footer aside form dialog menu search".split())
 #: Words in class, id and role that tell what a block is for.
 PURPOSE = frozenset("""ad ads adsense advert advertisement adverts banner breadcrumb breadcrumbs comment comments
@@ -92,6 +94,8 @@ class Tree(HTMLParser):
                 return
 
     def handle_starttag(self, tag, attrs):
+        if self.silent == ["head"] and tag not in HEAD:
+            self.silent.clear()
         if tag in SILENT and tag not in VOID:
             self.silent.append(tag)
         elif self.silent:
@@ -134,6 +138,8 @@ class Tree(HTMLParser):
                 self.leave((tag,), ("#root",))
 
     def handle_data(self, data):
+        if self.silent == ["head"] and data.strip():
+            self.silent.clear()
         if not self.silent:
             self.words.append(data)
 

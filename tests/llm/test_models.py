@@ -104,6 +104,12 @@ def test_ids_made_from_headings_do_not_drop_text():
     assert main_text.main_text(main_text.Tree(page).root, None) == "Cookies\n\nBake\n\nWork\n\nText"
 
 
+@pytest.mark.parametrize("start", ["<p>", "", "<body><p>", "</head><p>", "<link href=x><style>p{}</style> <div><p>"])
+def test_a_head_left_open_ends_where_content_starts(start):
+    page = f"<html><head><title>T</title>{start}Text <b>goes</b> on"
+    assert main_text.main_text(main_text.Tree(page).root, None) == "Text goes on"
+
+
 def test_field_marginals_equal_summing_all_labellings():
     rng = np.random.default_rng(2)
     field = crf.Field(rng.normal(size=(3, 2)), rng.normal(size=2), rng.normal(size=(2, 2)))
