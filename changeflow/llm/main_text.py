@@ -165,17 +165,18 @@ def outline(node: list | str) -> list:
     return [node[0], 1, zlib.crc32(repr([(x[0], x[2]) for x in children]).encode("utf-8", "surrogatepass")), children]
 
 
-def matching(left: list, right: list) -> tuple[int, list[tuple[int, int]]]:
-    """Simple tree matching: how many nodes the best alignment in order pairs, and which
-    children it pairs."""
+def matching(left: list, right: list) -> tuple[int, list[tuple]]:
+    """Simple tree matching: how many nodes the best alignment in order pairs, and the
+    children it pairs, each as (place on the left, place on the right, their own matching)."""
     a, b = left[3], right[3]
     if [x[0] for x in a] == [x[0] for x in b] and len({x[0] for x in a}) == len(a):
-        return 1 + len(a), [(i, i) for i in range(len(a))]
+        pairs = [(i, i, matching(x, y)) for i, (x, y) in enumerate(zip(a, b))]
+        return 1 + sum(below[0] for *_, below in pairs), pairs
     size = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
-    weight = [[matching(x, y)[0] if x[0] == y[0] else 0 for y in b] for x in a]
+    below = [[matching(x, y) if x[0] == y[0] else (0, []) for y in b] for x in a]
     for i in range(len(a)):
         for j in range(len(b)):
-            size[i + 1][j + 1] = max(size[i][j + 1], size[i + 1][j], size[i][j] + weight[i][j])
+            size[i + 1][j + 1] = max(size[i][j + 1], size[i + 1][j], size[i][j] + below[i][j][0])
     pairs, i, j = [], len(a), len(b)
     while i and j:
         if size[i][j] == size[i - 1][j]:
@@ -184,18 +185,17 @@ def matching(left: list, right: list) -> tuple[int, list[tuple[int, int]]]:
             j -= 1
         else:
             i, j = i - 1, j - 1
-            pairs.append((i, j))
+            pairs.append((i, j, below[i][j]))
     return 1 + size[-1][-1], pairs[::-1]
 
 
-def merge(left: list, right: list, pages: Callable[[int, int], int] = operator.add) -> list:
-    """One template for the pages of both."""
+def merge(left: list, right: list, pages: Callable[[int, int], int] = operator.add, pairs: list[tuple] | None = None) -> list:
+    """One template for the pages of both, aligned by ``pairs`` if these are known."""
     children, i, j = [], 0, 0
-    for x, y in [*matching(left, right)[1], (len(left[3]), len(right[3]))]:
-        children += left[3][i:x] + right[3][j:y]
-        if x < len(left[3]) and y < len(right[3]):
-            children.append(merge(left[3][x], right[3][y], pages))
+    for x, y, below in matching(left, right)[1] if pairs is None else pairs:
+        children += [*left[3][i:x], *right[3][j:y], merge(left[3][x], right[3][y], pages, below[1])]
         i, j = x + 1, y + 1
+    children += left[3][i:] + right[3][j:]
     return [left[0], pages(left[1], right[1]), left[2] if left[2] == right[2] else None, children]
 
 
@@ -216,12 +216,13 @@ def main_text(root: list, template: list | None) -> str:
 
     marked = {id(node) for node in articles(root)}
 
-    def walk(node: list, own: list | None, known: list | None, inside: bool) -> None:
+    def walk(node: list, own: list | None, known: list | None, pairs: list[tuple] | None, inside: bool) -> None:
         inside = inside or not marked or id(node) in marked
-        pairs = dict(matching(own, known)[1]) if known else {}
+        pairs = {i: (j, below) for i, j, below in pairs or ()}
         for place, (_, run) in enumerate(itertools.groupby(node[1], key=_label)):
             run = list(run)
-            part = known[3][pairs[place]] if place in pairs else None
+            at, below = pairs.get(place, (0, None))
+            part = known[3][at] if below else None
             if part and part[1] < 2:
                 part = None
             if part and known[2] is None and part[2] == own[3][place][2] and 2 * part[1] > known[1]:
@@ -230,13 +231,17 @@ def main_text(root: list, template: list | None) -> str:
                 if isinstance(child, str):
                     if inside:
                         out.append(child)
+                elif part and len(run) == 1:
+                    walk(child, own[3][place], part, below[1], inside)
                 elif part:
-                    walk(child, own[3][place] if len(run) == 1 else outline(child), part, inside)
+                    single = outline(child)
+                    walk(child, single, part, matching(single, part)[1], inside)
                 else:
-                    walk(child, None, None, inside)
+                    walk(child, None, None, None, inside)
 
     template = template if template and template[1] > 1 else None
-    walk(root, outline(root) if template else None, template, False)
+    own = outline(root) if template else None
+    walk(root, own, template, matching(own, template)[1] if template else None, False)
     return "\n\n".join(out)
 
 

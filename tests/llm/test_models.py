@@ -110,6 +110,15 @@ def test_a_head_left_open_ends_where_content_starts(start):
     assert main_text.main_text(main_text.Tree(page).root, None) == "Text goes on"
 
 
+def test_trees_are_aligned_by_all_nodes_below():
+    shallow, deep = ["div", [["ul", []]]], ["div", [["ul", [["li", [["p", ["a"]]]]]]]]
+    one, two = (main_text.outline(["#root", x]) for x in ([deep, ["hr", []], shallow], [deep]))
+    size, pairs = main_text.matching(one, two)
+    assert size == 6 and [pair[:2] for pair in pairs] == [(0, 0)]
+    one = main_text.outline(["#root", [shallow, ["hr", []], deep]])
+    assert [pair[:2] for pair in main_text.matching(one, two)[1]] == [(2, 0)]
+
+
 def test_field_marginals_equal_summing_all_labellings():
     rng = np.random.default_rng(2)
     field = crf.Field(rng.normal(size=(3, 2)), rng.normal(size=2), rng.normal(size=(2, 2)))
