@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import re
+import zlib
 from collections import Counter
 from typing import NamedTuple
 
@@ -28,12 +29,18 @@ PATTERNS = (
     ("hex", re.compile(rb"[0-9a-f]+"), 0, 24),
 )
 NAMES = re.compile(rb"(?i)passw|secret|token|api_?key|AKIA")
-TOKEN = re.compile(rb"[A-Za-z0-9]+|[^\sA-Za-z0-9]")
-NOT_TOKEN = ~words.byte_set(b for b in range(128) if chr(b).isalnum())
-DIGITS, HEX = words.byte_set(b"0123456789"), words.byte_set(b"0123456789abcdef")
-#: Only a token of this many characters, with letters and digits, may begin a secret.
-LEAST, AROUND = 12, 40
+HEX = words.byte_set(b"0123456789abcdef")
+#: Kind of each byte: white space, digit, small letter, capital, part of another letter, mark.
+SPACE, DIGIT, SMALL, CAPITAL, OTHER, MARK = range(6)
+KINDS = np.array([SPACE if chr(b) in " \t\n\r\f\v" else OTHER if b > 127 else DIGIT if chr(b).isdigit() else
+                  SMALL if chr(b).islower() else CAPITAL if chr(b).isupper() else MARK for b in range(256)], np.uint8)
+LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
+#: Tokens on each side of a chosen one that the field is fitted on, and the share of documents
+#: (one in so many) that show it what is no secret.
+AROUND, PLAIN = 6, 8
 OUTSIDE, BEGIN, INSIDE = range(3)
+#: So many features, the first ones, have values below 256.
+SHAPES = 8
 
 
 def base_spans(text: bytes) -> list[tuple[int, int, str, int]]:
@@ -45,95 +52,127 @@ def base_spans(text: bytes) -> list[tuple[int, int, str, int]]:
     return sorted(found)
 
 
-def _shape(token: bytes) -> list[str]:
-    digits = sum(c in b"0123456789" for c in token)
-    kinds = "".join(name for name, pattern in (("a", rb"[a-z]"), ("A", rb"[A-Z]"), ("0", rb"\d"))
-                    if re.search(pattern, token))
-    turns = len(re.findall(rb"\d+|[a-z]+|[A-Z]+", token))
-    return [f"kinds {kinds}", f"length {min(len(token), 64) // 4}", f"digits {8 * digits // len(token)}",
-            f"turns {8 * turns // len(token)}", f"hex {not re.search(rb'[^0-9a-f]', token)}"]
-
-
-def _sequences(text: bytes, candidates: list[tuple[int, int]]):
-    """Stretches of tokens around the candidates, with their features."""
-    dense = f"marks {min(9, 100 * sum(map(text.count, (b'=', b'{', b';', b':'))) // max(1, len(text)))}"
-    stretches: list[list[int]] = []
-    for start, end in candidates:
-        a, b = max(0, start - AROUND), min(len(text), end + AROUND)
-        if stretches and a <= stretches[-1][1]:
-            stretches[-1][1] = b
-        else:
-            stretches.append([a, b])
-    starts = {start for start, _ in candidates}
-    for a, b in stretches:
-        tokens = [(m.start(), m.end()) for m in TOKEN.finditer(text, a, b)]
-        features = []
-        for i, (s, e) in enumerate(tokens):
-            near = [(f"{k:+d} {text[slice(*tokens[i + k])].lower()[:16].decode('latin-1')}")
-                    for k in (-3, -2, -1, 1) if 0 <= i + k < len(tokens)]
-            features.append([*_shape(text[s:e]), *near, dense] if s in starts else
-                            [f"joined {i > 0 and tokens[i - 1][1] == s}", f"word {text[s:e].isalnum()}"])
-        yield tokens, features, [s in starts for s, _ in tokens]
-
-
-def candidates(texts: pa.Array):
-    """For each text its bytes and the tokens that may begin a secret; only texts that have
-    such a token, a telling name or a long hexadecimal run are given (number, bytes, tokens)."""
-    data, offsets = words.text_bytes(texts)
-    starts, ends, before = words.spans(data, offsets, NOT_TOKEN)
-    digits = np.append(0, np.cumsum(DIGITS[data]))
-    count = digits[ends] - digits[starts]
-    wanted = (ends - starts >= LEAST) & (count >= 2) & (count <= ends - starts - 2)
-    chosen = np.flatnonzero(wanted)
-    bounds = np.searchsorted(chosen, before)
-    hex_starts, hex_ends, hex_before = words.spans(data, offsets, ~HEX)
-    long = np.flatnonzero(hex_ends - hex_starts >= 24)
-    runs = np.diff(np.searchsorted(long, hex_before))
-    raw = data.tobytes()
-    named = np.zeros(len(texts), bool)
-    at = [m.start() for m in NAMES.finditer(raw)]
-    named[np.searchsorted(offsets, at, side="right") - 1] = True
-    for i in np.flatnonzero(named | (np.diff(bounds) > 0) | (runs > 0)).tolist():
-        mine, a = chosen[bounds[i]:bounds[i + 1]], offsets[i]
-        yield i, raw[a:offsets[i + 1]], list(zip((starts[mine] - a).tolist(), (ends[mine] - a).tolist()))
+class Tokens(NamedTuple):
+    """Words, numbers and single marks of several texts."""
+    starts: np.ndarray
+    ends: np.ndarray
+    owner: np.ndarray     # number of the text
+    joined: np.ndarray    # no white space before it
+    features: np.ndarray  # tokens x features, each a number of its own
+
+
+def tokens(data: np.ndarray, offsets: np.ndarray) -> Tokens:
+    """All tokens with their shape, the tokens around them and how many marks the text has."""
+    kinds = KINDS[data]
+    group = np.where((kinds >= DIGIT) & (kinds <= CAPITAL), DIGIT, kinds)
+    cut = np.ones(len(data) + 1, bool)
+    cut[1:-1] = (group[1:] != group[:-1]) | (group[1:] == MARK)
+    cut[offsets] = True
+    edges = np.flatnonzero(cut)
+    starts, ends = edges[:-1], edges[1:]
+    solid = group[starts] != SPACE
+    starts, ends = starts[solid], ends[solid]
+    owner = np.searchsorted(offsets, starts, side="right") - 1
+    joined = np.zeros(len(starts), bool)
+    joined[1:] = (starts[1:] == ends[:-1]) & (owner[1:] == owner[:-1])
+    length = ends - starts
+
+    def count(flags):
+        total = np.append(0, np.cumsum(flags, dtype=np.int32))
+        return total[ends] - total[starts]
+
+    digits, small, capital = (count(kinds == kind) for kind in (DIGIT, SMALL, CAPITAL))
+    turns = count(np.append(True, kinds[1:] != kinds[:-1]))
+    marks = np.append(0, np.cumsum(np.isin(data, list(b"={;:")), dtype=np.int64))[offsets]
+    dense = np.minimum(9, 100 * np.diff(marks) // np.maximum(1, np.diff(offsets)))
+    # The first 16 bytes of a token in small letters, as one number.
+    places = starts[:, None] + np.arange(16)
+    head = np.where(places < ends[:, None], LOWER[data[np.minimum(places, len(data) - 1)]], 0).astype(np.uint8).view(np.uint64)
+    name = (head[:, 0] * np.uint64(0x9E3779B97F4A7C15)) ^ (head[:, 1] * np.uint64(0xC2B2AE3D27D4EB4F))
+    name = ((name ^ (name >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(8)).astype(np.int64)
+    columns = [(digits > 0) + 2 * (small > 0) + 4 * (capital > 0) + 8 * (group[starts] == MARK), np.minimum(length, 64) // 4,
+               8 * digits // length, 8 * turns // length, count(HEX[data]) == length, dense[owner], joined,
+               np.where(group[starts] == MARK, data[starts], 0)]
+    for step in (-3, -2, -1, 1):
+        near = np.zeros(len(name), np.int64)
+        here, there = (slice(-step, None), slice(None, step)) if step < 0 else (slice(None, -step), slice(step, None))
+        near[here] = np.where(owner[here] == owner[there], name[there], 0)
+        columns.append(near)
+    features = np.stack([np.asarray(column, np.int64) | number << 56 for number, column in enumerate(columns)], 1)
+    return Tokens(starts, ends, owner, joined, features)
+
+
+def _telling(data: np.ndarray, offsets: np.ndarray, raw: bytes) -> np.ndarray:
+    """Numbers of the texts where a pattern can match: they have its name or a long hexadecimal run."""
+    starts, ends, _ = words.spans(data, offsets, ~HEX)
+    at = [*(m.start() for m in NAMES.finditer(raw)), *starts[ends - starts >= 24].tolist()]
+    return np.unique(np.searchsorted(offsets, np.array(at, np.int64), side="right") - 1)
 
 
 class Model(NamedTuple):
-    features: dict[str, int]
+    features: np.ndarray  # sorted numbers of the known ones
     field: crf.Field
 
 
-def tag(text: bytes, tokens: list[tuple[int, int]], model: Model) -> list[tuple[int, int]]:
-    """Secrets the field finds, in bytes: a begin token and the inside tokens after it."""
-    found = []
-    for places, features, begins in _sequences(text, tokens) if model.features else ():
-        scores = np.tile(model.field.bias, (len(places), 1))
-        for row, names in zip(scores, features):
-            for name in names:
-                if name in model.features:
-                    row += model.field.weights[model.features[name]]
-        scores[~np.array(begins), BEGIN] = -1e6
-        joined = [i > 0 and places[i - 1][1] == s for i, (s, _) in enumerate(places)]
-        scores[~np.array(joined), INSIDE] = -1e6
-        transitions = model.field.transitions.copy()
-        transitions[OUTSIDE, INSIDE] = -1e6
-        for (start, end), label in zip(places, crf.best_labels(scores, transitions)):
-            if label == BEGIN:
-                found.append([start, end])
-            elif label == INSIDE:
-                found[-1][1] = end
-    return [tuple(x) for x in found]
+def tag(found: Tokens, model: Model) -> list[tuple[int, int, int]]:
+    """(text, start, end) of the secrets the field finds: a begin token and the inside tokens
+    joined to it.
+
+    Every token can begin one.  The labels of a stretch without white space are only worked
+    out if some secret in it could score higher than none."""
+    if not len(model.features) or not len(found.starts):
+        return []
+    scores = np.tile(model.field.bias, (len(found.starts), 1))
+
+    def weights(names: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(model.features, names), len(model.features) - 1)
+        return np.where((model.features[at] == names)[:, None], model.field.weights[at], 0)
+
+    for number, column in enumerate(found.features.T):
+        if number < SHAPES:
+            scores += weights(number << 56 | np.arange(256))[column & 255]
+        else:
+            scores += weights(column)
+    scores[~found.joined, INSIDE] = -1e6
+    moves = model.field.transitions.copy()
+    moves[OUTSIDE, INSIDE] = -1e6
+    enter = (moves[:, BEGIN] - moves[:, OUTSIDE]).max()
+    stay = moves[BEGIN:, INSIDE].max() - moves[OUTSIDE, OUTSIDE]
+    leave = max(0, (moves[BEGIN:, :INSIDE] - moves[OUTSIDE, :INSIDE]).max())
+    first = np.flatnonzero(~found.joined)
+    begin = np.maximum.reduceat(scores[:, BEGIN] - scores[:, OUTSIDE], first)
+    inside = np.add.reduceat(np.maximum(0, scores[:, INSIDE] - scores[:, OUTSIDE] + stay), first)
+    possible = np.flatnonzero(begin + inside + enter + leave > 0)
+    last = np.append(first[1:], len(found.starts))
+    out: list[list[int]] = []
+    for run in np.split(possible, np.flatnonzero(np.diff(possible) > 1) + 1) if len(possible) else ():
+        low, high = first[run[0]], min(last[run[-1]] + 1, len(found.starts))  # with the outside token after it
+        for text in np.unique(found.owner[low:high]).tolist():
+            a, b = low + np.searchsorted(found.owner[low:high], [text, text + 1])
+            for i, label in enumerate(crf.best_labels(scores[a:b], moves), a):
+                if label == BEGIN:
+                    out.append([text, int(found.starts[i]), int(found.ends[i])])
+                elif label == INSIDE:
+                    out[-1][2] = int(found.ends[i])
+    return [tuple(x) for x in out]
 
 
 def scan(texts: pa.Array, model: Model) -> list[list[dict]]:
     """All secrets of each text in code points, by start and then kind."""
     out: list[list[dict]] = [[] for _ in range(len(texts))]
-    for i, text, tokens in candidates(texts):
-        spans = base_spans(text)
-        for start, end in tag(text, tokens, model):
-            if not any(start < e and s < end for s, _, _, e in spans):
-                spans.append((start, len(PATTERNS), "tagged", end))
-        for start, _, kind, end in sorted(spans):
+    data, offsets = words.text_bytes(texts)
+    if not len(data):
+        return out
+    raw = data.tobytes()
+    spans = {i: base_spans(raw[offsets[i]:offsets[i + 1]]) for i in _telling(data, offsets, raw).tolist()}
+    known = {i: list(found) for i, found in spans.items()}
+    for i, start, end in tag(tokens(data, offsets), model):
+        start, end = int(start - offsets[i]), int(end - offsets[i])
+        if not any(s <= start and end <= e for s, _, _, e in known.get(i, ())):
+            spans.setdefault(i, []).append((start, len(PATTERNS), "tagged", end))
+    for i, found in spans.items():
+        text = raw[offsets[i]:offsets[i + 1]]
+        for start, _, kind, end in sorted(found):
             first = len(text[:start].decode())
             out[i].append({"kind": kind, "start": first, "end": first + len(text[start:end].decode())})
     return out
@@ -149,28 +188,61 @@ def train(docs: DataFrame, text: str = "text", most: int = TRAINING_ROWS) -> Mod
 
     def run(batches):
         for part in frames.slices(batches, text):
-            features, labels = [], []
-            for _, raw, tokens in candidates(part.column(text)):
-                secret = [(m.start(g), m.end(g)) for _, p, g, least in PATTERNS for m in p.finditer(raw) if len(m[g]) >= least]
-                for places, names, begins in _sequences(raw, tokens):
-                    inside = [next((x for x in secret if x[0] <= s and e <= x[1]), None) for s, e in places]
-                    marks = []
-                    for span, may_begin in zip(inside, begins):
-                        follows = span and marks and marks[-1] and span == previous
-                        marks.append(INSIDE if follows else BEGIN if span and may_begin else OUTSIDE)
-                        previous = span
-                    features.append(names)
-                    labels.append(marks)
-            yield pa.RecordBatch.from_arrays([pa.array(features, pa.list_(pa.list_(pa.string()))),
-                                              pa.array(labels, pa.list_(pa.int32()))], ["features", "labels"])
-
-    rows = sample.select(text).mapInArrow(run, "features array<array<string>>, labels array<int>").collect()
-    seen = Counter(name for row in rows for token in row.features for name in token)
-    known = {name: i for i, name in enumerate(sorted(name for name, n in seen.items() if n > 2))}
-    if not any(map(any, (row.labels for row in rows))):
-        return Model({}, crf.Field(np.zeros((0, 3)), np.zeros(3), np.zeros((3, 3))))
-    sequences = [[[known[name] for name in token if name in known] for token in row.features] for row in rows]
-    return Model(known, crf.fit(sequences, [list(row.labels) for row in rows], len(known), 3, steps=60))
+            found = lessons(part.column(text))
+            yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in found], pa.list_(pa.list_(pa.int64()))),
+                                              pa.array([x for _, x in found], pa.list_(pa.int32()))], ["features", "labels"])
+
+    return fit(sample.select(text).mapInArrow(run, "features array<array<bigint>>, labels array<int>").collect())
+
+
+def fit(found: list[tuple[list[list[int]], list[int]]]) -> Model:
+    """The field for stretches of tokens, each given by its features and labels."""
+    if not any(any(labels) for _, labels in found):
+        return Model(np.zeros(0, np.int64), crf.Field(np.zeros((0, 3)), np.zeros(3), np.zeros((3, 3))))
+    seen = Counter(name for features, _ in found for token in features for name in token)
+    names = sorted(name for name, n in seen.items() if n > 2)
+    known = {name: i for i, name in enumerate(names)}
+    sequences = [[[known[name] for name in token if name in known] for token in features] for features, _ in found]
+    return Model(np.array(names, np.int64), crf.fit(sequences, [list(labels) for _, labels in found], len(known), 3, steps=60))
+
+
+def lessons(texts: pa.Array) -> list[tuple[list[list[int]], list[int]]]:
+    """Features and labels of the tokens around what the patterns find, and for some texts
+    around a token anywhere and one that has digits or follows a colon or equals sign."""
+    data, offsets = words.text_bytes(texts)
+    if not len(data):
+        return []
+    found, raw = tokens(data, offsets), data.tobytes()
+    labels = np.zeros(len(found.starts), np.int32)
+    chosen = []
+    for i in _telling(data, offsets, raw).tolist():
+        begin, reached = int(offsets[i]), 0
+        values = [(m.start(g), m.end(g)) for _, p, g, least in PATTERNS for m in p.finditer(raw[begin:offsets[i + 1]]) if len(m[g]) >= least]
+        for start, end in sorted(values, key=lambda value: (value[0], -value[1])):
+            a, b = np.searchsorted(found.starts, begin + start), np.searchsorted(found.ends, begin + end, side="right")
+            if start >= reached and a < b:
+                labels[a], labels[a + 1:b], reached = BEGIN, INSIDE, end
+                chosen.append((a, b))
+    bounds = np.searchsorted(found.owner, np.arange(len(offsets)))
+    for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        pick = zlib.crc32(raw[found.starts[a]:found.ends[b - 1]]) if a < b else 1
+        if pick % PLAIN == 0:
+            before = data[found.starts[np.maximum(np.arange(a, b) - 1, a)]]
+            odd = (found.features[a:b, 0] & 1 > 0) | (before == ord(":")) | (before == ord("="))
+            odd = a + np.flatnonzero(odd & (labels[a:b] == OUTSIDE))
+            places = [a + pick // PLAIN % (b - a)]
+            if len(odd):
+                places.append(int(odd[pick // PLAIN % len(odd)]))
+            chosen += [(i, i + 1) for i in places]
+    stretches: list[list[int]] = []
+    for a, b in sorted(chosen):
+        owner = found.owner[a]
+        low, high = max(a - AROUND, bounds[owner]), min(b + AROUND, bounds[owner + 1])
+        if stretches and low < stretches[-1][1]:
+            stretches[-1][1] = max(high, stretches[-1][1])
+        else:
+            stretches.append([low, high])
+    return [(found.features[low:high].tolist(), labels[low:high].tolist()) for low, high in stretches]
 
 
 def find(docs: DataFrame, model: Model, text: str = "text", keep: list[str] | None = None) -> DataFrame:

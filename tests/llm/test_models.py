@@ -173,6 +173,25 @@ def test_secrets_of_patterns_and_of_the_field(spark):
     assert masked[1].text == "some words é before [assign]\" and after" and masked[0].text == texts[0]
 
 
+def test_secrets_of_any_shape_are_tagged_whole():
+    # All credentials here are made up for the test.
+    rng = random.Random(6)
+    mixed = "abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ0123456789"
+    key = lambda n, letters=mixed: "".join(rng.choices(letters, k=n))
+    plain = lambda: " ".join(rng.choices(["note:", "the", "size", "=", "12", "words", "go", "on,", "well-known", "and/or", "2024-05-01", "big"], k=12))
+    shapes = [lambda: key(7), lambda: "/".join([key(13), key(7), key(18)]), lambda: f"{key(9)}+{key(20)}",
+              lambda: "-".join(key(n, "0123456789abcdef") for n in (8, 4, 4, 4, 12))]
+    texts = [f"{plain()} {rng.choice(['password', 'secret', 'api_key'])} {rng.choice(':=')} {rng.choice(shapes)()} {plain()}" if i % 2 else plain()
+             for i in range(1600)]
+    model = secret_scan.fit(secret_scan.lessons(pa.array(texts)))
+    secrets = ["wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY", "x7Kq2Rw", "h3Tz9+Lm2QvXc81RtYpAb5", "3f2b8c1d-9a4e-4c7b-8d21-5e6f7a8b9c0d"]
+    names = ["aws_secret_access_key =", "pwd:", "key =", "id_key ="]
+    held = [f"é the words {name} {secret} go on" for name, secret in zip(names, secrets)]
+    found = secret_scan.scan(pa.array([*held, plain(), None, ""]), model)
+    assert [[text[s["start"]:s["end"]] for s in spans] for text, spans in zip(held, found)] == [[secret] for secret in secrets]
+    assert found[4:] == [[], [], []]
+
+
 def test_languages_are_told_apart_on_held_out_texts():
     # Made-up words with the endings of four languages.
     rng = random.Random(9)
