@@ -122,16 +122,13 @@ class PieceEncoder(encoding.Encoder):
         self.cut = re.compile("(?!)" if inner else f"(?<=[^{MARK}])(?={MARK})")
         self.original = sentencepiece.SentencePieceProcessor(model_file=path)
 
-        self.unequal: set[str] = set()  # pieces the library encodes otherwise
         self.lossy: set[str] = set()    # pieces that decoding does not give back
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        """Encode distinct pieces, and verify each against the library and by decoding it."""
+        """Encode distinct pieces, and verify each by decoding it."""
         found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
         ids = [x.ids for x in found]
         plain = [piece.removeprefix(MARK).replace(MARK, " ") for piece in pieces]
-        self.unequal.update(p for p, a, b in zip(pieces, ids, self.original.encode(plain, num_threads=1))
-                            if a != b and p != MARK)  # a lone marker, as at a text's end, is one piece
         self.lossy.update(p for p, a, b in zip(pieces, plain, self.tokenizer.decode_batch(ids, skip_special_tokens=False)) if a != b)
         return [encoding.packed(x) for x in ids]
 
@@ -142,14 +139,16 @@ class PieceEncoder(encoding.Encoder):
         return super().encode(pa.array(self.marked(texts), pa.string()))
 
     def verified(self, texts: pa.Array) -> tuple[list[bytes], list[bool], list[bool]]:
-        """Ids of each text, whether the library gives the same, and whether decoding them
-        gives the text back.  Words never join, so a text holds if all its pieces do."""
+        """Ids of each text, whether the library gives the same for the text as it is, and
+        whether decoding them gives the text back.  Words never join, so a text comes back if
+        all its pieces do."""
         marked = self.marked(texts)
         ids = super().encode(pa.array(marked, pa.string()))
-        free = [not self.unequal or self.unequal.isdisjoint(self.cut.split(t)) for t in marked]
+        expected = self.original.encode([t or "" for t in texts.to_pylist()], num_threads=1)
+        equal = [a == encoding.packed(b) for a, b in zip(ids, expected)]
         whole = [m == (MARK + t.replace(" ", MARK) if t else "") and (not self.lossy or self.lossy.isdisjoint(self.cut.split(m)))
                  for m, t in zip(marked, (t or "" for t in texts.to_pylist()))]
-        return ids, free, whole
+        return ids, equal, whole
 
 
 @functools.lru_cache(maxsize=1)

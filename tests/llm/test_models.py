@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
+from tokenizers import normalizers
 
 from changeflow.llm import (crf, encoding, language, main_text, near_copies, nearest, piece_model, secret_scan,
                             toxicity)
@@ -25,6 +26,14 @@ def test_pieces_equal_the_sentencepiece_library(spark):
         assert row.ids == library.encode(text) and row.parity and row.decoded == text
 
 
+def test_parity_tells_a_wrong_normaliser():
+    encoder = piece_model.PieceEncoder(encoding.tokenizer_file("piece_bpe_32k.model"))
+    texts = pa.array(["Some Words", "some words", None])
+    assert encoder.verified(texts)[1] == [True, True, True]
+    encoder.normaliser = normalizers.Sequence([normalizers.Lowercase(), encoder.normaliser])
+    assert encoder.verified(texts)[1] == [False, True, True]
+
+
 @pytest.mark.parametrize("percent,width", [(90, 3), (80, 5)])
 def test_components_equal_all_pairs(spark, percent, width):
     rng = random.Random(percent)
