@@ -1,12 +1,37 @@
-"""Revision histories: chains of parent and child revisions per page, and breaks
-where a revision's parent is not the previous revision seen for its page."""
+"""Revision histories: each page's newest revision, chains of parent and child revisions per
+page, and breaks where a revision's parent is not the previous revision seen for its page."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.operators import graph, ordered
+from changeflow.functions import clock
+from changeflow.operators import graph, ordered, refine
+
+
+PAGE = ["server_name", "article_title"]
+REVISION = ["revision", "text_size", "editor_name", "event_timestamp", "kafka_topic", "kafka_partition", "kafka_offset"]
+
+
+def page_revisions(records: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Events that made a revision of a page, bots included: PAGE and REVISION columns.  Copies
+    of a record stay, as nothing here counts them."""
+    fields = [*PAGE, "revision_after", "text_size_after", "editor_name", "event_timestamp", *(extra or [])]
+    events = refine.parsed_events(records, fields)
+    made = events.where(F.col("server_name").isNotNull() & F.col("article_title").isNotNull() & F.col("revision_after").isNotNull())
+    return made.withColumnsRenamed({"revision_after": "revision", "text_size_after": "text_size"}).select(*PAGE, *REVISION, *(extra or []))
+
+
+def _newest_first(*fields: str):
+    """A struct that is smallest for the greatest revision, and for the first record of it."""
+    return F.struct(F.bitwise_not("revision").alias("age"), "kafka_topic", "kafka_partition", "kafka_offset", *fields)
+
+
+def newest(rows: DataFrame) -> DataFrame:
+    """The greatest revision of each page; of records that carry it, the first by coordinates."""
+    found = rows.groupBy(*PAGE).agg(F.min(_newest_first("revision", "text_size", "editor_name", "event_timestamp")).alias("r"))
+    return found.select(*PAGE, *(F.col(f"r.{c}").alias(c) for c in REVISION))
 
 
 def _node(rev: str):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from changeflow.plans import activity, consumer, dashboard, feed, gold, models, streams, topic, traffic
+from changeflow.plans import activity, consumer, dashboard, feed, gold, live, models, topic, traffic
 
 JOBS = {
     # Topic, Bronze, Silver and quarantine
@@ -82,10 +82,12 @@ JOBS = {
     "batch_latency": consumer.batch_latency,
     "partition_lag": consumer.partition_lag,
     "resume_after_stop": consumer.resume_after_stop,
-    # Streams
-    "live_article_ranking": streams.live_article_ranking,
-    "windowed_edit_counts_watermark": streams.windowed_edit_counts_watermark,
-    "streamed_article_totals": streams.streamed_article_totals,
+    # Streaming queries
+    "live_article_ranking": live.live_article_ranking,
+    "windowed_edit_counts_watermark": live.windowed_edit_counts_watermark,
+    "streamed_article_totals": live.streamed_article_totals,
+    "live_medallion": live.live_medallion,
+    "page_current_state": live.page_current_state,
     # Models
     "bot_classifier": models.bot_classifier,
     "traffic_forecast": models.traffic_forecast,

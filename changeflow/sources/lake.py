@@ -84,30 +84,38 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file, then rename it into place so readers see it whole."""
+    """Write a small marker file and put it in place of the last one in a single rename, so
+    that readers see either the old or the new one, whole."""
     jvm = spark.sparkContext._jvm
+    hadoop = jvm.org.apache.hadoop.fs
+    target, staging = hadoop.Path(path), hadoop.Path(path + ".inprogress")
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    fs = target.getFileSystem(conf)
-    staging = jvm.org.apache.hadoop.fs.Path(path + ".inprogress")
-    out = fs.create(staging, True)
+    out = target.getFileSystem(conf).create(staging, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(staging, target)
+    rename = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    files = hadoop.FileContext.getFileContext(target.getFileSystem(conf).makeQualified(target).toUri(), conf)
+    files.rename(staging, target, options)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made during this run."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def claim_root(spark: SparkSession, root: str, owner: str) -> None:
-    """Tie a table root to one owner (a stream's checkpoint): the first writer records
+    """Tie a table root to one owner (a writer's checkpoint): the first writer records
     it, and a different owner is refused.  Batch ids restart with a new checkpoint,
-    so a second stream writing the same root would overwrite the first one's batches."""
+    so a second query writing the same root would overwrite the first one's batches."""
     marker = f"{root.rstrip('/')}/_owner"
     current = read_text_file(spark, marker)
     if current is None:
         write_text_file(spark, marker, owner)
     elif current.strip() != owner:
-        raise ValueError(f"{root} belongs to the stream checkpointed at {current.strip()}, not {owner}")
+        raise ValueError(f"{root} belongs to the query checkpointed at {current.strip()}, not {owner}")
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:
@@ -117,15 +125,8 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    stream = fs.open(hpath)
+    source = fs.open(hpath)
     try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
+        return bytes(source.readAllBytes()).decode("utf-8")
     finally:
-        stream.close()
-
+        source.close()

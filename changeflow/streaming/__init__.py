@@ -1,2 +1,2 @@
-"""Structured Streaming: the medallion writer, replay of a landed topic, a running
-ranking and watermarked event-time windows."""
+"""Structured Streaming: the medallion writer, replay of a landed topic, running tables and
+watermarked event-time windows."""

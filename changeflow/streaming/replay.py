@@ -1,18 +1,22 @@
-"""Replay a landed topic as a file stream.
+"""Replay a landed topic through a streaming query.
 
-A landed table can hold copies of the same record; the topic a consumer reads has
-each (topic, partition, offset) once.  Replay first rebuilds that topic, then writes
-it as a sequence of files in record-time order, so a file stream with
-``maxFilesPerTrigger`` delivers it in successive micro-batches, as a consumer would
-receive it.
+A landed table can hold copies of the same record; the topic a consumer reads has each
+(topic, partition, offset) once.  Replay rebuilds that topic and delivers it in slices of
+record time.  Each slice is written by many tasks and read as one micro-batch.  The query
+stops after each slice and resumes from its checkpoint for the next, as after a restart.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from changeflow import schemas
+from changeflow.sources import lake
 
 
 def topic_records(records: DataFrame) -> DataFrame:
@@ -20,27 +24,24 @@ def topic_records(records: DataFrame) -> DataFrame:
     return records.select(*[f.name for f in schemas.BROKER_RECORD]).distinct()
 
 
-def stage_slices(spark: SparkSession, records: DataFrame, path: str, slices: int,
-                 first: int = 0, last: int | None = None) -> int:
-    """Append slices ``first``..``last`` of the topic, cut into ``slices`` equal spans
-    of record time, to ``path`` one after another (file times keep their order).
-    Returns the number of slices written."""
-    topic = topic_records(records)
-    bounds = topic.agg(F.min(F.unix_micros("timestamp")).alias("lo"),
-                       F.max(F.unix_micros("timestamp")).alias("hi")).first()
-    if bounds["lo"] is None:
-        return 0
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    step = max(1, (hi - lo) // slices + 1)
-    tagged = topic.withColumn("_slice", F.floor((F.unix_micros("timestamp") - F.lit(lo)) / step))
-    last = slices - 1 if last is None else last
-    for k in range(first, last + 1):
-        part = tagged.where(F.col("_slice") == k).drop("_slice")
-        part.coalesce(1).write.mode("append").parquet(path)
-    return last - first + 1
-
-
-def file_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """A stream of broker records from a folder of Parquet files."""
-    return (spark.readStream.schema(schemas.BROKER_RECORD)
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(path))
+def incoming_files(spark: SparkSession, path: str) -> DataFrame:
+    """Broker records of the Parquet files that arrive in a folder, as a streaming source."""
+    return spark.readStream.schema(schemas.BROKER_RECORD).parquet(path)
+
+
+def replay(records: DataFrame, path: str, slices: int, start: Callable[[DataFrame], StreamingQuery]) -> None:
+    """Deliver ``records`` in ``slices`` equal spans of record time to the query that ``start``
+    starts over its source.  ``start`` must drain what is there and stop.  The copy of the
+    topic below ``path``, a new folder, is removed in the end."""
+    spark = records.sparkSession
+    topic = topic_records(records).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        micros = F.unix_micros("timestamp")
+        low, high = topic.agg(F.min(micros), F.max(micros)).first()
+        step = ((high or 0) - (low or 0)) // slices + 1
+        for k in range(slices if low is not None else 0):
+            topic.where(F.floor((micros - low) / step) == k).write.mode("append").parquet(path)
+            start(incoming_files(spark, path)).awaitTermination()
+    finally:
+        topic.unpersist()
+        lake.remove(spark, path)

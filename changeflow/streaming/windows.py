@@ -4,7 +4,7 @@ Changes are counted per one-minute window of their own event time.  The watermar
 trails the latest event time seen by ten minutes; a row whose event time is older
 than the watermark when its micro-batch runs is dropped, which bounds the state the
 aggregation keeps.  Updated windows are written after every batch, so windows still
-open when the stream stops are reported with their counts so far.
+open when the query stops are reported with their counts so far.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ def run_windowed(records: DataFrame, path: str, checkpoint: str, **kwargs) -> St
 
 def final_counts(spark: SparkSession, path: str) -> DataFrame:
     """Each window's count from the last batch that updated it."""
-    table = spark.read.parquet(path)
+    table = lake.scan(spark, path, "window_start timestamp, window_end timestamp, edits bigint, batch_id bigint")
     latest = Window.partitionBy("window_start").orderBy(F.col("batch_id").desc())
     return (table.withColumn("_n", F.row_number().over(latest)).where(F.col("_n") == 1)
             .select("window_start", "window_end", "edits"))
