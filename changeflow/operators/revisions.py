@@ -3,7 +3,7 @@ page, and breaks where a revision's parent is not the previous revision seen for
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions import clock
@@ -17,7 +17,7 @@ REVISION = ["revision", "text_size", "editor_name", "event_timestamp", "kafka_to
 def page_revisions(records: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Events that made a revision of a page, bots included: PAGE and REVISION columns.  Copies
     of a record stay, as nothing here counts them."""
-    fields = [*PAGE, "revision_after", "text_size_after", "editor_name", "event_timestamp", *(extra or [])]
+    fields = [*PAGE, "revision_after", "text_size_after", "editor_name", "event_timestamp"]
     events = refine.parsed_events(records, fields)
     made = events.where(F.col("server_name").isNotNull() & F.col("article_title").isNotNull() & F.col("revision_after").isNotNull())
     return made.withColumnsRenamed({"revision_after": "revision", "text_size_after": "text_size"}).select(*PAGE, *REVISION, *(extra or []))
@@ -73,3 +73,53 @@ def chain_breaks(events: DataFrame, block_width: int = 4096) -> DataFrame:
                              & (F.col("revision_before") != F.col("previous_after")))
     return breaks.select("server_name", "article_title", "revision_before", "revision_after",
                          "previous_after")
+
+
+def text_by_host_hour(rows: DataFrame) -> DataFrame:
+    """Per host and hour with events: how many pages it had by then and how much text they held.
+
+    ``rows`` are page revisions with ``kafka_timestamp``.  Each page adds the change of its
+    text in the hours in which it changed, and a host's state is the running sum."""
+    state = _newest_first("text_size")
+    hourly = rows.groupBy(*PAGE, clock.hour_of(F.col("kafka_timestamp")).alias("hour")).agg(F.min(state).alias("best"))
+    # A page has one row per hour, however often it was changed.
+    pages = Window.partitionBy(*PAGE).orderBy("hour")
+    known = hourly.withColumn("state", F.min("best").over(pages.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    before = F.lag("state").over(pages)
+    size = lambda s: F.coalesce(s["text_size"], F.lit(0))
+    moves = known.select("server_name", "hour", before.isNull().cast("long").alias("pages"),
+                         (size(F.col("state")) - size(before)).alias("text_size"))
+    per_hour = moves.groupBy("server_name", "hour").agg(F.sum("pages").alias("pages"), F.sum("text_size").alias("text_size"))
+    so_far = Window.partitionBy("server_name").orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_hour.select("server_name", "hour", *(F.sum(c).over(so_far).alias(c) for c in ("pages", "text_size")))
+
+
+def changes_since(rows: DataFrame, block_width: int = 4096) -> DataFrame:
+    """Per page and human editor of it, what others changed after the editor's last revision.
+
+    ``rows`` are page revisions with ``bot``.  Events of the same revision count as one, the
+    first by coordinates.  Revisions are counted in blocks of successive ids, so that a page
+    with very many of them is not sorted by one task."""
+    first = F.min(F.struct("kafka_topic", "kafka_partition", "kafka_offset", "text_size", "editor_name", "bot")).alias("r")
+    made = rows.groupBy(*PAGE, "revision").agg(first).select(
+        *PAGE, "revision", F.floor(F.col("revision") / block_width).alias("block"), "r.text_size", "r.editor_name", "r.bot").checkpoint()
+
+    human = F.max((~F.coalesce("bot", F.lit(False))).cast("int"))
+    editors = (made.where(F.col("editor_name").isNotNull()).groupBy(*PAGE, "editor_name")
+               .agg(F.max("revision").alias("last_own_revision"), F.max_by(F.struct("text_size"), "revision").alias("own"), human.alias("human")))
+    # Editors whose last revision is newer are those who changed the page since.
+    newer_editors = _after(editors.withColumn("block", F.floor(F.col("last_own_revision") / block_width)), "last_own_revision", "new_editors")
+    newest = made.groupBy(*PAGE).agg(F.max("revision").alias("newest_revision"), F.max_by(F.struct("text_size"), "revision").alias("top"))
+    places = _after(made, "revision", "new_revisions").select(*PAGE, F.col("revision").alias("last_own_revision"), "new_revisions")
+    found = newer_editors.where("human = 1").join(newest, PAGE).where("newest_revision > last_own_revision").join(places, [*PAGE, "last_own_revision"])
+    return found.select(*PAGE, "editor_name", "last_own_revision", "newest_revision", "new_revisions", "new_editors",
+                        F.try_subtract(F.col("top.text_size"), F.col("own.text_size")).alias("size_change"))
+
+
+def _after(rows: DataFrame, revision: str, name: str) -> DataFrame:
+    """``name`` = rows of the same page with a greater ``revision``, counted block by block."""
+    later = Window.partitionBy(*PAGE).orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy(*PAGE, "block").agg(F.count(F.lit(1)).alias("_n")).select(*PAGE, "block", F.coalesce(F.sum("_n").over(later), F.lit(0)).alias("_later"))
+    within = Window.partitionBy(*PAGE, "block").orderBy(F.desc(revision))
+    return (rows.withColumn("_place", F.row_number().over(within) - 1).join(blocks, [*PAGE, "block"])
+            .withColumn(name, F.col("_place") + F.col("_later")).drop("_place", "_later", "block"))

@@ -139,6 +139,16 @@ def co_edit_components(spark: SparkSession, source: str) -> DataFrame:
             .select(F.col("node").alias("editor_name"), "component", "component_size"))
 
 
+def text_size_by_host_hour(spark: SparkSession, source: str) -> DataFrame:
+    """How much text the known pages of a host hold at the end of each hour."""
+    return revisions.text_by_host_hour(revisions.page_revisions(_records(spark, source), ["kafka_timestamp"]))
+
+
+def watchlist_digest(spark: SparkSession, source: str) -> DataFrame:
+    """What happened to the pages an editor changed since the editor's last change."""
+    return revisions.changes_since(revisions.page_revisions(_records(spark, source), ["bot"]))
+
+
 def revision_chains(spark: SparkSession, source: str) -> DataFrame:
     events = refine.event_rows(_records(spark, source),
                                ["server_name", "article_title", "revision_before", "revision_after"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from changeflow.plans import activity, consumer, dashboard, feed, gold, live, models, topic, traffic
+from changeflow.plans import activity, consumer, dashboard, feed, gold, live, models, periods, topic, traffic
 
 JOBS = {
     # Topic, Bronze, Silver and quarantine
@@ -88,6 +88,10 @@ JOBS = {
     "streamed_article_totals": live.streamed_article_totals,
     "live_medallion": live.live_medallion,
     "page_current_state": live.page_current_state,
+    "text_size_by_host_hour": activity.text_size_by_host_hour,
+    "watchlist_digest": activity.watchlist_digest,
+    "period_kpis": periods.period_kpis,
+    "period_top_articles": periods.period_top_articles,
     # Models
     "bot_classifier": models.bot_classifier,
     "traffic_forecast": models.traffic_forecast,
