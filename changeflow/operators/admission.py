@@ -45,19 +45,31 @@ def decided(frames: DataFrame) -> DataFrame:
     return staged
 
 
-def stamped(decisions: DataFrame, now: Column | None = None) -> DataFrame:
-    """Sent frames as publishable records: ``record_key`` = UTF-8 title (empty bytes
-    without one) and ``payload`` = the object with ``ingestion_timestamp`` set to
-    ``now``, every other field kept."""
-    now = now if now is not None else F.current_timestamp()
+def _with_stamp(payload: Column, doc: Column, stamp: Column) -> Column:
+    """An object's text with ``ingestion_timestamp`` set to ``stamp``.
+
+    All other text stays as it came, so numbers of any size keep their value.  An earlier
+    stamp is replaced where it stands if the text names it once, with a plain value; only
+    objects that name it otherwise are written anew from their parsed fields."""
+    field = F.concat(F.lit('"ingestion_timestamp":"'), stamp, F.lit('"'))
+    start = F.regexp_replace(payload, r"[ \t\r\n]*\}[ \t\r\n]*$", "")
+    appended = F.concat(start, F.when(start.rlike(r"^[ \t\r\n]*\{$"), F.lit("")).otherwise(F.lit(",")), field, F.lit("}"))
+    plain = r'"ingestion_timestamp"[ \t\r\n]*:[ \t\r\n]*("(\\.|[^"\\])*"|[^"\[{,}\s]+)'
+    named = F.regexp_count(payload, F.lit('"ingestion_timestamp"'))
+    kept = F.map_filter(F.try_variant_get(doc, "$[0]", "map<string,variant>"), lambda k, v: k != F.lit("ingestion_timestamp"))
+    anew = F.to_json(F.map_concat(kept, F.create_map(F.lit("ingestion_timestamp"), F.parse_json(F.concat(F.lit('"'), stamp, F.lit('"'))))))
+    return (F.when(F.try_variant_get(doc, J.json_path("ingestion_timestamp"), "variant").isNull(), appended)
+            .when((named == 1) & payload.rlike(plain), F.regexp_replace(payload, F.lit(plain), field)).otherwise(anew))
+
+
+def stamped(decisions: DataFrame, now: Column | None = None, keep: list[str] | None = None) -> DataFrame:
+    """Sent frames as publishable records: ``frame_id``, ``record_key`` = UTF-8 title (empty
+    bytes without one) and ``payload`` = the object with ``ingestion_timestamp`` set to
+    ``now``, every other field kept.  ``keep`` names more columns to carry."""
+    stamp = clock.iso_utc_text(now if now is not None else F.current_timestamp())
     sent = decisions.where(F.col("outcome") == SENT)
-    fields = F.try_variant_get(F.col("_doc"), "$[0]", "map<string,variant>")
-    kept = F.map_filter(fields, lambda k, v: k != F.lit("ingestion_timestamp"))
-    stamp_text = F.parse_json(F.concat(F.lit('"'), clock.iso_utc_text(now), F.lit('"')))
-    stamp = F.create_map(F.lit("ingestion_timestamp"), stamp_text)
-    body = F.to_json(F.map_concat(kept, stamp))
-    return sent.select("frame_id", F.encode(F.coalesce(F.col("title"), F.lit("")), "UTF-8")
-                       .alias("record_key"), body.alias("payload"))
+    return sent.select("frame_id", F.encode(F.coalesce(F.col("title"), F.lit("")), "UTF-8").alias("record_key"),
+                       _with_stamp(F.col("payload"), F.col("_doc"), stamp).alias("payload"), *(keep or []))
 
 
 def rejects(decisions: DataFrame) -> DataFrame:

@@ -47,47 +47,42 @@ def partition_lag(records: DataFrame, offsets: DataFrame) -> DataFrame:
     """Per logged (batch, topic, partition): records already published (timestamp at
     or before the batch's planning time) at offsets the batch left for later.
 
-    With the log's order (end offsets and planning times non-decreasing in batch id)
-    a record counts for exactly the batches from the first one planned after its
-    timestamp up to the one before the batch that read it, a contiguous run of the
-    partition's batches.  Runs become +1/-1 marks, and lag is a prefix sum over the
-    partition's batches: linear in records, with no record-by-batch pairs."""
-    log = batches.offset_ranges(offsets)
-    planned = batches.batch_ids(offsets)
-    rows = (log.drop("planned_at").join(planned, "batch_id")
-            .withColumn("_idx", F.row_number().over(
-                Window.partitionBy("topic", "kafka_partition").orderBy("batch_id"))))
-    # Batch that read each record, as an index into its partition's batches.
-    read = batches.assign_batches(records, offsets).join(
-        rows.select(F.col("topic").alias("kafka_topic"), "kafka_partition", "batch_id", "_idx"),
-        ["kafka_topic", "kafka_partition", "batch_id"]).withColumn("_hi", F.col("_idx") - 1).drop("_idx", "batch_id")
-    # First batch planned at or after each record's timestamp.
-    order = Window.orderBy("batch_id")
-    plan_times = planned.select("batch_id", F.unix_micros("planned_at").alias("_p")).withColumn(
-        "_prev", F.lag("_p").over(order))
-    first_batch = planned.agg(F.min("batch_id")).scalar()
-    first_p = planned.where(F.col("batch_id") == first_batch).agg(F.min(F.unix_micros("planned_at"))).scalar()
-    later = plan_times.where(F.col("_prev").isNotNull()).select(
-        F.col("batch_id").alias("_lo_batch"), (F.col("_prev") + 1).alias("_from"), (F.col("_p") + 1).alias("_to"))
-    stamped = read.withColumn("_ts", F.unix_micros("kafka_timestamp")).checkpoint()
-    early = stamped.where(F.col("_ts") <= first_p).select(*read.columns, first_batch.alias("_lo_batch"))
-    rest = intervals.interval_join(stamped.where(F.col("_ts") > first_p).select(*read.columns, "_ts"),
-                                   F.col("_ts"), later, "_from", "_to")
-    lo = early.unionByName(rest.select(*read.columns, "_lo_batch"))
-    lo = lo.join(rows.select(F.col("topic").alias("kafka_topic"), "kafka_partition",
-                             F.col("batch_id").alias("_lo_batch"), F.col("_idx").alias("_lo")),
-                 ["kafka_topic", "kafka_partition", "_lo_batch"])
-    runs = lo.where(F.col("_lo") <= F.col("_hi"))
-    marks = (runs.select("kafka_topic", "kafka_partition", F.col("_lo").alias("_idx"), F.lit(1).alias("_d"))
-             .unionByName(runs.select("kafka_topic", "kafka_partition", (F.col("_hi") + 1).alias("_idx"),
-                                      F.lit(-1).alias("_d")))
-             .groupBy("kafka_topic", "kafka_partition", "_idx").agg(F.sum("_d").alias("_d"))
-             .withColumnRenamed("kafka_topic", "topic"))
-    prefix = (Window.partitionBy("topic", "kafka_partition").orderBy("_idx")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    out = rows.join(marks, ["topic", "kafka_partition", "_idx"], "left")
-    out = out.withColumn("lag_records", F.sum(F.coalesce(F.col("_d"), F.lit(0))).over(prefix).cast("long"))
-    return out.select("batch_id", "topic", "kafka_partition", "end_offset", "lag_records")
+    A record was left by the batches before the one that read it, from the first that was
+    planned after the record was published.  That is a run of successive batches, which two
+    marks describe, and lag is their prefix sum over a partition's batches.  A batch inside a
+    run that was planned out of order, before the record was published, is corrected
+    afterwards.  Records are first counted by reading batch and planning time, so none meets
+    batch after batch."""
+    part = ["topic", "kafka_partition"]
+    planned = batches.batch_ids(offsets).select("batch_id", F.unix_micros("planned_at").alias("_time"))
+    # One row per batch: its planning times in order, each with the span of time since the last.
+    times = planned.select("_time").distinct().select(
+        "_time", F.row_number().over(Window.orderBy("_time")).alias("_rank"),
+        (F.coalesce(F.lag("_time").over(Window.orderBy("_time")), F.lit(-(1 << 61))) + 1).alias("_from"), (F.col("_time") + 1).alias("_to"))
+    log = batches.offset_ranges(offsets).select("batch_id", *part, "end_offset").distinct()
+    order = Window.partitionBy(*part).orderBy("batch_id")
+    rows = (log.join(planned, "batch_id").join(times.select("_time", "_rank"), "_time")
+            .withColumn("_idx", F.row_number().over(order)).withColumn("_peak", F.max("_rank").over(order))
+            .select("batch_id", *part, "end_offset", "_idx", "_rank", "_peak", F.coalesce(F.lag("_peak").over(order), F.lit(0)).alias("_before")).checkpoint())
+
+    read = batches.assign_batches(records, offsets).withColumnRenamed("kafka_topic", "topic").join(rows.select(*part, "batch_id", "_idx"), [*part, "batch_id"])
+    # _rank of a record is that of the first planning time at or after it.
+    read = read.select(*part, F.col("_idx").alias("_reader"), F.unix_micros("kafka_timestamp").alias("_ts"))
+    read = (intervals.interval_join(read, F.col("_ts"), times.select("_rank", "_from", "_to"), "_from", "_to")
+            .groupBy(*part, "_reader", "_rank").agg(F.count(F.lit(1)).alias("_n")).checkpoint())
+
+    first = rows.where("_peak > _before").select(*part, F.col("_idx").alias("_first"), F.explode(F.sequence(F.col("_before") + 1, F.col("_peak"))).alias("_rank"))
+    runs = read.join(first, [*part, "_rank"]).where("_first < _reader")
+    marks = (runs.select(*part, F.inline(F.array(F.struct(F.col("_first").alias("_idx"), F.col("_n").alias("_d")),
+                                                 F.struct(F.col("_reader").alias("_idx"), (-F.col("_n")).alias("_d")))))
+             .groupBy(*part, "_idx").agg(F.sum("_d").alias("_d")))
+    early = rows.where("_rank < _peak").select(*part, "_idx", F.explode(F.sequence(F.col("_rank") + 1, F.col("_peak"))).alias("_rank"))
+    wrong = early.join(read, [*part, "_rank"]).where("_reader > _idx").groupBy(*part, "_idx").agg(F.sum("_n").alias("_wrong"))
+
+    none = F.lit(0)
+    so_far = F.sum(F.coalesce("_d", none)).over(Window.partitionBy(*part).orderBy("_idx").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    out = rows.join(marks, [*part, "_idx"], "left").withColumn("_lag", so_far).join(wrong, [*part, "_idx"], "left")
+    return out.select("batch_id", *part, "end_offset", (F.col("_lag") - F.coalesce("_wrong", none)).cast("long").alias("lag_records"))
 
 
 def resume_plan(offsets: DataFrame, commits: DataFrame) -> DataFrame:

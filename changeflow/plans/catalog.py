@@ -77,6 +77,7 @@ JOBS = {
     "admission_rejects": feed.admission_rejects,
     "admission_counts": feed.admission_counts,
     "feed_admission": feed.feed_admission,
+    "captures_to_gold": feed.captures_to_gold,
     # Consumer logs
     "batch_report": consumer.batch_report,
     "batch_latency": consumer.batch_latency,

@@ -18,9 +18,9 @@ def read_capture_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def publish_to_folder(records: DataFrame, path: str, topic: str) -> None:
-    """Write keyed records in the Kafka record layout (key, value, topic) to a folder,
-    the offline form of publishing to the change topic."""
-    out = records.select(F.col("record_key").alias("key"), F.col("payload").cast("binary").alias("value"),
+    """Write keyed records in the Kafka record layout (key, value, topic) to a folder, with
+    their ``frame_id``: the offline form of publishing to the change topic."""
+    out = records.select("frame_id", F.col("record_key").alias("key"), F.col("payload").cast("binary").alias("value"),
                          F.lit(topic).alias("topic"))
     out.write.mode("overwrite").parquet(path)
 
@@ -59,6 +59,6 @@ def kafka_source_options(brokers: str, topic: str, starting: str = "latest",
     return opts
 
 
-def kafka_stream(spark: SparkSession, brokers: str, topic: str, **options) -> DataFrame:
-    """A stream of broker records from Kafka (needs the Spark Kafka connector)."""
+def kafka_records(spark: SparkSession, brokers: str, topic: str, **options) -> DataFrame:
+    """Broker records as they arrive in Kafka (needs the Spark Kafka connector)."""
     return spark.readStream.format("kafka").options(**kafka_source_options(brokers, topic, **options)).load()
