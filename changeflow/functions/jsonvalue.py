@@ -78,11 +78,6 @@ def typed(wrapped: Column, path: str, kind: str) -> Column:
     raise ValueError(f"unknown JSON field kind {kind!r}")
 
 
-def field_present(wrapped: Column, path: str) -> Column:
-    """True when the field exists (JSON null included)."""
-    return F.try_variant_get(wrapped, path, "variant").isNotNull()
-
-
 def field_mistyped(wrapped: Column, name: str, kind: str) -> Column:
     """True when a declared field is present, not null and of another JSON type."""
     path = json_path(name)

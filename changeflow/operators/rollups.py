@@ -97,19 +97,3 @@ GOLD_INPUTS = {
     "edits_by_language": ["server_name"],
     "edits_timeseries": ["kafka_timestamp"],
 }
-
-
-def merged_hosts(partials: DataFrame) -> DataFrame:
-    """Host partials summed per host, as ``total_edits``."""
-    return (partials.groupBy("wiki_language")
-            .agg(F.sum("edit_count").cast("long").alias("total_edits")))
-
-
-def compact(partials: DataFrame, table: GoldTable, cutoff: int) -> DataFrame:
-    """Partials of batches up to ``cutoff`` rolled up into one partial per key with
-    ``batch_id = cutoff``; later partials unchanged.  Merged totals are preserved."""
-    old = partials.where(F.col("batch_id") <= cutoff)
-    rolled = table.merge(old).withColumn("batch_id", F.lit(cutoff).cast("long"))
-    rest = partials.where(F.col("batch_id") > cutoff)
-    cols = ["batch_id", *table.keys, *table.measures, *table.derived]
-    return rolled.select(*cols).unionByName(rest.select(*cols))

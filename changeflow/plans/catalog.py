@@ -19,6 +19,7 @@ JOBS = {
     "late_events": topic.late_events,
     # Gold partials, merges, rankings and dashboard answers
     "dashboard_page": dashboard.dashboard_page,
+    "stored_dashboard_page": dashboard.stored_page,
     "gold_article_partials": gold.gold_article_partials,
     "gold_namespace_partials": gold.gold_namespace_partials,
     "gold_host_partials": gold.gold_host_partials,
@@ -89,6 +90,7 @@ JOBS = {
     "streamed_article_totals": live.streamed_article_totals,
     "live_medallion": live.live_medallion,
     "page_current_state": live.page_current_state,
+    "retract_unflagged_bots": gold.retract_unflagged_bots,
     "text_size_by_host_hour": activity.text_size_by_host_hour,
     "watchlist_digest": activity.watchlist_digest,
     "period_kpis": periods.period_kpis,

@@ -10,6 +10,9 @@ from changeflow.functions import clock
 from changeflow.operators import rollups, serving, traffic
 from changeflow.plans import gold
 from changeflow.sources import lake, tables
+from changeflow.streaming import medallion
+
+PAGE_TABLES = ["top_articles", "edits_by_language", "edits_timeseries"]
 
 
 def _figures(section: str, rows: DataFrame, position: str, label, value: str) -> DataFrame:
@@ -50,8 +53,13 @@ def stored_page(spark: SparkSession, source: str) -> DataFrame:
     return page(*(table.join(done, "batch_id", "left_semi") for table in (articles, hosts, minutes)))
 
 
+def live_page(spark: SparkSession, root: str) -> DataFrame:
+    """The page from the tables that the streaming medallion writer keeps below ``root``."""
+    return page(*(medallion.read(spark, root, f"gold/{name}") for name in PAGE_TABLES))
+
+
 def dashboard_page(spark: SparkSession, source: str) -> DataFrame:
     """Rebuild the three Gold tables that the page reads, then answer it from them."""
-    for build in (gold.gold_article_partials, gold.gold_host_partials, gold.gold_minute_partials):
-        build(spark, source).unpersist()
+    for built in gold.build_partials(spark, source, PAGE_TABLES).values():
+        built.unpersist()
     return stored_page(spark, source)

@@ -13,7 +13,7 @@ from changeflow import schemas
 from changeflow.functions import clock, text
 from changeflow.operators import batches, refine, rollups, serving
 from changeflow.session import dataset_root, prepare
-from changeflow.sources import lake, tables
+from changeflow.sources import lake, merged, tables
 
 GOLD_SCHEMAS = {
     "top_articles": schemas.GOLD_ARTICLES,
@@ -44,18 +44,28 @@ def _title_order(count: str):
 
 # Per-batch Gold partials ------------------------------------------------------------
 
+def build_partials(spark: SparkSession, source: str, names: list[str]) -> dict[str, DataFrame]:
+    """Rebuild Gold partial tables from the whole topic, all from one parse: written
+    partitioned by batch (a full rewrite, so a rerun writes no row twice) and returned from
+    the persisted result instead of listing every batch partition again."""
+    fields = list(dict.fromkeys(f for name in names for f in rollups.GOLD_INPUTS[name]))
+    silver = _silver_batched(spark, source, fields)
+    if len(names) > 1:
+        silver = silver.persist(StorageLevel.MEMORY_AND_DISK)
+    built = {}
+    for name in names:
+        cols = [f.name for f in GOLD_SCHEMAS[name]]
+        built[name] = rollups.GOLD_TABLES[name].partial(silver, by=["batch_id"]).select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+        path = gold_path(spark, source, name)
+        lake.write_batches(built[name], path)
+        restore_batches(spark, path)
+    if len(names) > 1:
+        silver.unpersist()
+    return built
+
+
 def _gold_partials(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """Rebuild one Gold partial table from the whole topic: written partitioned by
-    batch (a full rewrite, so a rerun writes no row twice) and returned from the
-    persisted result instead of listing every batch partition again."""
-    table = rollups.GOLD_TABLES[name]
-    silver = _silver_batched(spark, source, rollups.GOLD_INPUTS[name])
-    cols = [f.name for f in GOLD_SCHEMAS[name]]
-    partials = table.partial(silver, by=["batch_id"]).select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
-    path = gold_path(spark, source, name)
-    lake.write_batches(partials, path)
-    restore_batches(spark, path, None)
-    return partials
+    return build_partials(spark, source, [name])[name]
 
 
 def gold_article_partials(spark: SparkSession, source: str) -> DataFrame:
@@ -108,6 +118,47 @@ def language_code_counts(spark: SparkSession, source: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("edit_count")))
 
 
+def article_counts_by_editor(silver: DataFrame, known_bots: DataFrame) -> DataFrame:
+    """Per title: Silver rows, and how many of them known bots (``editor_name``) made."""
+    bots = known_bots.select("editor_name", F.lit(1).alias("is_bot"))
+    # Few rows per title and editor remain to be joined, whatever either of them holds.
+    counts = silver.groupBy("article_title", "editor_name").agg(F.count(F.lit(1)).alias("edits"))
+    return (counts.join(bots, "editor_name", "left").groupBy("article_title")
+            .agg(F.sum("edits").alias("counted_edits"), F.coalesce(F.sum(F.col("edits") * F.col("is_bot")), F.lit(0)).alias("retracted_edits")))
+
+
+def correct_totals(table: merged.MergedTable, wanted: DataFrame) -> DataFrame:
+    """Bring stored article totals to ``wanted`` by adding the differences, so that a repeated
+    correction adds nothing.  Returns the corrected table."""
+    keys, sums = ["article_title"], ["counted_edits", "retracted_edits"]
+    stored = table.rows().select(*keys, *(-F.col(c) for c in sums))
+    changes = merged_counts(wanted.select(*keys, *sums).unionAll(stored)).where("counted_edits != 0 OR retracted_edits != 0").checkpoint()
+    if not changes.isEmpty():
+        table.add(changes, 1 + (table.last("corrections") or 0), "corrections")
+    return table.rows()
+
+
+def merged_counts(rows: DataFrame) -> DataFrame:
+    sums = ["counted_edits", "retracted_edits"]
+    return rows.groupBy("article_title").agg(*(F.sum(c).cast("long").alias(c) for c in sums))
+
+
+def retract_unflagged_bots(spark: SparkSession, source: str) -> DataFrame:
+    """Take changes of known bots whose bot flag was missing out of the stored article totals.
+
+    A known bot is an editor with at least one change flagged as a bot's and none flagged as
+    a human's.  The stored table keeps what was counted and what was taken back."""
+    prepare(spark)
+    events = refine.event_rows(tables.broker_records(spark, source), ["article_title", "editor_name"]).persist(StorageLevel.MEMORY_AND_DISK)
+    bots = (events.where(F.col("editor_name").isNotNull() & F.col("bot").isNotNull()).groupBy("editor_name")
+            .agg(F.min("bot").alias("only_bot")).where("only_bot"))
+    table = merged.MergedTable(spark, f"{dataset_root(spark, source)}/gold/article_totals",
+                               "article_title string, counted_edits bigint, retracted_edits bigint", merged_counts)
+    stored = correct_totals(table, article_counts_by_editor(events.where(refine.is_human(F.col("bot"))), bots))
+    events.unpersist()
+    return stored.select("article_title", "counted_edits", "retracted_edits", (F.col("counted_edits") - F.col("retracted_edits")).alias("total_edits"))
+
+
 # Rankings ---------------------------------------------------------------------------
 
 def top_articles(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
@@ -222,51 +273,51 @@ COMPACTION_POINTER = ".compaction.json"
 NOT_COMPACTED = {"cutoff": None}
 
 
-def restore_batches(spark: SparkSession, path: str, changed_from: int | None) -> None:
-    """Let readers see single batches again after some that a compaction rolled up were
-    rewritten: those from ``changed_from`` on, or all (None).  The live table keeps every
-    batch, so nothing is lost, and the table can be compacted anew."""
+def _compaction(spark: SparkSession, path: str) -> dict:
     pointer = lake.read_text_file(spark, f"{path}{COMPACTION_POINTER}")
-    cutoff = json.loads(pointer)["cutoff"] if pointer else None
-    if cutoff is not None and (changed_from is None or changed_from <= cutoff):
+    return json.loads(pointer) if pointer else NOT_COMPACTED
+
+
+def restore_batches(spark: SparkSession, path: str) -> None:
+    """Let readers see single batches again, after all that a compaction rolled up were rewritten."""
+    if _compaction(spark, path)["cutoff"] is not None:
         lake.write_text_file(spark, f"{path}{COMPACTION_POINTER}", json.dumps(NOT_COMPACTED))
 
 
 def read_article_partials(spark: SparkSession, path: str) -> DataFrame:
     """The article partial table as readers see it.  After a compaction the pointer
-    file names a compacted copy of batches up to the cutoff; readers take that copy
+    file names the rolled-up partials of batches up to the cutoff; readers take these
     and only later batches from the live table, so they never see both forms."""
     schema = schemas.GOLD_ARTICLES
     cols = [f.name for f in schema]
-    pointer = lake.read_text_file(spark, f"{path}{COMPACTION_POINTER}")
-    live = lake.scan(spark, path, schema)
-    info = json.loads(pointer) if pointer else NOT_COMPACTED
+    live, info = lake.scan(spark, path, schema), _compaction(spark, path)
     if info["cutoff"] is None:
         return live.select(*cols)
     compacted = lake.scan(spark, info["path"], schema).select(*cols)
     return compacted.unionByName(live.where(F.col("batch_id") > info["cutoff"]).select(*cols))
 
 
-def compact_article_partials(spark: SparkSession, path: str, cutoff: int) -> DataFrame:
-    """Roll up partials of batches up to ``cutoff`` into one per title, publish the
-    compacted copy, then switch readers to it with one pointer file.
+def compact_article_partials(spark: SparkSession, path: str, cutoff: int, free_space: bool = False) -> DataFrame:
+    """Roll up partials of batches up to ``cutoff`` into one per title, switch readers to
+    these with one pointer file and, with ``free_space``, remove the batches they replace.
+    Only a run that wrote the table itself may ask for that.
 
     Rolled-up batches cannot be told apart again, so a lower cutoff than the last is
     refused; the same one changes nothing."""
-    pointer = lake.read_text_file(spark, f"{path}{COMPACTION_POINTER}")
-    reached = (json.loads(pointer) if pointer else NOT_COMPACTED)["cutoff"]
+    reached = _compaction(spark, path)["cutoff"]
     if reached is not None and cutoff < reached:
         raise ValueError(f"batches up to {reached} are already compacted; {cutoff} is lower")
     if cutoff == reached:
         return read_article_partials(spark, path)
-    current = read_article_partials(spark, path)
-    old = current.where(F.col("batch_id") <= cutoff)
+    old = read_article_partials(spark, path).where(F.col("batch_id") <= cutoff)
     rolled = rollups.ARTICLES.merge(old).withColumn("batch_id", F.lit(cutoff).cast("long"))
     target = f"{path}_compacted/through={cutoff}"
     lake.write_table(rolled.select("article_title", "total_edits", "batch_id").coalesce(
         max(1, spark.sparkContext.defaultParallelism)), target, ["batch_id"])
-    lake.write_text_file(spark, f"{path}{COMPACTION_POINTER}",
-                         json.dumps({"cutoff": cutoff, "path": target}))
+    lake.write_text_file(spark, f"{path}{COMPACTION_POINTER}", json.dumps({"cutoff": cutoff, "path": target}))
+    if free_space:
+        for folder in lake.batch_folders(spark, path, cutoff):
+            lake.remove(spark, folder)
     return read_article_partials(spark, path)
 
 
@@ -279,7 +330,8 @@ def gold_compaction(spark: SparkSession, source: str, cutoff: int | None = None)
         bounds = tables.batch_offsets(spark, source).agg(
             F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).first()
         cutoff = int(((bounds["lo"] or 0) + (bounds["hi"] or 0)) // 2)
-    return compact_article_partials(spark, gold_path(spark, source, "top_articles"), cutoff).select(
+    path = gold_path(spark, source, "top_articles")
+    return compact_article_partials(spark, path, cutoff, free_space=True).select(
         "batch_id", "article_title", "total_edits")
 
 
@@ -287,39 +339,43 @@ def gold_backfill(spark: SparkSession, source: str, from_batch: int | None = Non
                   to_batch: int | None = None) -> DataFrame:
     """Rebuild Silver and the four Gold partial tables of batches ``from_batch`` to
     ``to_batch`` from the stored records, replacing only those batches' partitions.
-    Defaults: the middle third of the logged batches."""
+    Defaults: the middle third of the logged batches.
+
+    Article partials that a compaction rolled up together with a rebuilt batch cannot be
+    corrected one by one, so those batches' article partials are rebuilt as well."""
     prepare(spark)
     offsets = tables.batch_offsets(spark, source)
+    lo, hi = (int(x or 0) for x in offsets.agg(F.min("batch_id"), F.max("batch_id")).first())
     if from_batch is None or to_batch is None:
-        bounds = offsets.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).first()
-        lo, hi = int(bounds["lo"] or 0), int(bounds["hi"] or 0)
-        span = max(0, hi - lo)
-        from_batch, to_batch = lo + span // 3, lo + (2 * span) // 3
+        from_batch, to_batch = lo + (hi - lo) // 3, lo + 2 * (hi - lo) // 3
     if from_batch > to_batch:
         raise ValueError("from_batch must not exceed to_batch")
-    in_range = offsets.where(F.col("batch_id").between(from_batch, to_batch))
-    # Only offsets the range covers are read; the spans below prune the scan.
-    spans = (in_range.groupBy("topic", "kafka_partition")
-             .agg(F.min("start_offset").alias("lo"), F.max("end_offset").alias("hi")).collect())
-    records = tables.broker_records(spark, source)
-    if spans:
-        keep = F.lit(False)
-        for s in spans:
-            keep = keep | ((F.col("topic") == s["topic"]) & (F.col("partition") == s["kafka_partition"])
-                           & (F.col("offset") >= s["lo"]) & (F.col("offset") < s["hi"]))
-        records = records.where(keep)
-    else:
-        records = records.where(F.lit(False))
-    root = dataset_root(spark, source)
-    silver = (batches.assign_batches(refine.silver_rows(records), in_range)
-              .select(*refine.SILVER_ORDER, "batch_id").persist(StorageLevel.MEMORY_AND_DISK))
-    lake.replace_batches(silver, f"{root}/silver", from_batch, to_batch)
-    for name, table in rollups.GOLD_TABLES.items():
-        lake.replace_batches(table.partial(silver, by=["batch_id"]), gold_path(spark, source, name),
-                             from_batch, to_batch)
-    silver.unpersist()
     path = gold_path(spark, source, "top_articles")
-    restore_batches(spark, path, from_batch)
-    articles = lake.scan(spark, path, schemas.GOLD_ARTICLES)
-    return articles.where(F.col("batch_id").between(from_batch, to_batch)).select(
+    cutoff = _compaction(spark, path)["cutoff"]
+    rolled_up = cutoff is not None and from_batch <= cutoff
+    first, last = (min(lo, from_batch), max(to_batch, cutoff)) if rolled_up else (from_batch, to_batch)
+
+    logged = offsets.where(F.col("batch_id").between(first, last))
+    records = _records_of(tables.broker_records(spark, source), logged)
+    wide = (batches.assign_batches(refine.silver_rows(records), logged)
+            .select(*refine.SILVER_ORDER, "batch_id").persist(StorageLevel.MEMORY_AND_DISK))
+    asked = wide.where(F.col("batch_id").between(from_batch, to_batch))
+    lake.replace_batches(asked, f"{dataset_root(spark, source)}/silver", from_batch, to_batch)
+    for name, table in rollups.GOLD_TABLES.items():
+        rows, ends = (wide, (first, last)) if name == "top_articles" else (asked, (from_batch, to_batch))
+        lake.replace_batches(table.partial(rows, by=["batch_id"]), gold_path(spark, source, name), *ends)
+    if rolled_up:
+        restore_batches(spark, path)
+    wide.unpersist()
+    return lake.scan(spark, path, schemas.GOLD_ARTICLES).where(F.col("batch_id").between(from_batch, to_batch)).select(
         "batch_id", "article_title", "total_edits")
+
+
+def _records_of(records: DataFrame, logged: DataFrame) -> DataFrame:
+    """The records in the span of offsets that the logged batches cover; the span prunes the scan."""
+    keep = F.lit(False)
+    for s in (logged.groupBy("topic", "kafka_partition")
+              .agg(F.min("start_offset").alias("lo"), F.max("end_offset").alias("hi")).collect()):
+        keep = keep | ((F.col("topic") == s["topic"]) & (F.col("partition") == s["kafka_partition"])
+                       & (F.col("offset") >= s["lo"]) & (F.col("offset") < s["hi"]))
+    return records.where(keep)

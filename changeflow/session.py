@@ -20,6 +20,15 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+def storage_settings(endpoint: str | None = None, path_style: bool = False) -> dict[str, str]:
+    """Settings for S3-compatible storage at ``endpoint``.  Credentials come from the cluster's
+    own providers and are never set here."""
+    if not endpoint:
+        return {}
+    return {"spark.hadoop.fs.s3a.endpoint": endpoint, "spark.hadoop.fs.s3a.path.style.access": str(path_style).lower(),
+            "spark.hadoop.fs.s3a.connection.ssl.enabled": str(not endpoint.startswith("http://")).lower()}
+
+
 LAKE_ROOT_CONF = "spark.changeflow.lake.root"
 #: Number of tasks that parse a topic, for inputs with few large row groups; unset: one per split.
 PARSE_TASKS_CONF = "spark.changeflow.parse.tasks"

@@ -106,6 +106,14 @@ def remove(spark: SparkSession, path: str) -> None:
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
+def batch_folders(spark: SparkSession, path: str, last: int) -> list[str]:
+    """The folders of a table's batches up to ``last``."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id=*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    folders = [status.getPath().toString() for status in found or ()]
+    return [f for f in folders if f.rsplit("=", 1)[1].isdigit() and int(f.rsplit("=", 1)[1]) <= last]
+
+
 def claim_root(spark: SparkSession, root: str, owner: str) -> None:
     """Tie a table root to one owner (a writer's checkpoint): the first writer records
     it, and a different owner is refused.  Batch ids restart with a new checkpoint,
