@@ -43,7 +43,8 @@ def _is_star_forest(edges: DataFrame) -> bool:
     none: each component is then a star around its smallest node."""
     degree = edges.groupBy("u").agg(F.count(F.lit(1)).alias("_d"))
     branching = degree.where(F.col("_d") > 1).select("u")
-    chained = edges.join(degree.select(F.col("u").alias("v")), "v", "left_semi").select("u")
+    # A centre is looked up once, not once for each of its edges.
+    chained = edges.select(F.col("v").alias("u")).distinct().join(degree, "u", "left_semi")
     return branching.unionByName(chained).limit(1).count() == 0
 
 
