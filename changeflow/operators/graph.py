@@ -1,12 +1,12 @@
 """Connected components of an edge list, by alternating large-star and small-star
 rounds (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
 
-Every round is two aggregations and joins over edges, so a node with many neighbours
-is handled by partial aggregation and adaptive skew joins rather than one task, and
-the number of rounds grows with the logarithm of the component size, not its
-diameter.  Each round's edges are checkpointed to the cluster's checkpoint folder to
-cut lineage.  Nodes may be of any orderable type (structs included); each node's
-component is the smallest node in it.
+Every round is two aggregations and joins over edges.  A node with many neighbours never
+gathers them in one task: its least neighbour is found by partial aggregation and sent to
+the tasks that hold its edges.  The number of rounds grows with the logarithm of the
+component size, not its diameter.  Each round's edges are checkpointed to the cluster's
+checkpoint folder to cut lineage.  Nodes may be of any orderable type (structs included);
+each node's component is the smallest node in it.
 """
 
 from __future__ import annotations
@@ -19,22 +19,27 @@ def _symmetric(edges: DataFrame) -> DataFrame:
     return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    both = _symmetric(edges)
-    mins = both.groupBy("u").agg(F.min("v").alias("_m"))
-    joined = both.join(mins, "u").withColumn("_m", F.least(F.col("_m"), F.col("u")))
+def _with_least(edges: DataFrame, hub_degree: int) -> DataFrame:
+    """Edges with ``_m``, the least neighbour of ``u``.
+
+    A node with more than ``hub_degree`` edges would bring them all to one task of a join.
+    There are few such nodes, as all edges together bound their number.  So their least
+    neighbours go to every task, and their edges are dealt to the join by both ends."""
+    least = edges.groupBy("u").agg(F.min("v").alias("_m"), F.count(F.lit(1)).alias("_d"))
+    hubs = least.where(F.col("_d") > hub_degree).select("u", F.col("_m").alias("_hub"))
+    marked = edges.join(F.broadcast(hubs), "u", "left").withColumn("_lane", F.when(F.col("_hub").isNull(), 0).otherwise(F.xxhash64("v")))
+    found = marked.join(least.select("u", "_m", F.lit(0).cast("long").alias("_lane")), ["u", "_lane"], "left")
+    return found.select("u", "v", F.least(F.coalesce("_hub", "_m"), F.col("u")).alias("_m"))
+
+
+def _large_star(edges: DataFrame, hub_degree: int) -> DataFrame:
     # Repeated edges are harmless here: the small-star step aggregates and de-duplicates.
-    return joined.where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("_m").alias("v"))
+    return _with_least(_symmetric(edges), hub_degree).where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("_m").alias("v"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    both = _symmetric(edges)
-    lower = both.where(F.col("v") <= F.col("u"))
-    mins = lower.groupBy("u").agg(F.min("v").alias("_m"))
-    joined = lower.join(mins, "u").withColumn("_m", F.least(F.col("_m"), F.col("u")))
-    moved = joined.select(F.col("v").alias("u"), F.col("_m").alias("v"))
-    centre = mins.select("u", F.least(F.col("_m"), F.col("u")).alias("v"))
-    out = moved.unionByName(centre)
+def _small_star(edges: DataFrame, hub_degree: int) -> DataFrame:
+    joined = _with_least(_symmetric(edges).where(F.col("v") <= F.col("u")), hub_degree)
+    out = joined.select(F.col("v").alias("u"), F.col("_m").alias("v")).unionByName(joined.select("u", F.col("_m").alias("v")))
     return out.where(F.col("u") != F.col("v")).distinct()
 
 
@@ -54,8 +59,10 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
     # The work behind the edges runs once: nodes are listed from the checkpoint too.
     edges = edges.select("u", "v").distinct().checkpoint()
     current = edges.where(F.col("u") != F.col("v"))
+    # Rounds add no edges beyond one per node, so a few thousand nodes at most exceed this.
+    hub_degree = 1 + edges.count() // 1000
     while not _is_star_forest(current):
-        current = _small_star(_large_star(current)).checkpoint()
+        current = _small_star(_large_star(current, hub_degree).checkpoint(), hub_degree).checkpoint()
     # Every edge now points from a node to its component's smallest node.
     labels = current.select(F.col("u").alias("node"), F.col("v").alias("component"))
     everyone = edges.select(F.col("u").alias("node")).unionByName(edges.select(F.col("v").alias("node")))
