@@ -131,15 +131,15 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAP
     schema = f"doc_id bigint, {PIECES}" + ", ids binary" * with_ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = encoding.encoder(tokenizer, encoding.BEFORE_SPACED_WORD), np.array([end_id], "<u4").tobytes()
-        for part in frames.slices(batches, "text"):
+        encoder = encoding.encoder(tokenizer, spaced=True)
+        for part in frames.slices(batches, "text", encoding.SLICE_BYTES):
             rows = []
-            for key, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text"))):
-                ids, n = ids + end, len(ids) // 4 + 1
+            for key, ids in zip(part.column("doc_id").to_pylist(), encoding.per_text(*encoder.ended(part.column("text"), end_id))):
+                n = len(ids) // 4
                 cuts = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     held = ids[4 * a:4 * b]
-                    rows.append((key, piece, a, b - a, zlib.crc32(held), held))
+                    rows.append((key, piece, a, b - a, zlib.crc32(held), held.tobytes() if with_ids else None))
             columns = list(zip(*rows))[:5 + with_ids]
             kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],

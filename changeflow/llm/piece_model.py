@@ -9,20 +9,21 @@ from __future__ import annotations
 
 import functools
 import os
-import re
 import struct
 import zlib
 from array import array
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
-from changeflow.llm import encoding, frames
+from changeflow.llm import encoding, frames, words
 
 MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER, UNUSED, BYTE = range(1, 7)
@@ -116,38 +117,52 @@ class PieceEncoder(encoding.Encoder):
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "true"
         model = read_model(path)
-        self.tokenizer, self.normaliser, self.known = build(model), normaliser(model), {}
-        inner = any(MARK in piece.lstrip(MARK) for piece, _, _ in model.pieces)
+        self.tokenizer, self.normaliser = build(model), normaliser(model)
+        self.names = [piece for piece, _, _ in model.pieces]
         # Where no piece holds a marker after other characters, words never join.
-        self.cut = re.compile("(?!)" if inner else f"(?<=[^{MARK}])(?={MARK})")
+        self.apart = not any(MARK in piece.lstrip(MARK) for piece in self.names)
         self.original = sentencepiece.SentencePieceProcessor(model_file=path)
+        self.forget()
 
+    def forget(self) -> None:
+        super().forget()
         self.lossy: set[str] = set()    # pieces that decoding does not give back
 
-    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+    def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
         """Encode distinct pieces, and verify each by decoding it."""
-        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        ids = [x.ids for x in found]
-        plain = [piece.removeprefix(MARK).replace(MARK, " ") for piece in pieces]
-        self.lossy.update(p for p, a, b in zip(pieces, plain, self.tokenizer.decode_batch(ids, skip_special_tokens=False)) if a != b)
-        return [encoding.packed(x) for x in ids]
+        ids = [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        # Most are the names of their ids in a row; the others are decoded in full.
+        unsure = [i for i, found in enumerate(ids) if "".join(map(self.names.__getitem__, found)) != pieces[i]]
+        decoded = self.tokenizer.decode_batch([ids[i] for i in unsure], skip_special_tokens=False)
+        self.lossy.update(pieces[i] for i, text in zip(unsure, decoded) if text != pieces[i].removeprefix(MARK).replace(MARK, " "))
+        return ids
 
     def marked(self, texts: pa.Array) -> list[str]:
         return [self.normaliser.normalize_str(t) if t else "" for t in texts.to_pylist()]
 
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        return super().encode(pa.array(self.marked(texts), pa.string()))
-
-    def verified(self, texts: pa.Array) -> tuple[list[bytes], list[bool], list[bool]]:
+    def pieces(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Words of marked texts, each from its marker on."""
+        data, offsets = words.text_bytes(texts)
+        starts = np.zeros(len(data), bool)
+        if self.apart and len(data) > 5:
+            first, second, third = MARK.encode()
+            marks = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
+            starts[3:-2] = marks[3:] & ~marks[:-3]
+        return encoding.joined(data, offsets, starts)
+
+    def verified(self, texts: pa.Array) -> tuple[list[memoryview], list[bool], list[bool]]:
         """Ids of each text, whether the library gives the same for the text as it is, and
         whether decoding them gives the text back.  Words never join, so a text comes back if
         all its pieces do."""
-        marked = self.marked(texts)
-        ids = super().encode(pa.array(marked, pa.string()))
-        expected = self.original.encode([t or "" for t in texts.to_pylist()], num_threads=1)
-        equal = [a == encoding.packed(b) for a, b in zip(ids, expected)]
-        whole = [m == (MARK + t.replace(" ", MARK) if t else "") and (not self.lossy or self.lossy.isdisjoint(self.cut.split(m)))
-                 for m, t in zip(marked, (t or "" for t in texts.to_pylist()))]
+        marked, plain = self.marked(texts), [t or "" for t in texts.to_pylist()]
+        held = pa.array(marked, pa.string())
+        ids = encoding.per_text(*self.encode(held))
+        equal = [a == array("I", b).tobytes() for a, b in zip(ids, self.original.encode(plain, num_threads=1))]
+        whole = [m == (MARK + t.replace(" ", MARK) if t else "") for m, t in zip(marked, plain)]
+        if self.lossy:
+            pieces, before = self.pieces(held)
+            lost = np.append(0, np.cumsum(pc.is_in(pieces, pa.array(self.lossy, pa.string())).to_numpy(zero_copy_only=False)))[before]
+            whole = [w and not n for w, n in zip(whole, np.diff(lost))]
         return ids, equal, whole
 
 
@@ -162,7 +177,7 @@ def encode(docs: DataFrame, path: str, keep: list[str] | None = None) -> DataFra
 
     def run(texts: pa.Array) -> list:
         ids, parity, _ = encoder(path).verified(texts)
-        return [pa.array([array("I", x) for x in ids], pa.list_(pa.int32())), pa.array(parity)]
+        return [pa.array([np.frombuffer(x, "<i4") for x in ids], pa.list_(pa.int32())), pa.array(parity)]
 
     return frames.annotate(docs, "text", "ids array<int>, parity boolean", run, keep)
 

@@ -53,16 +53,15 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int,
     per row; NULL ids come first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoding.encoder(tokenizer, encoding.BETWEEN_WORDS)
+        encoder = encoding.encoder(tokenizer, spaced=False)
         width = max(encoder.tokenizer.get_vocab_size() - 1, end_id).bit_length()
-        end, shard, before = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId(), 0
-        for part in frames.slices(batches, "text"):
-            found = [ids + end for ids in encoder.encode(part.column("text"))]
-            ids = np.frombuffer(b"".join(found), "<u4")
+        shard, before = TaskContext.get().partitionId(), 0
+        for part in frames.slices(batches, "text", encoding.SLICE_BYTES):
+            ids, ends = encoder.ended(part.column("text"), end_id)
             yield pa.RecordBatch.from_pydict({
                 "shard": [shard], "first_token": [before], "n_tokens": [len(ids)],
                 "width": pa.array([width], pa.int32()), "doc_ids": [part.column("doc_id").to_pylist()],
-                "lengths": [[len(x) // 4 for x in found]],
+                "lengths": [np.diff(ends).tolist()],
                 "block_offsets": [list(range(0, (len(ids) * width + 7) // 8, BLOCK * width // 8))],
                 "payload": [pack(ids, width)]}, schema=ARROW_ROW)
             before += len(ids)
