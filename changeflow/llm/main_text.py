@@ -45,18 +45,27 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 GROUPS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th"}
 
 
-def _serves(tag: str, named: dict[str, str], inside_article: bool) -> bool:
-    """Whether class, id or role tell that an element is no content.
+#: Browsers limit nesting too; text below this depth belongs to the element at it.
+DEPTH = 200
+#: A template forgets nodes that fewer pages than one in this many have.
+RARE = 64
 
-    In an article only a class or role that says nothing else does.  Ids of headings and
-    sections are often made from the heading, such as "related-work", so only a section's
-    whole id counts, and only outside articles."""
+
+def _serves(tag: str, named: dict[str, str]) -> bool:
+    """Whether class, role or a section's id tell that an element is no content.
+
+    A mark must say nothing else: "sidebar" and "cookie-bar" do, "with-sidebar" and
+    "share-price" do not.  Ids of other elements are often made from a heading."""
     marks = f"{named.get('class', '')} {named.get('role', '')}".lower().split()
-    if inside_article or tag in HEADINGS:
-        words = [set(re.findall("[a-z]+", mark)) for mark in marks]
-        return any(w <= PURPOSE | PARTS and w & PURPOSE for w in words)
-    name = named.get("id", "").lower()
-    return not PURPOSE.isdisjoint([*re.split("[^a-z]+", " ".join(marks)), *([name] if tag == "section" else re.split("[^a-z]+", name))])
+    if tag in ("section", "div", "ul"):
+        marks += named.get("id", "").lower().split()
+    found = [set(re.findall("[a-z]+", mark)) for mark in marks]
+    return any(w <= PURPOSE | PARTS and w & PURPOSE for w in found)
+
+
+def _label_of(tag: str, named: dict[str, str]) -> str:
+    """Tag and classes; classes with digits are often made for one page."""
+    return ".".join([tag, *(c for c in named.get("class", "").split() if not re.search("[0-9]", c))])
 
 
 class Node:
@@ -68,16 +77,24 @@ class Node:
 
 class Tree(HTMLParser):
     """Block elements of a page with the runs of text in them, as [label, children] and plain
-    strings.  Inline markup and what is no content by its own markup leave no trace, and
-    elements left open are closed as browsers do."""
+    strings.  Inline markup and what is no content by its own markup leave no trace, unless it
+    holds an article or most of the text.  Elements left open are closed as browsers do."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open, self.words, self.silent = [Node("#root", "#root")], [], []
+        self.open, self.words, self.silent, self.doubtful = [Node("#root", "#root")], [], [], []
         self.root = self.open[0].content
         self.feed(html)
         self.close()
         self.end_run()
+        whole = sum(text_size(content) for content in (self.root, *(content for _, _, content in self.doubtful)))
+        # Inner elements come later, so they are back in place before those around them are weighed.
+        for around, place, content in reversed(self.doubtful):
+            if 2 * text_size(content) > whole or holds_article(content):
+                around.insert(place, content)
+
+    def parse_marked_section(self, i, report=1):
+        return self.parse_bogus_comment(i, report)  # as browsers read them
 
     def end_run(self) -> None:
         text = " ".join("".join(self.words).split())
@@ -116,11 +133,16 @@ class Tree(HTMLParser):
         named = {k: v or "" for k, v in attrs}
         inside_article = any(n.tag in ("article", "main") for n in self.open)
         hidden = "hidden" in named or named.get("aria-hidden") == "true" or "display:none" in named.get("style", "").replace(" ", "")
-        aside = (tag in ASIDE or hidden or tag == "header" and not inside_article
-                 or tag not in ("html", "body", "article", "main") and _serves(tag, named, any(n.tag == "article" for n in self.open)))
-        node = Node(tag, f"{tag}.{named['class']}" if named.get("class") else tag)
-        if not aside:
-            self.open[-1].content[1].append(node.content)
+        aside = (tag in ASIDE or tag == "header" and not inside_article
+                 or tag not in ("html", "body", "article", "main") and _serves(tag, named))
+        node, around = Node(tag, _label_of(tag, named)), self.open[-1].content
+        if aside and not hidden:
+            self.doubtful.append((around[1], len(around[1]), node.content))
+        elif not aside and not hidden:
+            if len(self.open) > DEPTH:
+                node.content = around
+            else:
+                around[1].append(node.content)
         self.open.append(node)
 
     def handle_startendtag(self, tag, attrs):
@@ -144,6 +166,15 @@ class Tree(HTMLParser):
             self.words.append(data)
 
 
+def text_size(content: list) -> int:
+    """Characters of text in an element."""
+    return sum(len(x) if isinstance(x, str) else text_size(x) for x in content[1])
+
+
+def holds_article(content: list) -> bool:
+    return any(not isinstance(x, str) and (x[0].partition(".")[0] in ("article", "main") or holds_article(x)) for x in content[1])
+
+
 def _label(node: list | str) -> str:
     return "#text" if isinstance(node, str) else node[0]
 
@@ -199,12 +230,21 @@ def merge(left: list, right: list, pages: Callable[[int, int], int] = operator.a
     return [left[0], pages(left[1], right[1]), left[2] if left[2] == right[2] else None, children]
 
 
+def common(node: list) -> list:
+    """A template without the nodes that few pages have, so that it stays small."""
+    node[3] = [common(child) for child in node[3] if RARE * child[1] >= node[1]]
+    return node
+
+
 def main_text(root: list, template: list | None) -> str:
     """Blocks of the page's content, joined by blank lines.
 
+    Where a page marks articles, the larger part of its text counts: that in articles, or that
+    around them if these are mere teasers.
+
     Left out is what says the same on all pages that have it, if these are at least two and
     most of those that have the element around it, and if that element changes."""
-    out: list[str] = []
+    out: list[tuple[bool, str]] = []
 
     def articles(node: list) -> Iterator[list]:
         for child in node[1]:
@@ -217,7 +257,7 @@ def main_text(root: list, template: list | None) -> str:
     marked = {id(node) for node in articles(root)}
 
     def walk(node: list, own: list | None, known: list | None, pairs: list[tuple] | None, inside: bool) -> None:
-        inside = inside or not marked or id(node) in marked
+        inside = inside or id(node) in marked
         pairs = {i: (j, below) for i, j, below in pairs or ()}
         for place, (_, run) in enumerate(itertools.groupby(node[1], key=_label)):
             run = list(run)
@@ -229,8 +269,7 @@ def main_text(root: list, template: list | None) -> str:
                 continue
             for child in run:
                 if isinstance(child, str):
-                    if inside:
-                        out.append(child)
+                    out.append((inside, child))
                 elif part and len(run) == 1:
                     walk(child, own[3][place], part, below[1], inside)
                 elif part:
@@ -242,7 +281,8 @@ def main_text(root: list, template: list | None) -> str:
     template = template if template and template[1] > 1 else None
     own = outline(root) if template else None
     walk(root, own, template, matching(own, template)[1] if template else None, False)
-    return "\n\n".join(out)
+    sizes = [sum(len(text) for inside, text in out if inside == part) for part in (False, True)]
+    return "\n\n".join(text for inside, text in out if inside == (bool(marked) and sizes[1] >= sizes[0]))
 
 
 def _host(url: str):
@@ -277,12 +317,14 @@ def templates(found: DataFrame) -> DataFrame:
             for host, text in zip(batch.column("host").to_pylist(), batch.column("outline").to_pylist()):
                 new = json.loads(text)
                 merged[host] = merge(merged[host], new) if host in merged else new
+                if merged[host][1] % RARE == 0:
+                    common(merged[host])
         yield pa.RecordBatch.from_arrays([pa.array(list(merged), pa.string()), pa.array(map(json.dumps, merged.values()), pa.string())],
                                          ["host", "template"])
 
     def join(rows):
         out = rows.iloc[:1].copy()
-        out["template"] = json.dumps(functools.reduce(merge, map(json.loads, sorted(rows["template"]))))
+        out["template"] = json.dumps(common(functools.reduce(merge, map(json.loads, sorted(rows["template"])))))
         return out
 
     distinct = found.where("outline IS NOT NULL").select("host", "outline").distinct()
