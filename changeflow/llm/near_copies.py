@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from changeflow.llm import frames, words
@@ -169,21 +170,20 @@ def shared_lists(rows: DataFrame, leaders: DataFrame) -> DataFrame:
     return lists(context.broadcast(bitmap(repeated))).join(leaders.select("gid"), "gid", "left_semi")
 
 
-def sets_of(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
-    """The whole shingle sets of the given documents (``id``).  A bitmap of the ids spares
-    other documents the work; the join then leaves exactly those asked for."""
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The compressed texts of the given documents (``id``).  A bitmap of the ids spares other
+    documents the work; the join then leaves exactly those asked for."""
     bits = docs.sparkSession.sparkContext.broadcast(bitmap(ids.select(F.xxhash64("id").alias("h"))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(level=9).compress
         for batch in batches:
             batch = batch.filter(pa.array(in_bitmap(bits.value, batch.column("h").to_numpy().view(np.uint64))))
             for part in frames.slices([batch], "text"):
-                sets = [x.view(np.int64) for x in shingle_sets(part.column("text"), width)]
-                ends = pa.array(np.cumsum([0, *map(len, sets)]).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.ListArray.from_arrays(ends, pa.array(np.concatenate(sets)))], ["id", "shingles"])
+                    [part.column("doc_id"), pa.array([compress((t or "").encode()) for t in part.column("text").to_pylist()], pa.binary())], ["id", "held"])
 
-    return docs.select("doc_id", "text", F.xxhash64("doc_id").alias("h")).mapInArrow(run, "id bigint, shingles array<bigint>")
+    return docs.select("doc_id", "text", F.xxhash64("doc_id").alias("h")).mapInArrow(run, "id bigint, held binary")
 
 
 def plausible(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
@@ -203,14 +203,32 @@ def plausible(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
 
 
 def verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (u, v) whose whole sets are similar enough.  ``pairs`` is read several times."""
+    """The pairs (u, v) whose whole sets are similar enough.  ``pairs`` is read several times.
+
+    Compressed texts travel, as they take half the space of their shingles, which are made
+    again where two texts meet."""
     ids = pairs.select(F.explode(F.array("u", "v")).alias("id")).distinct()
-    # Sets are as large as the texts: making them again for the second join costs less than keeping them.
-    sets = sets_of(docs, ids, width)
-    both = (pairs.join(sets.select(F.col("id").alias("u"), F.col("shingles").alias("a")), "u")
-            .join(sets.select(F.col("id").alias("v"), F.col("shingles").alias("b")), "v"))
-    shared = F.size(F.array_intersect("a", "b"))
-    return both.where(100 * shared >= percent * (F.size("a") + F.size("b") - shared)).select("u", "v")
+    texts = texts_of(docs, ids)
+    both = (pairs.join(texts.select(F.col("id").alias("u"), F.col("held").alias("a")), "u")
+            .join(texts.select(F.col("id").alias("v"), F.col("held").alias("b")), "v"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decompress, latest, known = zstandard.ZstdDecompressor().decompress, None, None
+
+        def shingles(held: pa.Scalar) -> np.ndarray:
+            return next(shingle_sets(pa.array([decompress(held.as_py()).decode()], pa.string()), width))
+
+        for batch in batches:
+            kept = []
+            for a, v, b in zip(batch.column("a"), batch.column("v").to_pylist(), batch.column("b")):
+                if v != latest:  # pairs with the same partner come one after another
+                    latest, known = v, shingles(b)
+                own = shingles(a)
+                shared = len(np.intersect1d(own, known, assume_unique=True))
+                kept.append(100 * shared >= percent * (len(own) + len(known) - shared))
+            yield batch.select(["u", "v"]).filter(pa.array(kept, pa.bool_()))
+
+    return both.select("u", "v", "a", "b").mapInArrow(run, "u bigint, v bigint")
 
 
 def _may_link(percent: int):
@@ -251,6 +269,7 @@ def components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     inner = members.where("id != gid").select(F.col("id").alias("u"), F.col("gid").alias("v"))
     near = frames.stored(plausible(stars.unionByName(inner).distinct(), rows, percent), "pairs")
     links = frames.stored(verified(near, docs, width, percent), "links")
+    frames.release(docs.sparkSession)
     found = frames.stored(connected_components(links, classes.select(F.col("id").alias("node"))), "found")
 
     # Second pass: all other pairs of groups, but only members in different components.
@@ -270,6 +289,7 @@ def components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     # A pair that was verified before and still lies in two components is no link.
     crossing = crossing.distinct().join(near, ["u", "v"], "left_anti")
     crossing = frames.stored(plausible(crossing, rows, percent), "crossing")
+    frames.release(docs.sparkSession)
 
     # Families meet by one partner per document first; what they leave apart is tried in full.
     for thorough in (False, True):
@@ -280,7 +300,8 @@ def components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
         else:
             apart = apart.groupBy("u").agg(F.min("v").alias("v"))
         tried = frames.stored(apart.select("u", "v"), "pairs")
-        more = verified(tried, docs, width, percent)
+        more = frames.stored(verified(tried, docs, width, percent), "links")
+        frames.release(docs.sparkSession)
         edges = more.unionByName(found.where("node != component").select(F.col("node").alias("u"), F.col("component").alias("v")))
         found = frames.stored(connected_components(edges, classes.select(F.col("id").alias("node"))), "found")
 
