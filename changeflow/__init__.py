@@ -1,4 +1,4 @@
-"""changeflow: a Spark-native analytics engine for streams of page-change events.
+"""changeflow: a Spark-native analytics engine for page-change events.
 
 Raw broker records are validated and landed in a Bronze table, non-bot changes are
 flattened into Silver, and mergeable Gold partial aggregates answer which pages change

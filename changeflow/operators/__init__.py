@@ -1 +1 @@
-"""DataFrame-to-DataFrame operators shared by batch jobs and streams."""
+"""DataFrame-to-DataFrame operators shared by batch jobs and streaming queries."""
