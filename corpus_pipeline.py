@@ -35,10 +35,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group that similarity links.
 
-    Documents without an id are kept."""
+    Rows that share an id are one document.  Of rows with the same id and text one stays.
+    Documents without an id are compared only for equal texts."""
     frames.ready(spark)
     found = near_copies.components(docs.where("doc_id IS NOT NULL"), width=5, percent=80)
-    return docs.join(found.where("component_id != doc_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(found.where("component_id != doc_id").select("doc_id"), "doc_id", "left_anti")
+    return kept.dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
