@@ -47,3 +47,21 @@ def running_max(df: DataFrame, keys: list[str], order: str, block: Column,
     joined = rows.join(carry, [*keys, "_blk"], "left")
     return (joined.withColumn(out, F.greatest(F.col("_local"), F.col("_carry")))
             .drop("_blk", "_local", "_carry"))
+
+
+def positions(df: DataFrame, order: list[Column], out: str, keys: list[str] | None = None) -> DataFrame:
+    """``out`` = each row's place (from 1) in ``order``, within ``keys`` if these are given,
+    which must not be NULL.  ``order`` must leave no ties between different rows.
+
+    All tasks share the sorting: each takes a range of the order, and the rows before it are
+    known from one count per range and key."""
+    keys = keys or []
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # This number grows from row to row in the whole order; its upper bits tell the range.
+    rows = (df.repartitionByRange(tasks, *keys, *order).sortWithinPartitions(*keys, *order)
+            .withColumn("_at", F.monotonically_increasing_id()).withColumn("_range", F.shiftright("_at", 33)).checkpoint())
+    ranges = rows.groupBy(*keys, "_range").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    placed = rows.join(ranges.drop("_n"), [*keys, "_range"])
+    return placed.withColumn(out, F.col("_at") - F.col("_first") + F.col("_before") + 1).select(*df.columns, out)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from changeflow import schemas
 from changeflow.functions import clock, text
-from changeflow.operators import batches, refine, rollups, serving
+from changeflow.operators import batches, ordered, refine, rollups, serving
 from changeflow.session import dataset_root, prepare
 from changeflow.sources import lake, merged, tables
 
@@ -193,9 +193,8 @@ def batch_article_ranking(spark: SparkSession, source: str) -> DataFrame:
     """Titles ranked within each micro-batch, every title of the batch kept."""
     partials = rollups.ARTICLES.partial(
         _silver_batched(spark, source, ["article_title"]), by=["batch_id"])
-    ranked = serving.ranked_within(partials.withColumnRenamed("total_edits", "edits"),
-                                   ["batch_id"], _title_order("edits"))
-    return ranked.select("batch_id", "rank", "article_title", "edits")
+    ranked = ordered.positions(partials.withColumnRenamed("total_edits", "edits"), _title_order("edits"), "rank", ["batch_id"])
+    return ranked.select("batch_id", F.col("rank").cast("int"), "article_title", "edits")
 
 
 # KPIs, gate and previews ------------------------------------------------------------

@@ -32,3 +32,21 @@ def test_sessions_split_on_thirty_minutes(spark):
                  for r in editors.sessions(df, block_seconds=3600).collect())
     assert got == [("ed", 0, 1899 + 1800, 3, 2), ("ed", 3699, 3699 + 1800, 2, 2),
                    ("ed", 10000, 11799 + 1800, 2, 2), ("other", 5, 1805, 1, 0)]
+
+
+def test_positions_equal_one_sort(spark):
+    rng = random.Random(4)
+    # One key holds most rows, and values repeat.
+    rows = [(rng.choice([1, 1, 1, 1, 2, 3]), rng.randrange(20), name) for name in [None, *range(600)]]
+    df = spark.createDataFrame(rows, "k long, n long, name long")
+    order = [F.col("n").desc(), F.col("name").asc_nulls_last()]
+
+    def plain(rows):
+        return sorted(rows, key=lambda r: (-r[1], r[2] is None, r[2] or 0))
+
+    whole = ordered.positions(df, order, "place").orderBy("place").collect()
+    assert [tuple(r) for r in whole] == [(*r, i) for i, r in enumerate(plain(rows), 1)]
+    for key in (1, 2, 3):
+        got = ordered.positions(df, order, "place", ["k"]).where(F.col("k") == key).orderBy("place").collect()
+        assert [tuple(r) for r in got] == [(*r, i) for i, r in enumerate(plain([r for r in rows if r[0] == key]), 1)]
+    assert ordered.positions(df.limit(0), order, "place", ["k"]).collect() == []
