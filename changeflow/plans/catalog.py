@@ -98,4 +98,5 @@ JOBS = {
     # Models
     "bot_classifier": models.bot_classifier,
     "traffic_forecast": models.traffic_forecast,
+    "page_suggestions": models.page_suggestions,
 }

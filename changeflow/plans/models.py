@@ -1,11 +1,11 @@
-"""Jobs that learn from the topic: bot classification and traffic forecasting."""
+"""Jobs that learn from the topic: bot classification, traffic forecasting, page suggestions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.operators import models, refine
+from changeflow.operators import models, refine, suggestions
 from changeflow.session import prepare
 from changeflow.sources import tables
 
@@ -29,3 +29,9 @@ def traffic_forecast(spark: SparkSession, source: str) -> DataFrame:
     prepare(spark)
     silver = refine.silver_rows(tables.broker_records(spark, source), ["kafka_timestamp"])
     return models.traffic_forecast(spark, silver)
+
+
+def page_suggestions(spark: SparkSession, source: str) -> DataFrame:
+    """Ten pages for every human editor to work on next, learned from who changed which pages."""
+    prepare(spark)
+    return suggestions.page_suggestions(refine.silver_rows(tables.broker_records(spark, source), ["editor_name", *suggestions.PAGE]))
