@@ -78,10 +78,10 @@ def duplicate_deliveries(records: DataFrame) -> DataFrame:
     shuffled for every record; groups with more than one offset are then confirmed on
     the exact bytes."""
     rows = (records.where(F.col("value").isNotNull())
-            .select("topic", "partition", "offset", "key", "value").distinct())
+            .select("topic", "partition", "offset", "key", "value"))
     digest = rows.select("topic", "partition", "offset", "key",
                          F.sha2(F.col("value"), 256).alias("_digest"),
-                         F.length("value").alias("_len"))
+                         F.length("value").alias("_len")).distinct()
     groups = digest.groupBy("topic", "partition", "key", "_digest", "_len").agg(
         F.count(F.lit(1)).alias("_n"))
     candidates = groups.where(F.col("_n") > 1).drop("_n").alias("c")
@@ -93,7 +93,7 @@ def duplicate_deliveries(records: DataFrame) -> DataFrame:
                                        F.col("d.key").eqNullSafe(F.col("c.key"))], how="inner") \
         .select(F.col("d.topic").alias("topic"), F.col("d.partition").alias("partition"),
                 F.col("d.offset").alias("offset"))
-    full = rows.join(cand_rows, on=["topic", "partition", "offset"], how="left_semi")
+    full = rows.join(cand_rows, on=["topic", "partition", "offset"], how="left_semi").distinct()
     firsts = full.groupBy("topic", "partition", "key", "value").agg(
         F.min("offset").alias("first_offset")).alias("f")
     a = full.alias("a")
