@@ -28,7 +28,9 @@ def corrupt_records(records: DataFrame) -> DataFrame:
     that applies: empty, malformed, not_object (JSON null included) or mistyped."""
     base = refine.decoded(records).select(
         *refine.COORDINATES[:3], "raw_json", J.wrapped_parse(F.col("raw_json")).alias("_doc"))
-    kind = J.json_kind(F.col("raw_json"), F.col("_doc"))
+    # A column of its own, so that the second parse behind it runs once a record.
+    base = base.withColumn("_kind", J.json_kind(F.col("raw_json"), F.col("_doc")))
+    kind = F.col("_kind")
     mistyped = F.lit(False)
     for name, jtype in schemas.DECLARED_FIELDS:
         mistyped = mistyped | J.field_mistyped(F.col("_doc"), name, jtype)
