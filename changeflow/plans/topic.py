@@ -67,7 +67,8 @@ def title_variants(spark: SparkSession, source: str) -> DataFrame:
 def dedupe_events(spark: SparkSession, source: str) -> DataFrame:
     """Silver rows keeping the first delivery (smallest partition, offset) of each
     non-NULL (server_name, event_id); rows missing either key are all kept."""
-    silver = refine.silver_events(_records(spark, source))
+    # The first of a group is one row, so copies of a record need no step of their own.
+    silver = refine.silver_copies(_records(spark, source))
     # Rows missing either key form groups of their own (keyed by their coordinates),
     # so they are all kept and never gather in one window partition.
     keyed = F.col("server_name").isNotNull() & F.col("event_id").isNotNull()

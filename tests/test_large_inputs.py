@@ -3,9 +3,21 @@
 import re
 
 from changeflow.operators import quality
+from changeflow.plans import topic
 from records import edge_records
 
 
+def _plan(frame) -> str:
+    return frame._jdf.queryExecution().optimizedPlan().toString() + frame._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_first_deliveries_need_one_shuffle(spark, scratch):
+    edge_records(spark).write.parquet(f"{scratch}/broker_records.parquet")
+    found = topic.dedupe_events(spark, scratch)
+    assert sorted(r.kafka_offset for r in found.collect()) == [0, 2, 3, 4, 5, 6, 7, 9]
+    assert not re.search("Distinct|Aggregate", _plan(found))
+
+
 def test_corrupt_values_are_measured_once(spark):
     plan = quality.corrupt_records(edge_records(spark))._jdf.queryExecution().optimizedPlan().toString()
     assert len(re.findall("lengthOfJsonArray|json_array_length", plan)) == 1
