@@ -4,6 +4,7 @@ import re
 
 from changeflow.operators import quality
 from changeflow.plans import topic
+from changeflow.streaming import medallion
 from records import edge_records
 
 
@@ -21,3 +22,15 @@ def test_first_deliveries_need_one_shuffle(spark, scratch):
 def test_corrupt_values_are_measured_once(spark):
     plan = quality.corrupt_records(edge_records(spark))._jdf.queryExecution().optimizedPlan().toString()
     assert len(re.findall("lengthOfJsonArray|json_array_length", plan)) == 1
+
+
+def test_a_live_batch_is_written_without_gathering_it(spark, scratch, monkeypatch):
+    records = edge_records(spark)
+
+    def gathered(*args):
+        raise AssertionError("a batch goes to one folder wherever its rows lie")
+
+    monkeypatch.setattr(type(records), "hint", gathered)
+    medallion.write_batch(records, 3, scratch)
+    assert medallion.read(spark, scratch, "bronze").where("batch_id = 3").count() == 10
+    assert medallion.read(spark, scratch, "silver").where("batch_id = 3").count() == 8
