@@ -3,6 +3,10 @@ page, and breaks where a revision's parent is not the previous revision seen for
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,27 +38,71 @@ def newest(rows: DataFrame) -> DataFrame:
     return found.select(*PAGE, *(F.col(f"r.{c}").alias(c) for c in REVISION))
 
 
-def _node(rev: str):
-    return F.struct(F.col("server_name"), F.col("article_title"), F.col(rev).alias("rev"))
+#: Two hashes that stand for a page, so that its names do not travel with every revision.
+PAGE_KEY = ["page", "page2"]
 
 
-def chains(events: DataFrame) -> DataFrame:
+def _node(rev: str):
+    return F.struct(*PAGE_KEY, F.col(rev).alias("rev"))
+
+
+def _shortened(links: DataFrame, held: int = 1_000_000) -> DataFrame:
+    """Links (PAGE_KEY, old, new) with the same chains, most of them as stars: among every ``held``
+    links that lie together, each revision is linked with the smallest one that it reaches."""
+    names = [*PAGE_KEY, "old", "new"]
+
+    def stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        page, page2, old, new = (np.concatenate([b.column(c).to_numpy() for b in batches]) for c in names)
+        nodes = np.tile(page, 2), np.tile(page2, 2), np.concatenate([old, new])
+        order = np.lexsort(nodes[::-1])
+        page, page2, revision = (x[order] for x in nodes)
+        first = np.append(True, (page[1:] != page[:-1]) | (page2[1:] != page2[:-1]) | (revision[1:] != revision[:-1]))
+        place = np.empty(len(order), np.int64)
+        place[order] = np.cumsum(first) - 1
+        a, b = place[:len(old)], place[len(old):]
+        least = np.arange(first.sum())
+        while (least[a] != least[b]).any():
+            np.minimum.at(least, np.maximum(least[a], least[b]), np.minimum(least[a], least[b]))
+            while (least != least[least]).any():
+                least = least[least]
+        page, page2, revision = (x[first] for x in (page, page2, revision))
+        moved = least != np.arange(len(least))
+        return pa.RecordBatch.from_arrays([pa.array(x[moved]) for x in (page, page2, revision, revision[least])], names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, count = [], 0
+        for batch in batches:
+            waiting.append(batch)
+            count += batch.num_rows
+            if count >= held:
+                yield stars(waiting)
+                waiting, count = [], 0
+        if count:
+            yield stars(waiting)
+
+    return links.select(*names).mapInArrow(run, ", ".join(f"{c} bigint" for c in names))
+
+
+def chains(events: DataFrame, block_width: int = 1 << 20) -> DataFrame:
     """One row per chain (connected component of revision ids linked by events) of
-    each (server_name, title) page: its smallest and greatest id and its size."""
+    each (server_name, title) page: its smallest and greatest id and its size.
+
+    Revisions of a page come to one task in blocks of successive ids, where most chains are
+    followed to their ends; the rounds over all tasks then have little left to link."""
     rows = events.where(F.col("server_name").isNotNull() & F.col("article_title").isNotNull()).select(
-        "server_name", "article_title", "revision_before", "revision_after").distinct().checkpoint()
+        *PAGE, F.xxhash64(*PAGE).alias("page"), F.xxhash64(F.lit(1), *reversed(PAGE)).alias("page2"), "revision_before", "revision_after",
+        F.floor(F.coalesce("revision_after", "revision_before") / block_width).alias("block")).repartition(*PAGE_KEY, "block").distinct().checkpoint()
     linked = rows.where(F.col("revision_before").isNotNull() & F.col("revision_after").isNotNull())
-    edges = linked.select(_node("revision_before").alias("u"), _node("revision_after").alias("v"))
+    edges = _shortened(linked.withColumnsRenamed({"revision_before": "old", "revision_after": "new"})).select(
+        _node("old").alias("u"), _node("new").alias("v"))
     nodes = (rows.where(F.col("revision_before").isNotNull()).select(_node("revision_before").alias("node"))
              .unionByName(rows.where(F.col("revision_after").isNotNull())
                           .select(_node("revision_after").alias("node"))))
     labelled = graph.connected_components(edges, nodes)
     out = labelled.groupBy("component").agg(F.max("node.rev").alias("last_revision"),
                                              F.count(F.lit(1)).alias("revisions"))
-    return out.select(F.col("component.server_name").alias("server_name"),
-                      F.col("component.article_title").alias("article_title"),
-                      F.col("component.rev").alias("first_revision"),
-                      "last_revision", "revisions")
+    return out.select("component.*", "last_revision", "revisions").join(rows.select(*PAGE, *PAGE_KEY).distinct(), PAGE_KEY).select(
+        *PAGE, F.col("rev").alias("first_revision"), "last_revision", "revisions")
 
 
 def chain_breaks(events: DataFrame, block_width: int = 4096) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import re
 
-from changeflow.operators import quality
+from changeflow.operators import graph, quality, revisions
 from changeflow.plans import topic
 from changeflow.streaming import medallion
 from records import edge_records
@@ -12,6 +12,18 @@ def _plan(frame) -> str:
     return frame._jdf.queryExecution().optimizedPlan().toString() + frame._jdf.queryExecution().sparkPlan().toString()
 
 
+def test_long_histories_are_followed_inside_tasks(spark, monkeypatch):
+    rounds = []
+    large_star = graph._large_star
+    monkeypatch.setattr(graph, "_large_star", lambda *args: rounds.append(1) or large_star(*args))
+    links = [("h", "a", i, i + 1) for i in range(2000)] + [("h", "b", 5, 6), ("h", "b", None, 9), ("h", "b", 9, None), ("g", "a", 7, 7), ("g", None, 1, 2)]
+    events = spark.createDataFrame(links, "server_name string, article_title string, revision_before bigint, revision_after bigint")
+    expected = [("g", "a", 7, 7, 1), ("h", "a", 0, 2000, 2001), ("h", "b", 5, 6, 2), ("h", "b", 9, 9, 1)]
+    assert sorted(map(tuple, revisions.chains(events).collect())) == expected
+    assert not rounds
+    assert sorted(map(tuple, revisions.chains(events, 100).collect())) == expected
+
+
 def test_first_deliveries_need_one_shuffle(spark, scratch):
     edge_records(spark).write.parquet(f"{scratch}/broker_records.parquet")
     found = topic.dedupe_events(spark, scratch)
