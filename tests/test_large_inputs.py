@@ -2,12 +2,26 @@
 
 import re
 
+from changeflow import session
 from changeflow.operators import graph, quality, revisions
 from changeflow.plans import topic
 from changeflow.streaming import medallion
 from records import edge_records
 
 
+def test_tasks_group_a_few_megabytes_unless_the_session_says_otherwise(spark):
+    before = spark.conf.get(session.TASK_INPUT_CONF)
+    try:
+        spark.conf.unset(session.TASK_INPUT_CONF)
+        session.prepare(spark)
+        assert spark.conf.get(session.TASK_INPUT_CONF) == "8m"
+        spark.conf.set(session.TASK_INPUT_CONF, "32m")
+        session.prepare(spark)
+        assert spark.conf.get(session.TASK_INPUT_CONF) == "32m"
+    finally:
+        spark.conf.set(session.TASK_INPUT_CONF, before)
+
+
 def _plan(frame) -> str:
     return frame._jdf.queryExecution().optimizedPlan().toString() + frame._jdf.queryExecution().sparkPlan().toString()
 
