@@ -17,7 +17,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from changeflow import session
@@ -54,6 +54,23 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def in_cells(rows: DataFrame, queries: DataFrame, sizes: tuple[int, int],
+             run: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Have every block of ``rows`` meet every block of ``queries``; both have a ``number``.
+
+    They meet in the cells of a grid, each with about ``sizes`` blocks of either side, which
+    ``run`` gets as two tables.  Both sides are shuffled to their cells.  A join could send the
+    side with the smaller files to every task, in as many copies as the other side has lanes."""
+    row_lanes, query_lanes = (1 + side.count() // size for side, size in zip((rows, queries), sizes))
+
+    def placed(side: DataFrame, own: str, lanes: int, other: str, others: int):
+        return side.select("*", F.pmod(F.xxhash64("number"), F.lit(lanes)).cast("int").alias(own),
+                           F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other)).groupBy("row_lane", "query_lane")
+
+    return placed(rows, "row_lane", row_lanes, "query_lane", query_lanes).cogroup(
+        placed(queries, "query_lane", query_lanes, "row_lane", row_lanes)).applyInArrow(run, schema)
+
+
 def release(spark: SparkSession) -> None:
     """Have Spark delete the shuffle files of finished steps now.  It does so when the driver
     collects garbage, which may be long after a large step ended."""
@@ -77,6 +94,20 @@ def slices(batches: Iterator[pa.RecordBatch], column: str,
             start = stop
 
 
+def refilled(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``size`` rows, but for the last."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += batch.num_rows
+        while count >= size:
+            whole = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+            yield whole.slice(0, size)
+            held, count = [whole.slice(size)], count - size
+    if count:
+        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+
+
 def annotate(docs: DataFrame, column: str, fields: str, compute: Callable[[pa.Array], list],
              keep: list[str] | None = None) -> DataFrame:
     """Append columns computed from one text column.

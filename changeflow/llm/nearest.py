@@ -20,6 +20,8 @@ from changeflow.llm import frames
 BLOCK = 4096
 QUERIES = 512
 STRIDE = 8
+#: Blocks of rows and of queries that meet in one cell of the grid.
+CELL = (4, 32)
 BLOCK_ROW = "number bigint, width int, ids binary, parts binary"
 
 
@@ -43,20 +45,29 @@ def blocks(rows: DataFrame, size: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for start in range(0, batch.num_rows, size):
-                part = batch.slice(start, size)
-                values, valid = integers(part.column("vector"))
-                ids = part.column("id").to_numpy()[valid]
-                if len(ids):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([number]), pa.array([values.shape[1]], pa.int32()), pa.array([ids.astype("<i8").tobytes()]),
-                         pa.array([np.ascontiguousarray(values.T).astype("<i8").tobytes()])], ["number", "width", "ids", "parts"])
-                    number += 1
+        for part in frames.refilled(batches, size):
+            values, valid = integers(part.column("vector"))
+            ids = part.column("id").to_numpy()[valid]
+            if len(ids):
+                least, greatest = values.min(initial=0), values.max(initial=0)
+                length = next(n for n in (2, 4, 8) if -(1 << 8 * n - 1) <= least and greatest < 1 << 8 * n - 1)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([number]), pa.array([values.shape[1]], pa.int32()), pa.array([ids.astype("<i8").tobytes()]),
+                     pa.array([np.ascontiguousarray(values.T).astype(f"<i{length}").tobytes()])], ["number", "width", "ids", "parts"])
+                number += 1
 
     return rows.mapInArrow(run, BLOCK_ROW)
 
 
+def unpacked(row: dict, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of a block and its components, filled up with zeros to ``width`` dimensions."""
+    ids, parts = np.frombuffer(row["ids"], "<i8"), row["parts"]
+    out = np.zeros((width, len(ids)), np.int64)
+    if row["width"]:
+        out[:row["width"]] = np.frombuffer(parts, f"<i{len(parts) // (row['width'] * len(ids))}").reshape(row["width"], -1)
+    return ids, out
+
+
 def remainders(parts: np.ndarray) -> np.ndarray:
     """Length of what is left of each vector from every stride on (strides + 1 x vectors)."""
     squares = np.add.reduceat(parts.astype(float) ** 2, range(0, len(parts), STRIDE), axis=0)
@@ -94,27 +105,25 @@ def best_matches(queries: DataFrame, rows: DataFrame, most: int) -> DataFrame:
     rows in one of many cells of a grid, so no task holds all rows or all queries."""
     rows = frames.stored(blocks(rows, BLOCK), "vectors")
     queries = frames.stored(blocks(queries, QUERIES), "queries")
-    lanes = 1 + rows.count() // 4
-    lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane")
-    wanted = queries.select(F.col("width").alias("q_width"), F.col("ids").alias("q_ids"), F.col("parts").alias("q_parts"), lane)
-    held = rows.withColumn("lane", F.pmod(F.xxhash64("number"), F.lit(lanes)).cast("int"))
-    pairs = held.join(wanted, "lane")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids, q_ids = np.frombuffer(row["ids"], "<i8"), np.frombuffer(row["q_ids"], "<i8")
-                width = max(row["width"], row["q_width"], 1)
-                parts, queries = np.zeros((width, len(ids)), np.int64), np.zeros((width, len(q_ids)), np.int64)
-                parts[:row["width"]] = np.frombuffer(row["parts"], "<i8").reshape(row["width"], -1)
-                queries[:row["q_width"]] = np.frombuffer(row["q_parts"], "<i8").reshape(row["q_width"], -1)
-                left = remainders(parts)
-                found = [search(q, own, parts, left, ids, most) for q, own in zip(queries.T, q_ids)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(q_ids, [len(x) for x, _ in found])), pa.array(np.concatenate([x for x, _ in found])),
-                     pa.array(np.concatenate([s for _, s in found]))], ["query_id", "vec_id", "score"])
 
-    found = pairs.mapInArrow(run, "query_id bigint, vec_id bigint, score bigint")
+    def run(held: pa.Table, wanted: pa.Table) -> pa.Table:
+        held, wanted = held.to_pylist(), wanted.to_pylist()
+        width = max([1, *(row["width"] for row in held + wanted)])
+        asked = [unpacked(row, width) for row in wanted]
+        found = [(np.zeros(0, np.int64),) * 3]
+        for row in held:
+            ids, parts = unpacked(row, width)
+            left, largest = remainders(parts), np.abs(parts).max(initial=0)
+            for q_ids, queries in asked:
+                # Floats multiply faster, and are exact while all sums are below 2 ** 53.
+                kind = float if float(largest) * np.abs(queries).max(initial=0) * width < 2 ** 53 else np.int64
+                block = parts.astype(kind)
+                for query, own in zip(queries.T.astype(kind), q_ids):
+                    best, scores = search(query, own, block, left, ids, most)
+                    found.append((np.full(len(best), own), best, scores.astype(np.int64)))
+        return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
+
+    found = frames.in_cells(rows, queries, CELL, run, "query_id bigint, vec_id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
             .select("query_id", "rank", "vec_id", "score"))
