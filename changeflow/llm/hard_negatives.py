@@ -21,8 +21,8 @@ from changeflow.llm import frames
 
 BLOCK = 4096
 ANCHORS = 512
-#: Blocks of either side that meet in one cell of the grid.
-CELL = 4
+#: Blocks of rows and of anchors that meet in one cell of the grid.
+CELL = (4, 32)
 #: Lengths of the segments, from coarse to fine.
 SEGMENTS = (16, 4)
 #: What rounding can add to a bound, relative to the product of the vectors' lengths.
@@ -53,32 +53,30 @@ def packed(rows: DataFrame, size: int, name: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for start in range(0, batch.num_rows, size):
-                part = batch.slice(start, size)
-                ids, first = np.unique(part.column("id").to_numpy(), return_index=True)
-                vectors = integers(part.column("vector"))[first]
-                windows = part.column("windows").flatten().to_numpy().reshape(part.num_rows, -1)[first]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([number]), pa.array([vectors.shape[1]], pa.int32()), pa.array([ids.astype("<i8").tobytes()]),
-                     pa.array([part.column("label").to_numpy()[first].astype("<i8").tobytes()]), pa.array([vectors.astype("<f8").tobytes()]),
-                     pa.array([windows.astype("<i8").tobytes()]),
-                     pa.array([[summary(vectors, length).astype("<f8").tobytes() for length in SEGMENTS]])],
-                    [field.split()[0] for field in PACKED.split(", ")])
-                number += 1
+        for part in frames.refilled(batches, size):
+            ids, first = np.unique(part.column("id").to_numpy(), return_index=True)
+            vectors = integers(part.column("vector"))[first]
+            windows = part.column("windows").flatten().to_numpy().reshape(part.num_rows, -1)[first]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([number]), pa.array([vectors.shape[1]], pa.int32()), pa.array([ids.astype("<i8").tobytes()]),
+                 pa.array([part.column("label").to_numpy()[first].astype("<i8").tobytes()]), pa.array([vectors.astype("<f8").tobytes()]),
+                 pa.array([windows.astype("<i8").tobytes()]),
+                 pa.array([[summary(vectors, length).astype("<f8").tobytes() for length in SEGMENTS]])],
+                [field.split()[0] for field in PACKED.split(", ")])
+            number += 1
 
     return frames.stored(rows.select("id", "label", "vector", "windows").mapInArrow(run, PACKED), name)
 
 
 class Block:
-    def __init__(self, row: dict, prefix: str, width: int):
-        self.ids, self.labels = (np.frombuffer(row[prefix + c], "<i8") for c in ("ids", "labels"))
+    def __init__(self, row: dict, width: int):
+        self.ids, self.labels = (np.frombuffer(row[c], "<i8") for c in ("ids", "labels"))
         n = len(self.ids)
-        held = np.frombuffer(row[prefix + "vectors"], "<f8").reshape(n, -1)
+        held = np.frombuffer(row["vectors"], "<f8").reshape(n, -1)
         self.vectors = np.pad(held, ((0, 0), (0, width - held.shape[1])))
-        self.windows = np.frombuffer(row[prefix + "windows"], "<i8").reshape(n, -1, 2)
+        self.windows = np.frombuffer(row["windows"], "<i8").reshape(n, -1, 2)
         self.summaries = []
-        for length, data in zip(SEGMENTS, row[prefix + "summaries"]):
+        for length, data in zip(SEGMENTS, row["summaries"]):
             own = np.frombuffer(data, "<f8").reshape(2, n, -1)
             self.summaries.append(np.pad(own, ((0, 0), (0, 0), (0, -(-width // length) - own.shape[2]))))
         self.lengths = np.linalg.norm(self.vectors, axis=1)
@@ -127,28 +125,19 @@ def best_in_windows(anchors: DataFrame, rows: DataFrame, same_label: bool, most:
 
     Both sides are packed blocks.  They meet in the cells of a grid, so a task holds a few
     blocks whatever the number of rows, and a common label is spread over all cells."""
-    row_lanes, anchor_lanes = (1 + side.count() // CELL for side in (rows, anchors))
-
-    def placed(side: DataFrame, prefix: str, own: str, lanes: int, other: str, others: int) -> DataFrame:
-        return side.select(*(F.col(c).alias(prefix + c) for c in side.columns), F.pmod(F.xxhash64("number"), F.lit(lanes)).cast("int").alias(own),
-                           F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
-
-    pairs = placed(rows, "r_", "row_lane", row_lanes, "anchor_lane", anchor_lanes).join(
-        placed(anchors, "a_", "anchor_lane", anchor_lanes, "row_lane", row_lanes), ["row_lane", "anchor_lane"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = batch.slice(i, 1).to_pylist()[0]
-                width = max(row["r_width"], row["a_width"])
-                found = list(cell(Block(row, "a_", width), Block(row, "r_", width), same_label, most))
-                sizes = [len(ids) for _, _, ids, _ in found]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat([x[0] for x in found], sizes)), pa.array(np.repeat([x[1] for x in found], sizes).astype(np.int32)),
-                     pa.array(np.concatenate([x[2] for x in found])), pa.array(np.concatenate([x[3] for x in found]))],
-                    ["anchor_id", "window", "row_id", "score"])
-
-    found = pairs.mapInArrow(run, "anchor_id bigint, window int, row_id bigint, score bigint").distinct()
+    def run(held: pa.Table, asking: pa.Table) -> pa.Table:
+        held, asking = held.to_pylist(), asking.to_pylist()
+        width = max((row["width"] for row in held + asking), default=0)
+        asking = [Block(row, width) for row in asking]
+        found = [(np.zeros(0, np.int64),) * 4]
+        for block in (Block(row, width) for row in held):
+            for anchors in asking:
+                found += [(np.full(len(ids), own), np.full(len(ids), window), ids, scores)
+                          for own, window, ids, scores in cell(anchors, block, same_label, most)]
+        own, window, ids, scores = (np.concatenate(column) for column in zip(*found))
+        return pa.table([own, window.astype(np.int32), ids, scores], ["anchor_id", "window", "row_id", "score"])
+
+    found = frames.in_cells(rows, anchors, CELL, run, "anchor_id bigint, window int, row_id bigint, score bigint").distinct()
     order = Window.partitionBy("anchor_id", "window").orderBy(F.desc("score"), "row_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
 
