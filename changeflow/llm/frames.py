@@ -23,11 +23,14 @@ from pyspark.sql.types import StructType
 from changeflow import session
 
 SLICE_BYTES = 1 << 19
+#: Most bytes that Spark hands to a task's Python process at once, and takes space for on both sides.
+BATCH_BYTES = 4 << 20
 
 
 def ready(spark: SparkSession) -> SparkSession:
     """Set the checkpoint folder and send this package to the executors, once a session."""
     session.prepare(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     context = spark.sparkContext
     if not getattr(context, "_changeflow_shipped", False):
         package = Path(session.__file__).parent

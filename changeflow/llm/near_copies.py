@@ -277,10 +277,16 @@ def components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     labelled = frames.stored(labelled, "labelled")
     whole = labelled.groupBy("gid").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     units = lists.join(whole, "gid")
-    pairs = (units.alias("a").join(units.alias("b"), "shingle")
-             .where((F.col("a.gid") < F.col("b.gid")) & _may_link(percent)
-                    & ~((F.col("a.low") == F.col("b.high")) & (F.col("a.high") == F.col("b.low"))))
-             .select(F.col("a.gid").alias("left"), F.col("b.gid").alias("right")).distinct())
+    # Most shared shingles now lie within one component.  Its groups, thousands in a large family,
+    # are never paired with each other: sides that share a shingle are found first, then their groups.
+    mixed = units.groupBy("shingle").agg(F.min("low").alias("least"), F.max("high").alias("most")).where("least != most").select("shingle")
+    units = frames.stored(units.join(mixed, "shingle").select(
+        "shingle", "gid", "n", "place", F.struct((F.col("low") != F.col("high")).alias("split"), F.when(F.col("low") != F.col("high"), F.col("gid")).otherwise(F.col("low")).alias("of")).alias("side")), "units")
+    sides = units.select("shingle", "side").distinct()
+    meeting = sides.alias("x").join(sides.alias("y"), "shingle").where("x.side < y.side").select("shingle", F.col("x.side").alias("one"), F.col("y.side").alias("other"))
+    pairs = (units.alias("a").join(meeting.alias("m"), (F.col("a.shingle") == F.col("m.shingle")) & (F.col("a.side") == F.col("m.one")))
+             .join(units.alias("b"), (F.col("b.shingle") == F.col("m.shingle")) & (F.col("b.side") == F.col("m.other"))).where(_may_link(percent))
+             .select(F.least("a.gid", "b.gid").alias("left"), F.greatest("a.gid", "b.gid").alias("right")).distinct())
     pairs = pairs.unionByName(whole.where("low != high").select(F.col("gid").alias("left"), F.col("gid").alias("right")))
     one = labelled.select(F.col("gid").alias("left"), F.col("id").alias("u"), F.col("component").alias("cu"))
     other = labelled.select(F.col("gid").alias("right"), F.col("id").alias("v"), F.col("component").alias("cv"))
