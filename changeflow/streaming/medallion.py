@@ -35,9 +35,13 @@ def write_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     if batch_id <= last_finished(spark, root) or batch.isEmpty():
         return
     batch.persist(StorageLevel.MEMORY_AND_DISK)
-    silver = refine.silver_rows(batch).select(*refine.SILVER_ORDER).persist(StorageLevel.MEMORY_AND_DISK)
+    bronze, silver = refine.decoded(batch), refine.silver_copies(batch).select(*refine.SILVER_ORDER)
+    # Whole records are shuffled only if the batch holds copies, which their coordinates tell.
+    if not batch.groupBy("topic", "partition", "offset").count().where("count > 1").isEmpty():
+        bronze, silver = bronze.distinct(), silver.distinct()
+    silver.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows = {"bronze": refine.bronze_events(batch), "silver": silver}
+        rows = {"bronze": bronze, "silver": silver}
         rows |= {f"gold/{name}": table.partial(silver) for name, table in rollups.GOLD_TABLES.items()}
         for name, table in rows.items():
             # The rows of one batch need no shuffle to come together: they all go to its folder.

@@ -60,3 +60,17 @@ def test_a_live_batch_is_written_without_gathering_it(spark, scratch, monkeypatc
     medallion.write_batch(records, 3, scratch)
     assert medallion.read(spark, scratch, "bronze").where("batch_id = 3").count() == 10
     assert medallion.read(spark, scratch, "silver").where("batch_id = 3").count() == 8
+
+
+def test_copies_in_a_live_batch_are_found_by_their_coordinates(spark, scratch, monkeypatch):
+    records = edge_records(spark).dropDuplicates(["topic", "partition", "offset"])
+    medallion.write_batch(records.unionAll(records), 0, scratch)
+
+    def shuffled(*args):
+        raise AssertionError("a batch without copies needs no shuffle of whole records")
+
+    monkeypatch.setattr(type(records), "distinct", shuffled)
+    medallion.write_batch(records, 1, scratch)
+    for name in ("bronze", "silver"):
+        sizes = {r.batch_id: r["count"] for r in medallion.read(spark, scratch, name).groupBy("batch_id").count().collect()}
+        assert sizes[0] == sizes[1] > 0
