@@ -309,10 +309,9 @@ def compact_article_partials(spark: SparkSession, path: str, cutoff: int, free_s
     if cutoff == reached:
         return read_article_partials(spark, path)
     old = read_article_partials(spark, path).where(F.col("batch_id") <= cutoff)
-    rolled = rollups.ARTICLES.merge(old).withColumn("batch_id", F.lit(cutoff).cast("long"))
     target = f"{path}_compacted/through={cutoff}"
-    lake.write_table(rolled.select("article_title", "total_edits", "batch_id").coalesce(
-        max(1, spark.sparkContext.defaultParallelism)), target, ["batch_id"])
+    # All rows go to one folder from where they were summed, by as many tasks as that took.
+    lake.write_table(rollups.ARTICLES.merge(old).select("article_title", "total_edits"), f"{target}/batch_id={cutoff}")
     lake.write_text_file(spark, f"{path}{COMPACTION_POINTER}", json.dumps({"cutoff": cutoff, "path": target}))
     if free_space:
         for folder in lake.batch_folders(spark, path, cutoff):

@@ -11,17 +11,17 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Most rows of one table partition that a single task writes.
-ROWS_PER_TASK = 5_000_000
+#: About the most rows that a single task sorts and writes.
+ROWS_PER_TASK = 1_000_000
 
 
 def by_batch(df: DataFrame) -> DataFrame:
     """Distribute rows of many batches over all tasks, each batch to one task, or to as many
-    as its rows need.  ``df`` is read twice, so it should be persisted or cheap."""
+    as its rows need.  ``df`` is read three times, so it should be persisted or cheap."""
     tasks = F.ceil(F.count(F.lit(1)) / ROWS_PER_TASK)
     sizes = df.groupBy(F.col("batch_id").alias("_batch")).agg(tasks.alias("_tasks"))
     spread = df.join(sizes, F.col("batch_id") == F.col("_batch"))
-    count = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2 * df.count() // ROWS_PER_TASK)
     share = F.pmod(F.xxhash64(*df.columns), F.col("_tasks"))
     return spread.withColumn("_share", share).repartition(count, "batch_id", "_share").select(*df.columns)
 

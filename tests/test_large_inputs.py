@@ -4,7 +4,8 @@ import re
 
 from changeflow import session
 from changeflow.operators import graph, quality, revisions
-from changeflow.plans import topic
+from changeflow.plans import gold, topic
+from changeflow.sources import lake
 from changeflow.streaming import medallion
 from records import edge_records
 
@@ -74,3 +75,17 @@ def test_copies_in_a_live_batch_are_found_by_their_coordinates(spark, scratch, m
     for name in ("bronze", "silver"):
         sizes = {r.batch_id: r["count"] for r in medallion.read(spark, scratch, name).groupBy("batch_id").count().collect()}
         assert sizes[0] == sizes[1] > 0
+
+
+def test_more_rows_are_written_and_rolled_up_by_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(lake, "ROWS_PER_TASK", 10)
+    rows = spark.range(400).selectExpr("string(id) article_title", "1L total_edits", "id % 4 batch_id")
+    assert lake.by_batch(rows).rdd.getNumPartitions() == 80
+    lake.write_batches(rows, f"{scratch}/top_articles")
+
+    def gathered(*args):
+        raise AssertionError("the number of tasks must not be fixed")
+
+    monkeypatch.setattr(type(rows), "coalesce", gathered)
+    found = gold.compact_article_partials(spark, f"{scratch}/top_articles", 2)
+    assert {r.batch_id: r["count"] for r in found.groupBy("batch_id").count().collect()} == {2: 300, 3: 100}
