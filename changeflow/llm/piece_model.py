@@ -111,8 +111,7 @@ def normaliser(model: Pieces) -> normalizers.Normalizer:
 
 
 class PieceEncoder(encoding.Encoder):
-    """Encodes as the SentencePiece library does; distinct words are encoded in batches on
-    several threads."""
+    """Encodes as the SentencePiece library does; each distinct word is encoded once."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "true"
@@ -129,8 +128,10 @@ class PieceEncoder(encoding.Encoder):
         self.lossy: set[str] = set()    # pieces that decoding does not give back
 
     def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
-        """Encode distinct pieces, and verify each by decoding it."""
-        ids = [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        """Encode distinct pieces, and verify each by decoding it.  They are normalised and cut
+        already, so they go straight to the model."""
+        tokenize = self.tokenizer.model.tokenize
+        ids = [[token.id for token in tokenize(piece)] for piece in pieces]
         # Most are the names of their ids in a row; the others are decoded in full.
         unsure = [i for i, found in enumerate(ids) if "".join(map(self.names.__getitem__, found)) != pieces[i]]
         decoded = self.tokenizer.decode_batch([ids[i] for i in unsure], skip_special_tokens=False)

@@ -4,6 +4,7 @@ joins and exact search, each against a plain version on small made-up rows."""
 import itertools
 import random
 import re
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,14 @@ def test_parity_tells_a_wrong_normaliser():
     assert encoder.verified(texts)[1] == [False, True, True]
 
 
+def test_words_go_straight_to_the_model():
+    encoder = piece_model.PieceEncoder(encoding.tokenizer_file("piece_bpe_32k.model"))
+    whole = encoder.tokenizer
+    encoder.tokenizer = SimpleNamespace(model=whole.model, decode_batch=whole.decode_batch)
+    ids, parity, _ = encoder.verified(pa.array(odd_texts(), pa.string()))
+    assert any(map(len, ids)) and all(parity)
+
+
 @pytest.mark.parametrize("percent,width", [(90, 3), (80, 5)])
 def test_components_equal_all_pairs(spark, percent, width):
     rng = random.Random(percent)
