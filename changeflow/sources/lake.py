@@ -45,11 +45,17 @@ def replace_batches(df: DataFrame, path: str, first: int, last: int) -> None:
         write_table(nothing, f"{path}/batch_id={batch}")
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def write_partitions(df: DataFrame, path: str, partition_by: list[str] | dict[str, int]) -> None:
     """Replace the partitions present in ``df``; other partitions stay as they are.
     Rows are first rebalanced on the partition columns, so a table partition is
     written by few tasks instead of every task, while adaptive execution splits a
-    partition too big for one task (a hot Kafka partition, say) across several."""
+    partition too big for one task (a hot Kafka partition, say) across several.
+
+    Given values beside the column names, all rows belong to that one partition and are
+    written from where they lie."""
+    if isinstance(partition_by, dict):
+        write_table(df, "/".join([path, *(f"{name}={value}" for name, value in partition_by.items())]))
+        return
     (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 

@@ -45,7 +45,7 @@ def write_batch(batch: DataFrame, batch_id: int, root: str) -> None:
         rows |= {f"gold/{name}": table.partial(silver) for name, table in rollups.GOLD_TABLES.items()}
         for name, table in rows.items():
             # The rows of one batch need no shuffle to come together: they all go to its folder.
-            lake.write_table(table, f"{root}/{name}/batch_id={batch_id}")
+            lake.write_partitions(table, f"{root}/{name}", {"batch_id": batch_id})
         lake.write_text_file(spark, f"{root}/finished", str(batch_id))
     finally:
         silver.unpersist()
