@@ -11,6 +11,11 @@ A family of thousands of near copies would have millions of links.  Links are th
 sought in two passes: first between each group and one partner per shared shingle, then
 only between documents that the first pass left in different components.  No link between
 components is lost, and none within a component is needed.
+
+In the second pass the members of a large family still share most of their shingles, so they
+are told apart by their differences from the family's centre, the shingles that most of them
+hold.  Two members without a common difference link only if each also links to the member
+nearest to the centre.  All others that link share a difference, and few members do.
 """
 
 from __future__ import annotations
@@ -34,6 +39,10 @@ BITMAP = 26
 MOST_COMMON = 1 << (BITMAP - 3)
 #: Parts of the hash range for which a set keeps a one-byte checksum.
 PARTS = 256
+#: Groups that share a shingle with so many others are compared by their differences.
+LONG = 64
+#: Members of a family that take its centre from one copy.
+LANE = 16
 PART_STARTS = np.arange(1, PARTS, dtype=np.uint64) << np.uint64(56)
 
 
@@ -240,6 +249,94 @@ def _may_link(percent: int):
             & (F.least(a - F.col("a.place"), b - F.col("b.place")) >= needed))
 
 
+def families(units: DataFrame, whole: DataFrame) -> DataFrame:
+    """(gid, family) for groups in long lists and for large groups that lie in several components.
+
+    A family takes its name from the component that most groups of a list belong to.  Any
+    division into families gives the same links; one that keeps like texts together is fast."""
+    held = units.groupBy("shingle", "low").agg(F.count(F.lit(1)).alias("held"))
+    main = held.groupBy("shingle").agg(F.sum("held").alias("length"), F.max(F.struct("held", (-F.col("low")).alias("name"))).alias("main"))
+    chosen = (units.join(main.where(F.col("length") >= LONG), "shingle").groupBy("gid").agg(F.max("main").alias("main"))
+              .select("gid", (-F.col("main.name")).alias("family")))
+    alone = F.when((F.col("low") != F.col("high")) & (F.col("members") >= LONG), F.col("gid"))
+    return whole.join(chosen, "gid", "left").select("gid", F.coalesce("family", alone).alias("family")).where("family IS NOT NULL")
+
+
+def differences(docs: DataFrame, kin: DataFrame, common: np.ndarray, width: int, percent: int) -> DataFrame:
+    """Per member of ``kin`` (id, component, family): n shingles, d differences from the centre of
+    its family, and the first of these, rare ones before common ones.
+
+    A text that links to one of n shingles differs from it in (100 - percent) / percent * n at
+    most.  If the two share any difference, they share one among so many and one more."""
+    shared = docs.sparkSession.sparkContext.broadcast(common)
+    sizes = kin.groupBy("family").agg(F.count(F.lit(1)).alias("size")).withColumn("lanes", F.expr(f"1 + size DIV {LANE}"))
+    held = frames.stored(texts_of(docs, kin.select("id")).join(kin, "id").join(F.broadcast(sizes), "family")
+                         .withColumn("lane", F.expr("pmod(xxhash64(id), lanes)")), "kin")
+
+    def sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        decompress = zstandard.ZstdDecompressor().decompress
+        for text in batch.column("held"):
+            yield next(shingle_sets(pa.array([decompress(text.as_py()).decode()], pa.string()), width))
+
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [x[in_bitmap(shared.value, x)].view(np.int64) for x in sets(batch)]
+            owner = np.repeat(np.arange(len(found)), [len(x) for x in found])
+            yield pa.RecordBatch.from_arrays([batch.column("family").take(pa.array(owner)), batch.column("size").take(pa.array(owner)),
+                                              pa.array(np.concatenate([np.zeros(0, np.int64), *found]))], ["family", "size", "h"])
+
+    centres = (held.select("family", "size", "held").mapInArrow(frequent, "family bigint, size bigint, h bigint")
+               .groupBy("family", "size", "h").count().where("2 * count > size").groupBy("family").agg(F.collect_list("h").alias("centre")))
+    lanes = centres.join(sizes, "family").select("family", "centre", F.explode(F.expr("sequence(0L, lanes - 1)")).alias("lane"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, counts, firsts = [], [], []
+            for own, centre in zip(sets(batch), batch.column("centre")):
+                centre = np.array(centre.as_py() or [], np.int64).view(np.uint64)
+                apart = np.setxor1d(own, centre, assume_unique=True)
+                late = in_bitmap(shared.value, apart)
+                sizes.append(len(own))
+                counts.append(len(apart))
+                firsts.append(np.concatenate([apart[~late], apart[late]])[:(100 - percent) * len(own) // percent + 1].view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in ("family", "id", "component")), pa.array(sizes, pa.int64()), pa.array(counts, pa.int64()),
+                 pa.array(firsts, pa.list_(pa.int64()))], ["family", "id", "component", "n", "d", "first"])
+
+    return (held.join(lanes, ["family", "lane"], "left").select("family", "id", "component", "held", "centre")
+            .mapInArrow(run, "family bigint, id bigint, component bigint, n bigint, d bigint, first array<bigint>"))
+
+
+def family_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (u, v) of a family's members in different components that may link, as far as they
+    are needed to connect all that do.
+
+    Texts link if their ``excess`` together is at most ``step`` for each difference they share.
+    So two that link without a shared one both link to the member of least excess, the hub."""
+    step = 2 * (100 + percent)
+    members = members.withColumn("excess", (100 + percent) * F.col("d") - (100 - percent) * F.col("n"))
+    hubs = members.groupBy("family").agg(F.min(F.struct("excess", "id", "component")).alias("hub"))
+    members = members.join(F.broadcast(hubs), "family")
+    near = F.col("excess") + F.col("hub.excess") <= 0
+    to_hub = members.where(near & (F.col("component") != F.col("hub.component"))).select(F.col("id").alias("a"), F.col("hub.id").alias("b"))
+
+    def shared(one, other):  # differences that two texts must share to link
+        return F.greatest(F.lit(1), F.ceil((one + other) / F.lit(step)))
+
+    # One of the two does not link to the hub.  It is the one of greater excess.
+    listed = members.select("*", F.posexplode("first").alias("place", "h")).withColumn("left", F.col("d") - F.col("place"))
+    columns = ["family", "h", "id", "component", "n", "left", "excess"]
+    far = listed.where(~near & (F.col("left") >= shared(F.col("excess"), F.col("hub.excess")))).select(*columns)
+    all_ = listed.where(F.col("left") >= shared(F.col("excess"), F.greatest(F.col("excess"), 1 - F.col("hub.excess")))).select(*columns)
+    a, b = (lambda c: F.col(f"a.{c}")), (lambda c: F.col(f"b.{c}"))
+    met = far.alias("a").join(all_.alias("b"), (a("family") == b("family")) & (a("h") == b("h")) & (a("component") != b("component"))
+                              & (F.struct(b("excess"), b("id")) < F.struct(a("excess"), a("id")))
+                              & (100 * F.least(a("n"), b("n")) >= percent * F.greatest(a("n"), b("n")))
+                              & (F.least(a("left"), b("left")) >= shared(a("excess"), b("excess"))))
+    return (met.select(a("id").alias("a"), b("id").alias("b")).unionByName(to_hub)
+            .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")))
+
+
 def components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Per document: doc_id, n_shingles and component_id, the smallest doc_id that links reach.
 
@@ -275,25 +372,34 @@ def components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     # Second pass: all other pairs of groups, but only members in different components.
     labelled = members.join(found.select(F.col("node").alias("id"), "component"), "id")
     labelled = frames.stored(labelled, "labelled")
-    whole = labelled.groupBy("gid").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    whole = labelled.groupBy("gid").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("members"))
     units = lists.join(whole, "gid")
     # Most shared shingles now lie within one component.  Its groups, thousands in a large family,
     # are never paired with each other: sides that share a shingle are found first, then their groups.
     mixed = units.groupBy("shingle").agg(F.min("low").alias("least"), F.max("high").alias("most")).where("least != most").select("shingle")
-    units = frames.stored(units.join(mixed, "shingle").select(
-        "shingle", "gid", "n", "place", F.struct((F.col("low") != F.col("high")).alias("split"), F.when(F.col("low") != F.col("high"), F.col("gid")).otherwise(F.col("low")).alias("of")).alias("side")), "units")
+    units = frames.stored(units.join(mixed, "shingle").select("shingle", "gid", "n", "place", "low", "high"), "units")
+    related = frames.stored(families(units, whole), "families")
+    kin = frames.stored(labelled.join(related, "gid").select("id", "component", "family"), "relatives")
+    within = family_pairs(frames.stored(differences(docs, kin, common, width, percent), "differences"), percent)
+    # A side is a family, a group that lies in several components, or a component.
+    split = F.col("low") != F.col("high")
+    kind = F.when(F.col("family").isNotNull(), 2).when(split, 1).otherwise(0)
+    units = units.join(related, "gid", "left").select("shingle", "gid", "n", "place", "low", "high", F.struct(
+        kind.alias("kind"), F.coalesce("family", F.when(split, F.col("gid")), "low").alias("of")).alias("side"))
+    units = frames.stored(units, "sides")
     sides = units.select("shingle", "side").distinct()
     meeting = sides.alias("x").join(sides.alias("y"), "shingle").where("x.side < y.side").select("shingle", F.col("x.side").alias("one"), F.col("y.side").alias("other"))
     pairs = (units.alias("a").join(meeting.alias("m"), (F.col("a.shingle") == F.col("m.shingle")) & (F.col("a.side") == F.col("m.one")))
-             .join(units.alias("b"), (F.col("b.shingle") == F.col("m.shingle")) & (F.col("b.side") == F.col("m.other"))).where(_may_link(percent))
+             .join(units.alias("b"), (F.col("b.shingle") == F.col("m.shingle")) & (F.col("b.side") == F.col("m.other")))
+             .where(_may_link(percent) & (F.least("a.low", "b.low") != F.greatest("a.high", "b.high")))
              .select(F.least("a.gid", "b.gid").alias("left"), F.greatest("a.gid", "b.gid").alias("right")).distinct())
-    pairs = pairs.unionByName(whole.where("low != high").select(F.col("gid").alias("left"), F.col("gid").alias("right")))
+    pairs = pairs.unionByName(whole.where("low != high").join(related, "gid", "left_anti").select(F.col("gid").alias("left"), F.col("gid").alias("right")))
     one = labelled.select(F.col("gid").alias("left"), F.col("id").alias("u"), F.col("component").alias("cu"))
     other = labelled.select(F.col("gid").alias("right"), F.col("id").alias("v"), F.col("component").alias("cv"))
     crossing = (pairs.join(one, "left").join(other, "right").where("cu != cv")
                 .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")))
     # A pair that was verified before and still lies in two components is no link.
-    crossing = crossing.distinct().join(near, ["u", "v"], "left_anti")
+    crossing = crossing.unionByName(within).distinct().join(near, ["u", "v"], "left_anti")
     crossing = frames.stored(plausible(crossing, rows, percent), "crossing")
     frames.release(docs.sparkSession)
 

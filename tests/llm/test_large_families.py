@@ -1,5 +1,10 @@
 """Large families of near copies: their members are linked once and not paired again."""
 
+import itertools
+import random
+
+import pytest
+
 from changeflow.llm import frames, near_copies
 
 
@@ -18,3 +23,39 @@ def test_members_of_one_component_are_not_paired_again(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     assert {r.component_id for r in near_copies.components(docs).collect()} == {0}
     assert sizes["units"] == 0
+
+
+@pytest.mark.parametrize("width, percent", [(3, 90)])
+def test_members_of_many_components_are_compared_by_their_differences(spark, monkeypatch, width, percent):
+    compared = []
+    plausible = near_copies.plausible
+
+    def counted(pairs, rows, percent):
+        compared.append(pairs.count())
+        return plausible(pairs, rows, percent)
+
+    monkeypatch.setattr(near_copies, "plausible", counted)
+    rng = random.Random(3)
+    base = [f"word{i}" for i in range(150)]  # made-up texts: copies of one with up to 12 words changed
+    texts = []
+    for i in range(400):
+        copy = list(base)
+        for _ in range(rng.randrange(13)):
+            copy[rng.randrange(150)] = f"new{rng.randrange(10_000)}"
+        texts.append(copy)
+    for copy in texts[:40]:  # some have near copies of their own, far from all others
+        copy = list(copy)
+        copy[rng.randrange(150)] = "other"
+        texts.append(copy)
+    rng.shuffle(texts)
+    sets = [{tuple(t[i:i + width]) for i in range(len(t) - width + 1)} for t in texts]
+    component = list(range(len(texts)))
+    for i, j in itertools.combinations(range(len(texts)), 2):
+        if component[i] != component[j] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
+            low, high = sorted((component[i], component[j]))
+            component = [low if c == high else c for c in component]
+    assert len(set(component)) > 100
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    found = {r.doc_id: r.component_id for r in near_copies.components(docs, width, percent).collect()}
+    assert found == dict(enumerate(component))
+    assert compared[-1] < len(texts)
