@@ -25,16 +25,18 @@ def test_members_of_one_component_are_not_paired_again(spark, monkeypatch):
     assert sizes["units"] == 0
 
 
-@pytest.mark.parametrize("width, percent", [(3, 90)])
+@pytest.mark.parametrize("width, percent", [(3, 90), (5, 80)])
 def test_members_of_many_components_are_compared_by_their_differences(spark, monkeypatch, width, percent):
-    compared = []
-    plausible = near_copies.plausible
+    sides = []
+    stored = frames.stored
 
-    def counted(pairs, rows, percent):
-        compared.append(pairs.count())
-        return plausible(pairs, rows, percent)
+    def counted(frame, name):
+        out = stored(frame, name)
+        if "side" in out.columns:  # all sides that share a shingle are paired
+            sides.extend(r["count"] for r in out.select("shingle", "side").distinct().groupBy("shingle").count().collect())
+        return out
 
-    monkeypatch.setattr(near_copies, "plausible", counted)
+    monkeypatch.setattr(frames, "stored", counted)
     rng = random.Random(3)
     base = [f"word{i}" for i in range(150)]  # made-up texts: copies of one with up to 12 words changed
     texts = []
@@ -58,4 +60,4 @@ def test_members_of_many_components_are_compared_by_their_differences(spark, mon
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
     found = {r.doc_id: r.component_id for r in near_copies.components(docs, width, percent).collect()}
     assert found == dict(enumerate(component))
-    assert compared[-1] < len(texts)
+    assert max(sides) < 64
