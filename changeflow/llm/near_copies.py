@@ -43,6 +43,8 @@ PARTS = 256
 LONG = 64
 #: Members of a family that take its centre from one copy.
 LANE = 16
+#: Documents for each file of a step that keeps a few numbers of each at most.
+FILE_DOCS = 10_000
 PART_STARTS = np.arange(1, PARTS, dtype=np.uint64) << np.uint64(56)
 
 
@@ -70,8 +72,8 @@ def in_bitmap(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[slot >> np.uint64(5)] >> (slot & np.uint64(31)).astype(np.uint32)) & np.uint32(1) == 1
 
 
-def common_shingles(docs: DataFrame, width: int) -> DataFrame:
-    """Hashes ``h`` of shingles that many different documents hold.
+def common_shingles(docs: DataFrame, width: int, parts: int) -> DataFrame:
+    """Hashes ``h`` of shingles that many different documents hold, kept in ``parts`` files.
 
     Tasks report what they met more than once, which finds what is common in the whole
     corpus without counting the many shingles of single documents."""
@@ -102,7 +104,7 @@ def common_shingles(docs: DataFrame, width: int) -> DataFrame:
 
     counts = (docs.select("text").mapInArrow(run, "h bigint, n bigint").groupBy("h").agg(F.sum("n").alias("n"))
               .where(F.col("n") >= COMMON))
-    counts = frames.stored(counts, "common-shingles")
+    counts = frames.stored(counts.repartition(parts), "common-shingles")
     # Beyond what the bitmap holds well, only the most common: the limit doubles until they fit.
     by_size = {r["size"]: r["count"] for r in counts.groupBy(F.floor(F.log2("n")).alias("size")).count().collect()}
     least, left = 0, sum(by_size.values())
@@ -344,16 +346,24 @@ def components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     both together.  A NULL or empty text has no shingles and no links; a text of fewer
     words than a shingle is one shingle.  Document ids must be distinct and not NULL."""
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    common = bitmap(common_shingles(docs, width))
+    # Most steps are small next to the texts.  Written as it leaves a shuffle, each would be hundreds
+    # of tiny files, and Hadoop's local file system starts several processes for each of them.  Lists
+    # of shingles are larger: they stay as they are, as another shuffle would take more disk.
+    parts = 1 + docs.count() // FILE_DOCS
+
+    def kept(frame: DataFrame, name: str) -> DataFrame:
+        return frames.stored(frame.repartition(parts), name)
+
+    common = bitmap(common_shingles(docs, width, parts))
     rows = frames.stored(sketches(docs, width, percent, common), "sketches")
     key = ["n", "key1", "key2"]
     # One document stands for all with the same set.
     classes = rows.where("n > 0").groupBy(*key).agg(
         F.min("doc_id").alias("id"), F.min("first1").alias("first1"), F.min("first2").alias("first2"))
-    classes = frames.stored(classes, "classes")
+    classes = kept(classes, "classes")
     alike = ["n", "first1", "first2"]
-    leaders = frames.stored(classes.groupBy(*alike).agg(F.min("id").alias("gid")), "leaders")
-    members = frames.stored(classes.join(leaders, alike).select("id", "gid"), "members")
+    leaders = kept(classes.groupBy(*alike).agg(F.min("id").alias("gid")), "leaders")
+    members = kept(classes.join(leaders, alike).select("id", "gid"), "members")
     lists = frames.stored(shared_lists(rows, leaders), "lists")
 
     # First pass: each member with its group, each group with the first of each shared list.
@@ -364,29 +374,31 @@ def components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     stars = (lists.alias("a").join(best.alias("b"), ["shingle", "band"]).where(_may_link(percent) & (F.col("a.gid") != F.col("b.gid")))
              .select(F.greatest("a.gid", "b.gid").alias("u"), F.least("a.gid", "b.gid").alias("v")))
     inner = members.where("id != gid").select(F.col("id").alias("u"), F.col("gid").alias("v"))
-    near = frames.stored(plausible(stars.unionByName(inner).distinct(), rows, percent), "pairs")
-    links = frames.stored(verified(near, docs, width, percent), "links")
+    near = kept(plausible(stars.unionByName(inner).distinct(), rows, percent), "pairs")
     frames.release(docs.sparkSession)
-    found = frames.stored(connected_components(links, classes.select(F.col("id").alias("node"))), "found")
+    links = kept(verified(near, docs, width, percent), "links")
+    frames.release(docs.sparkSession)
+    found = kept(connected_components(links, classes.select(F.col("id").alias("node")), parts), "found")
 
     # Second pass: all other pairs of groups, but only members in different components.
     labelled = members.join(found.select(F.col("node").alias("id"), "component"), "id")
-    labelled = frames.stored(labelled, "labelled")
+    labelled = kept(labelled, "labelled")
     whole = labelled.groupBy("gid").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("members"))
     units = lists.join(whole, "gid")
     # Most shared shingles now lie within one component.  Its groups, thousands in a large family,
     # are never paired with each other: sides that share a shingle are found first, then their groups.
     mixed = units.groupBy("shingle").agg(F.min("low").alias("least"), F.max("high").alias("most")).where("least != most").select("shingle")
     units = frames.stored(units.join(mixed, "shingle").select("shingle", "gid", "n", "place", "low", "high"), "units")
-    related = frames.stored(families(units, whole), "families")
-    kin = frames.stored(labelled.join(related, "gid").select("id", "component", "family"), "relatives")
-    within = family_pairs(frames.stored(differences(docs, kin, common, width, percent), "differences"), percent)
+    related = kept(families(units, whole), "families")
+    kin = kept(labelled.join(related, "gid").select("id", "component", "family"), "relatives")
+    within = family_pairs(kept(differences(docs, kin, common, width, percent), "differences"), percent)
     # A side is a family, a group that lies in several components, or a component.
     split = F.col("low") != F.col("high")
     kind = F.when(F.col("family").isNotNull(), 2).when(split, 1).otherwise(0)
     units = units.join(related, "gid", "left").select("shingle", "gid", "n", "place", "low", "high", F.struct(
         kind.alias("kind"), F.coalesce("family", F.when(split, F.col("gid")), "low").alias("of")).alias("side"))
     units = frames.stored(units, "sides")
+    frames.release(docs.sparkSession)
     sides = units.select("shingle", "side").distinct()
     meeting = sides.alias("x").join(sides.alias("y"), "shingle").where("x.side < y.side").select("shingle", F.col("x.side").alias("one"), F.col("y.side").alias("other"))
     pairs = (units.alias("a").join(meeting.alias("m"), (F.col("a.shingle") == F.col("m.shingle")) & (F.col("a.side") == F.col("m.one")))
@@ -400,7 +412,7 @@ def components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
                 .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")))
     # A pair that was verified before and still lies in two components is no link.
     crossing = crossing.unionByName(within).distinct().join(near, ["u", "v"], "left_anti")
-    crossing = frames.stored(plausible(crossing, rows, percent), "crossing")
+    crossing = kept(plausible(crossing, rows, percent), "crossing")
     frames.release(docs.sparkSession)
 
     # Families meet by one partner per document first; what they leave apart is tried in full.
@@ -411,11 +423,11 @@ def components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
             apart = apart.join(tried, ["u", "v"], "left_anti")
         else:
             apart = apart.groupBy("u").agg(F.min("v").alias("v"))
-        tried = frames.stored(apart.select("u", "v"), "pairs")
-        more = frames.stored(verified(tried, docs, width, percent), "links")
+        tried = kept(apart.select("u", "v"), "pairs")
+        more = kept(verified(tried, docs, width, percent), "links")
         frames.release(docs.sparkSession)
         edges = more.unionByName(found.where("node != component").select(F.col("node").alias("u"), F.col("component").alias("v")))
-        found = frames.stored(connected_components(edges, classes.select(F.col("id").alias("node"))), "found")
+        found = kept(connected_components(edges, classes.select(F.col("id").alias("node")), parts), "found")
 
     labels = classes.select(*key, F.col("id").alias("node")).join(found, "node").select(*key, "component")
     return (rows.select("doc_id", *key).join(labels, key, "left")

@@ -53,16 +53,23 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return branching.unionByName(chained).limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None, parts: int | None = None) -> DataFrame:
     """``edges`` (u, v) undirected; returns (node, component) for every node of the
-    edges and of ``nodes`` (a single ``node`` column, for isolated nodes)."""
+    edges and of ``nodes`` (a single ``node`` column, for isolated nodes).
+
+    A checkpoint has a file for each partition, empty ones too.  A caller who knows that the
+    edges are few gives the number of ``parts`` to keep them in."""
+
+    def kept(frame: DataFrame) -> DataFrame:
+        return (frame if parts is None else frame.repartition(parts)).checkpoint()
+
     # The work behind the edges runs once: nodes are listed from the checkpoint too.
-    edges = edges.select("u", "v").distinct().checkpoint()
+    edges = kept(edges.select("u", "v").distinct())
     current = edges.where(F.col("u") != F.col("v"))
     # Rounds add no edges beyond one per node, so a few thousand nodes at most exceed this.
     hub_degree = 1 + edges.count() // 1000
     while not _is_star_forest(current):
-        current = _small_star(_large_star(current, hub_degree).checkpoint(), hub_degree).checkpoint()
+        current = kept(_small_star(kept(_large_star(current, hub_degree)), hub_degree))
     # Every edge now points from a node to its component's smallest node.
     labels = current.select(F.col("u").alias("node"), F.col("v").alias("component"))
     everyone = edges.select(F.col("u").alias("node")).unionByName(edges.select(F.col("v").alias("node")))

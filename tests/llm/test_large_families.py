@@ -61,3 +61,28 @@ def test_members_of_many_components_are_compared_by_their_differences(spark, mon
     found = {r.doc_id: r.component_id for r in near_copies.components(docs, width, percent).collect()}
     assert found == dict(enumerate(component))
     assert max(sides) < 64
+
+
+def test_steps_of_few_rows_are_written_in_few_files(spark, monkeypatch):
+    files = {}
+    stored = frames.stored
+
+    def counted(frame, name):
+        out = stored(frame, name)
+        files[name] = max(files.get(name, 0), len(out.inputFiles()))
+        return out
+
+    monkeypatch.setattr(frames, "stored", counted)
+    texts = [f"made up text {i // 2} with words {i // 2 * 7} of its own {i // 2 * 11}" for i in range(200)]
+    settings = {"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+        found = {r.doc_id: r.component_id for r in near_copies.components(docs).collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert found == {i: i // 2 * 2 for i in range(200)}
+    assert {files[name] for name in ("common-shingles", "classes", "leaders", "members", "labelled", "found")} == {1}

@@ -46,6 +46,14 @@ def test_random_graphs(spark):
         assert run(spark, edges) == union_find(edges, nodes)
 
 
+def test_edges_kept_in_given_parts(spark):
+    rng = random.Random(6)
+    edges = [(rng.randrange(90), rng.randrange(90)) for _ in range(70)]
+    df = spark.createDataFrame(edges, "u long, v long")
+    found = {r.node: r.component for r in graph.connected_components(df, parts=2).collect()}
+    assert found == union_find(edges, {x for e in edges for x in e})
+
+
 def test_co_edit_and_revision_chains_on_landed_tables(spark, data_dir):
     import os
     from changeflow.operators import refine
